@@ -251,3 +251,131 @@ def encode_bars_roundtrip(bars: DataFrame) -> DataFrame:
         cond = F.col(c).isNotNull()
         full = cond if full is None else (full & cond)
     return decoded.where(full & F.col("ts").isNotNull()).select("symbol", "ts", *VALUE_COLUMNS)
+
+
+# DuckDB statements of the same results, used by the tests as an
+# independent statement of each result (tables registered as views).
+SQL_NUMBER_REGEX = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+SQL_BAR_TIME_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+SQL_LEAVES = [("o1", "1. open"), ("o2", "2. high"), ("o3", "3. low"), ("o4", "4. close"),
+              ("o5", "5. volume")]
+
+MESSAGE_TEXT_SQL = 'SELECT "partition", "offset", "timestamp", decode(value) AS t FROM quote_messages'
+
+
+def _sql_time(k: str) -> str:
+    return f"CASE WHEN regexp_full_match({k}, '{SQL_BAR_TIME_REGEX}') THEN TRY_CAST({k} AS TIMESTAMP) END"
+
+
+def _sql_number(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '{SQL_NUMBER_REGEX}') "
+            f"AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def _sql_float32(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '{SQL_NUMBER_REGEX}') THEN TRY_CAST({x} AS FLOAT) "
+            f"WHEN {x} = 'NaN' THEN CAST('NaN' AS FLOAT) END")
+
+
+def _sql_leaves(v: str) -> str:
+    return ", ".join(f"json_extract_string({v}, '$.\"{key}\"') AS {alias}" for alias, key in SQL_LEAVES)
+
+
+def parsed_messages_sql(src: str = MESSAGE_TEXT_SQL, ids: str = '"partition", "offset", "timestamp"') -> str:
+    """Status, symbol, entry count and text of every document of ``src`` (ids..., t)."""
+    return f"""
+WITH m AS ({src}),
+v AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS is_obj FROM m),
+o AS (SELECT {ids}, t, json_type(t, '$."Meta Data"') AS mt,
+             json_type(t, '$."Meta Data"."2. Symbol"') AS st,
+             json_extract_string(t, '$."Meta Data"."2. Symbol"') AS sv,
+             json_type(t, '$."Time Series (5min)"') AS tt
+      FROM v WHERE is_obj)
+SELECT {ids},
+       CASE WHEN mt IS DISTINCT FROM 'OBJECT' OR st IS DISTINCT FROM 'VARCHAR' OR sv = ''
+            THEN 'missing_symbol'
+            WHEN tt IS DISTINCT FROM 'OBJECT' THEN 'missing_series' ELSE 'ok' END AS status,
+       CASE WHEN st = 'VARCHAR' THEN sv END AS symbol,
+       CASE WHEN tt = 'OBJECT' THEN len(json_keys(t, '$."Time Series (5min)"')) ELSE 0 END
+           AS n_entries,
+       t
+FROM o
+UNION ALL
+SELECT {ids}, 'malformed_json', NULL, 0, t FROM v WHERE NOT is_obj"""
+
+
+PARSE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", "timestamp", status, symbol, n_entries
+FROM ({parsed_messages_sql()})"""
+
+
+def _lenient_sql(leaf_fn) -> str:
+    return f"""
+WITH m AS ({MESSAGE_TEXT_SQL}),
+v AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS is_obj FROM m),
+s AS (SELECT "partition", "offset", json_extract_string(t, '$."Meta Data"."2. Symbol"') AS symbol,
+             json_extract(t, '$."Time Series (5min)"') AS ser
+      FROM v WHERE is_obj AND json_type(t, '$."Time Series (5min)"') = 'OBJECT'),
+e AS (SELECT "partition", "offset", symbol, unnest(range(len(json_keys(ser)))) AS pos,
+             unnest(json_keys(ser)) AS k, unnest(json_extract(ser, '$.*')) AS v FROM s),
+l AS (SELECT *, {_sql_leaves("v")} FROM e)
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, symbol, {leaf_fn}
+FROM l"""
+
+
+DECODE_BARS_SQL = _lenient_sql(
+    f"k AS ts_text, {_sql_time('k')} AS ts, "
+    + ", ".join(f"{_sql_number(a)} AS {c}" for (a, _), c in zip(SQL_LEAVES, VALUE_COLUMNS)))
+
+DECODE_BARS_FLOAT32_SQL = _lenient_sql(
+    "k AS \"timestamp\", "
+    + ", ".join(f"{_sql_float32(a)} AS {c}" for (a, _), c in zip(SQL_LEAVES, VALUE_COLUMNS)))
+
+
+def strict_sql(src: str = MESSAGE_TEXT_SQL, ids: str = '"partition", "offset", "timestamp"',
+               part: str = '"partition", "offset"') -> str:
+    """Typed kept entries of the ok documents of ``src``: ids, symbol, pos, k, ts, values."""
+    return f"""
+WITH pm AS ({parsed_messages_sql(src, ids)}),
+s AS (SELECT {ids}, symbol, json_extract(t, '$."Time Series (5min)"') AS ser FROM pm
+      WHERE status = 'ok'),
+e AS (SELECT {ids}, symbol, unnest(range(len(json_keys(ser)))) AS pos,
+             unnest(json_keys(ser)) AS k, unnest(json_extract(ser, '$.*')) AS v FROM s),
+kept AS (SELECT * FROM e QUALIFY pos = max(pos) OVER (PARTITION BY {part}, k)),
+l AS (SELECT *, {_sql_leaves("v")} FROM kept)
+SELECT {ids}, symbol, CAST(pos AS INTEGER) AS pos, k, {_sql_time('k')} AS ts,
+       {", ".join(f"{_sql_number(a)} AS {c}" for (a, _), c in zip(SQL_LEAVES, VALUE_COLUMNS))}
+FROM l"""
+
+
+_ALL_VALUES = " AND ".join(f"{c} IS NOT NULL" for c in VALUE_COLUMNS)
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in VALUE_COLUMNS)
+
+DECODE_DELIVERIES_SQL = f"""
+SELECT symbol, ts, open, high, low, close, volume, "partition", "offset", "timestamp", pos
+FROM ({strict_sql()}) WHERE ts IS NOT NULL AND {_ALL_VALUES}"""
+
+REJECT_BAD_BARS_SQL = f"""
+SELECT "partition", "offset", symbol, NULL AS ts_text, status AS reason
+FROM ({parsed_messages_sql()}) WHERE status <> 'ok'
+UNION ALL
+SELECT "partition", "offset", symbol, k AS ts_text,
+       CASE WHEN ts IS NULL THEN 'bad_timestamp' ELSE 'bad_number' END AS reason
+FROM ({strict_sql()}) WHERE ts IS NULL OR {_ANY_NULL}"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT reason, count(*) AS n_rejects, count(DISTINCT ("partition", "offset")) AS n_messages
+FROM ({REJECT_BAD_BARS_SQL}) GROUP BY reason"""
+
+DUPLICATE_MESSAGES_SQL = f"""
+WITH p AS ({PARSE_MESSAGES_SQL})
+SELECT p.symbol, count(*) AS n_messages, count(DISTINCT m.value) AS n_distinct,
+       count(*) - count(DISTINCT m.value) AS n_repeated
+FROM quote_messages m JOIN p USING ("partition", "offset") GROUP BY p.symbol"""
+
+PRINT_RAW_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", decode(value) AS text FROM quote_messages"""
+
+
+def encode_bars_roundtrip_sql(bars: str) -> str:
+    return f"SELECT symbol, ts, open, high, low, close, volume FROM ({bars}) WHERE {_ALL_VALUES}"

@@ -161,3 +161,114 @@ def late_bars(deliveries: DataFrame) -> DataFrame:
     return (j.withColumn("prior_newest_ts", prior)
             .where(F.col("prior_newest_ts") > F.col("newest_ts"))
             .select("partition", "offset", "symbol", "newest_ts", "prior_newest_ts"))
+
+
+# DuckDB statements of the same results, used by the tests as an
+# independent statement of each result.  ``deliveries`` is a statement with
+# the decode_deliveries columns; ``store`` and ``ledger`` are bar statements.
+_SQL_VALUES = "open, high, low, close, volume"
+_SQL_DESC = '"timestamp" DESC, "partition" DESC, "offset" DESC, pos DESC'
+_SQL_ASC = '"timestamp", "partition", "offset", pos'
+
+
+def current_bars_sql(deliveries: str) -> str:
+    return f"""
+SELECT symbol, ts, {_SQL_VALUES} FROM ({deliveries})
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY {_SQL_DESC}) = 1"""
+
+
+def first_bars_sql(deliveries: str) -> str:
+    return f"""
+SELECT symbol, ts, {_SQL_VALUES} FROM ({deliveries})
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY {_SQL_ASC}) = 1"""
+
+
+def _union_sql(store: str, deliveries: str) -> str:
+    return f"""
+SELECT symbol, ts, {_SQL_VALUES}, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS "timestamp",
+       CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset",
+       CAST(NULL AS INTEGER) AS pos FROM ({store})
+UNION ALL
+SELECT symbol, ts, {_SQL_VALUES}, 1, "timestamp", "partition", "offset", pos FROM ({deliveries})"""
+
+
+def upsert_latest_sql(store: str, deliveries: str) -> str:
+    return f"""
+SELECT symbol, ts, {_SQL_VALUES} FROM ({_union_sql(store, deliveries)})
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY src DESC, {_SQL_DESC}) = 1"""
+
+
+def insert_if_absent_sql(ledger: str, deliveries: str) -> str:
+    return f"""
+SELECT symbol, ts, {_SQL_VALUES} FROM ({_union_sql(ledger, deliveries)})
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY src, {_SQL_ASC}) = 1"""
+
+
+def load_to_stores_sql(store: str, ledger: str, deliveries: str) -> str:
+    return f"""
+SELECT 'latest' AS store, * FROM ({upsert_latest_sql(store, deliveries)})
+UNION ALL
+SELECT 'first' AS store, * FROM ({insert_if_absent_sql(ledger, deliveries)})"""
+
+
+def dual_store_write_sql(store: str, ledger: str, deliveries: str) -> str:
+    return f"""
+WITH a AS ({upsert_latest_sql(store, deliveries)}), b AS ({insert_if_absent_sql(ledger, deliveries)})
+SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.ts, b.ts) AS ts,
+       a.close AS latest_close, b.close AS first_close,
+       a.symbol IS NOT NULL AS in_latest, b.symbol IS NOT NULL AS in_first
+FROM a FULL OUTER JOIN b ON a.symbol = b.symbol AND a.ts = b.ts"""
+
+
+def store_divergence_sql(store: str, ledger: str) -> str:
+    same = " AND ".join(
+        f"s.{c} IS NOT DISTINCT FROM CAST(CAST(l.{c} AS FLOAT) AS DOUBLE)"
+        for c in VALUE_COLUMNS)
+    return f"""
+WITH s AS ({store}), l AS ({ledger})
+SELECT coalesce(s.symbol, l.symbol) AS symbol, coalesce(s.ts, l.ts) AS ts,
+       CASE WHEN l.symbol IS NULL THEN 'store_only' WHEN s.symbol IS NULL THEN 'ledger_only'
+            ELSE 'differ' END AS status,
+       s.close AS store_close, l.close AS ledger_close
+FROM s FULL OUTER JOIN l ON s.symbol = l.symbol AND s.ts = l.ts
+WHERE l.symbol IS NULL OR s.symbol IS NULL OR NOT ({same})"""
+
+
+def revision_audit_sql(deliveries: str) -> str:
+    return f"""
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY {_SQL_ASC}) AS rf,
+                  row_number() OVER (PARTITION BY symbol, ts ORDER BY {_SQL_DESC}) AS rl
+           FROM ({deliveries}))
+SELECT symbol, ts, count(*) AS n_deliveries,
+       count(DISTINCT ({_SQL_VALUES})) AS n_versions,
+       max(CASE WHEN rf = 1 THEN close END) AS first_close,
+       max(CASE WHEN rl = 1 THEN close END) AS last_close
+FROM o GROUP BY symbol, ts HAVING count(DISTINCT ({_SQL_VALUES})) > 1"""
+
+
+def late_bars_sql(deliveries: str) -> str:
+    return f"""
+WITH msgs AS (SELECT "partition", "offset", symbol, "timestamp", max(ts) AS newest_ts
+              FROM ({deliveries}) GROUP BY ALL),
+p AS (SELECT *, max(newest_ts) OVER (PARTITION BY symbol ORDER BY "timestamp", "partition", "offset"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_newest_ts FROM msgs)
+SELECT "partition", "offset", symbol, newest_ts, prior_newest_ts FROM p
+WHERE prior_newest_ts > newest_ts"""
+
+
+def _inputs_sql():
+    from barwise.operators.decode import DECODE_DELIVERIES_SQL
+    from barwise.sources.tables import READ_PRICE_LEDGER_SQL, READ_PRICE_STORE_SQL
+    return READ_PRICE_STORE_SQL, READ_PRICE_LEDGER_SQL, DECODE_DELIVERIES_SQL
+
+
+_S, _L, _D = _inputs_sql()
+CURRENT_BARS_SQL = current_bars_sql(_D)
+FIRST_BARS_SQL = first_bars_sql(_D)
+REVISION_AUDIT_SQL = revision_audit_sql(_D)
+LATE_BARS_SQL = late_bars_sql(_D)
+UPSERT_LATEST_SQL = upsert_latest_sql(_S, _D)
+INSERT_IF_ABSENT_SQL = insert_if_absent_sql(_L, _D)
+LOAD_QUOTES_TO_STORES_SQL = load_to_stores_sql(_S, _L, _D)
+DUAL_STORE_WRITE_SQL = dual_store_write_sql(_S, _L, _D)
+STORE_DIVERGENCE_SQL = store_divergence_sql(_S, _L)

@@ -28,3 +28,28 @@ def symbol_report(bars: DataFrame) -> DataFrame:
     return (counts.join(last, "symbol", "left").join(slopes, "symbol", "left")
             .select("symbol", "n_bars", "first_ts", "last_ts", "mean_return", "last_moving_avg",
                     "slope"))
+
+
+def symbol_report_sql(bars: str) -> str:
+    """DuckDB statement of the same report over a statement of the input bars,
+    used by the tests as an independent statement of the result."""
+    from barwise.operators.series import bar_returns_sql, moving_average_sql
+    from barwise.operators.trend import trend_fit_sql
+    return f"""
+WITH r AS ({bar_returns_sql(bars)}),
+ma AS ({moving_average_sql(bars)}),
+agg AS (SELECT symbol, count(*) AS n_bars, min(ts) AS first_ts, max(ts) AS last_ts,
+               avg(bar_return) AS mean_return FROM r GROUP BY symbol),
+lastma AS (SELECT symbol, moving_avg AS last_moving_avg FROM ma
+           QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1),
+fit AS ({trend_fit_sql(bars)})
+SELECT a.symbol, a.n_bars, a.first_ts, a.last_ts, a.mean_return, l.last_moving_avg, f.slope
+FROM agg a LEFT JOIN lastma l USING (symbol) LEFT JOIN fit f USING (symbol)"""
+
+
+def _store_sql() -> str:
+    from barwise.sources.tables import READ_PRICE_STORE_SQL
+    return READ_PRICE_STORE_SQL
+
+
+SYMBOL_REPORT_SQL = symbol_report_sql(_store_sql())

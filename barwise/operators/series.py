@@ -234,3 +234,94 @@ def price_chart(bars: DataFrame, symbol: str) -> DataFrame:
     """The close-price trace of one symbol: name, times ascending, closes in order."""
     one = chart_series(bars.where(F.col("symbol") == F.lit(symbol)))
     return one.select(F.col("symbol").alias("name"), "ts", "close")
+
+
+
+# DuckDB statements of the same results, used by the tests as an
+# independent statement of each result.  Each builder takes a statement
+# of the input bars (symbol, ts, open, high, low, close, volume).
+def bar_returns_sql(bars: str) -> str:
+    return f"""
+WITH bars AS ({bars}),
+ff AS (SELECT symbol, ts, close,
+              last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM bars),
+lagged AS (SELECT *, lag(c) OVER (PARTITION BY symbol ORDER BY ts) AS pc FROM ff)
+SELECT symbol, ts, close,
+       CASE WHEN c IS NULL OR pc IS NULL OR pc = 0 THEN NULL ELSE c / pc - 1 END AS bar_return
+FROM lagged"""
+
+
+def moving_average_sql(bars: str) -> str:
+    return f"""
+WITH bars AS ({bars})
+SELECT symbol, ts, close,
+       CASE WHEN count(close) OVER w = 5 THEN avg(close) OVER w END AS moving_avg
+FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+
+def latest_bars_sql(bars: str) -> str:
+    return f"""
+SELECT symbol, ts, close, moving_avg FROM ({moving_average_sql(bars)})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) <= 5"""
+
+
+def mean_return_sql(bars: str) -> str:
+    return f"""
+SELECT symbol, avg(bar_return) AS mean_return FROM ({bar_returns_sql(bars)}) GROUP BY symbol"""
+
+
+def describe_bars_sql(bars: str) -> str:
+    return f"""
+WITH bars AS ({bars}),
+long AS (SELECT symbol, 'open' AS field, open AS v FROM bars
+         UNION ALL SELECT symbol, 'high', high FROM bars
+         UNION ALL SELECT symbol, 'low', low FROM bars
+         UNION ALL SELECT symbol, 'close', close FROM bars
+         UNION ALL SELECT symbol, 'volume', volume FROM bars)
+SELECT symbol, field, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY symbol, field"""
+
+
+def chart_series_sql(bars: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT symbol, list(ts ORDER BY ts) AS ts, list(close ORDER BY ts) AS close
+FROM ({bars}) WHERE {where} GROUP BY symbol"""
+
+
+def one_symbol_sql(bars: str, symbol: str, columns: str) -> str:
+    return f"SELECT {columns} FROM ({bars}) WHERE symbol = '{symbol}'"
+
+
+def price_chart_sql(bars: str, symbol: str) -> str:
+    return f"""
+SELECT symbol AS name, list(ts ORDER BY ts) AS ts, list(close ORDER BY ts) AS close
+FROM ({bars}) WHERE symbol = '{symbol}' GROUP BY symbol"""
+
+
+def _store_sql() -> str:
+    from barwise.sources.tables import READ_PRICE_STORE_SQL
+    return READ_PRICE_STORE_SQL
+
+
+# Defaults of the one-symbol requests and of the ranged chart.
+DEFAULT_SYMBOL = "QVXR"
+DEFAULT_RANGE = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
+
+BAR_RETURNS_SQL = bar_returns_sql(_store_sql())
+MOVING_AVERAGE_SQL = moving_average_sql(_store_sql())
+LATEST_BARS_SQL = latest_bars_sql(_store_sql())
+MEAN_RETURN_SQL = mean_return_sql(_store_sql())
+DESCRIBE_BARS_SQL = describe_bars_sql(_store_sql())
+CHART_SERIES_SQL = chart_series_sql(_store_sql())
+CHART_SERIES_RANGE_SQL = chart_series_sql(
+    _store_sql(), f"ts >= TIMESTAMP '{DEFAULT_RANGE[0]}' AND ts < TIMESTAMP '{DEFAULT_RANGE[1]}'")
+SYMBOL_HISTORY_SQL = one_symbol_sql(_store_sql(), DEFAULT_SYMBOL,
+                                    "ts, open, high, low, close, volume")
+CLOSE_SERIES_SQL = one_symbol_sql(_store_sql(), DEFAULT_SYMBOL, "ts, close")
+SERVE_PRICE_CHART_SQL = price_chart_sql(_store_sql(), DEFAULT_SYMBOL)
+ANALYZE_PRICES_SQL = f"""
+SELECT l.symbol, l.ts, l.close, l.moving_avg, m.mean_return
+FROM ({LATEST_BARS_SQL}) l LEFT JOIN ({MEAN_RETURN_SQL}) m USING (symbol)"""

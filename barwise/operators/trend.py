@@ -118,3 +118,63 @@ def prediction_series(predictions: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("x", "actual", "predicted"))).alias("_s"))
     return packed.select("symbol", F.col("_s.x").alias("x"), F.col("_s.actual").alias("actual"),
                          F.col("_s.predicted").alias("predicted"))
+
+
+# DuckDB statements of the same results, used by the tests as an
+# independent statement of each result.  Each builder takes a statement
+# of the input bars (symbol, ts, ..., close, ...).
+def holdout_split_sql(bars: str) -> str:
+    return f"""
+WITH rows AS (SELECT symbol, ts, close FROM ({bars}) WHERE close IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY
+                 md5(concat_ws('|', '42', symbol, strftime(ts, '%Y-%m-%d %H:%M:%S'))), ts) AS r,
+                 count(*) OVER (PARTITION BY symbol) AS n FROM rows)
+SELECT symbol, ts, close, r <= (n + 4) // 5 AS is_test FROM ranked"""
+
+
+def trend_fit_sql(bars: str) -> str:
+    return f"""
+WITH train AS (SELECT symbol, epoch(ts) AS x, close AS y
+               FROM ({holdout_split_sql(bars)}) WHERE NOT is_test),
+fit AS (SELECT symbol, count(*) AS n_train, regr_slope(y, x) AS s, regr_intercept(y, x) AS i,
+               avg(x) AS x_mean, avg(y) AS y_mean, var_pop(x) AS vx
+        FROM train GROUP BY symbol)
+SELECT symbol, n_train,
+       CASE WHEN n_train = 1 OR vx = 0 THEN 0.0 ELSE s END AS slope,
+       CASE WHEN n_train = 1 OR vx = 0 THEN y_mean ELSE i END AS intercept,
+       x_mean, y_mean
+FROM fit"""
+
+
+def trend_predict_sql(bars: str) -> str:
+    return f"""
+WITH test AS (SELECT symbol, ts, epoch(ts) AS x, close AS actual
+              FROM ({holdout_split_sql(bars)}) WHERE is_test),
+m AS ({trend_fit_sql(bars)})
+SELECT t.symbol, t.ts, t.x, t.actual, m.y_mean + m.slope * (t.x - m.x_mean) AS predicted
+FROM test t JOIN m USING (symbol)"""
+
+
+def prediction_series_sql(bars: str) -> str:
+    return f"""
+SELECT symbol, list(x ORDER BY x) AS x, list(actual ORDER BY x) AS actual,
+       list(predicted ORDER BY x) AS predicted
+FROM ({trend_predict_sql(bars)}) GROUP BY symbol"""
+
+
+def _store_sql() -> str:
+    from barwise.sources.tables import READ_PRICE_STORE_SQL
+    return READ_PRICE_STORE_SQL
+
+
+def _current_sql() -> str:
+    from barwise.operators.decode import DECODE_DELIVERIES_SQL
+    from barwise.operators.merge import current_bars_sql
+    return current_bars_sql(DECODE_DELIVERIES_SQL)
+
+
+HOLDOUT_SPLIT_SQL = holdout_split_sql(_store_sql())
+TREND_FIT_SQL = trend_fit_sql(_store_sql())
+TREND_PREDICT_SQL = trend_predict_sql(_store_sql())
+PREDICTION_SERIES_SQL = prediction_series_sql(_store_sql())
+TREND_FIT_CURRENT_SQL = trend_fit_sql(_current_sql())

@@ -140,3 +140,44 @@ def report_refresh_cycles(spark: SparkSession, messages: DataFrame, store_bars:
     if last is not None:
         history.where(F.col("day") == F.lit(last)).write.mode("overwrite").parquet(f"{out}/report")
     return history.select("day", "symbol", "n_bars", "last_ts", "mean_return", "last_moving_avg")
+
+
+# DuckDB statements of the same results, used by the tests as an
+# independent statement of each result (tables registered as views).
+def _sql_inputs():
+    from barwise.operators.decode import DECODE_DELIVERIES_SQL
+    from barwise.operators.merge import upsert_latest_sql
+    from barwise.operators.report import symbol_report_sql
+    from barwise.sources.tables import READ_PRICE_STORE_SQL
+    return READ_PRICE_STORE_SQL, DECODE_DELIVERIES_SQL, upsert_latest_sql, symbol_report_sql
+
+
+_STORE_SQL, _DELIVERIES_SQL, _upsert_sql, _report_sql = _sql_inputs()
+
+REFRESH_REPORT_SQL = _report_sql(_upsert_sql(_STORE_SQL, _DELIVERIES_SQL))
+
+_SQL_UTC_DATE = ('CAST(make_timestamp(CAST(floor(epoch("timestamp") / 86400) * 86400 * 1000000 '
+                 'AS BIGINT)) AS DATE)')
+
+REPORT_REFRESH_CYCLES_SQL = f"""
+WITH days AS (SELECT DISTINCT {_SQL_UTC_DATE} AS day FROM quote_messages),
+u AS (SELECT symbol, ts, close, 0 AS src, CAST(NULL AS DATE) AS dday,
+             CAST(NULL AS TIMESTAMPTZ) AS "timestamp", CAST(NULL AS INTEGER) AS "partition",
+             CAST(NULL AS BIGINT) AS "offset", CAST(NULL AS INTEGER) AS pos FROM ({_STORE_SQL})
+      UNION ALL
+      SELECT symbol, ts, close, 1, {_SQL_UTC_DATE}, "timestamp", "partition", "offset", pos
+      FROM ({_DELIVERIES_SQL})),
+snap AS (SELECT days.day, u.symbol, u.ts, u.close FROM days JOIN u ON u.src = 0 OR u.dday <= days.day
+         QUALIFY row_number() OVER (PARTITION BY days.day, u.symbol, u.ts ORDER BY u.src DESC,
+             u."timestamp" DESC, u."partition" DESC, u."offset" DESC, u.pos DESC) = 1),
+ff AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY day, symbol ORDER BY ts
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM snap),
+lg AS (SELECT *, lag(c) OVER (PARTITION BY day, symbol ORDER BY ts) AS pc,
+              CASE WHEN count(close) OVER w = 5 THEN avg(close) OVER w END AS ma,
+              row_number() OVER (PARTITION BY day, symbol ORDER BY ts DESC) AS rd
+       FROM ff WINDOW w AS (PARTITION BY day, symbol ORDER BY ts
+                            ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT day, symbol, count(*) AS n_bars, max(ts) AS last_ts,
+       avg(CASE WHEN c IS NULL OR pc IS NULL OR pc = 0 THEN NULL ELSE c / pc - 1 END) AS mean_return,
+       max(CASE WHEN rd = 1 THEN ma END) AS last_moving_avg
+FROM lg GROUP BY day, symbol"""

@@ -111,3 +111,25 @@ def ingest_to_report(spark: SparkSession, watchlist: DataFrame, cache_path: str,
     report = symbol_report(table.bars())
     report.write.mode("overwrite").parquet(f"{root}/report")
     return spark.read.parquet(f"{root}/report")
+
+
+def _ingest_to_report_sql() -> str:
+    """DuckDB statement of the end-to-end result, used by the tests as an
+    independent statement of it (tables registered as views)."""
+    from barwise.operators.decode import strict_sql
+    from barwise.operators.ingest import INGEST_QUOTES_SQL
+    from barwise.operators.report import symbol_report_sql
+    from barwise.sources.tables import READ_PRICE_STORE_SQL
+    typed = strict_sql(f"SELECT symbol AS req, body AS t FROM ({INGEST_QUOTES_SQL})", "req", "req")
+    decoded = f"""
+SELECT symbol, ts, open, high, low, close, volume FROM ({typed})
+WHERE ts IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+  AND close IS NOT NULL AND volume IS NOT NULL"""
+    merged = f"""
+SELECT symbol, ts, open, high, low, close, volume FROM (
+  SELECT *, 0 AS src FROM ({READ_PRICE_STORE_SQL}) UNION ALL SELECT *, 1 FROM ({decoded}))
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY src DESC) = 1"""
+    return symbol_report_sql(merged)
+
+
+INGEST_TO_REPORT_SQL = _ingest_to_report_sql()

@@ -92,3 +92,30 @@ def read_store_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def read_ledger_bars(spark: SparkSession, root: str) -> DataFrame:
     return ledger_bars(read_table(spark, root, "price_ledger"))
+
+
+# DuckDB statements of the typed store scans, used by the tests as an
+# independent statement of the same rows (tables registered as views).
+BAR_TIME_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+READ_PRICE_STORE_SQL = f"""
+SELECT symbol, TRY_CAST("timestamp" AS TIMESTAMP) AS ts,
+       CASE WHEN isnan(open) THEN NULL ELSE CAST(open AS DOUBLE) END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE CAST(high AS DOUBLE) END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE CAST(low AS DOUBLE) END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE CAST(close AS DOUBLE) END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE CAST(volume AS DOUBLE) END AS volume
+FROM price_store
+WHERE regexp_full_match("timestamp", '{BAR_TIME_REGEX}')
+  AND TRY_CAST("timestamp" AS TIMESTAMP) IS NOT NULL
+"""
+
+READ_PRICE_LEDGER_SQL = """
+SELECT symbol, CAST("timestamp" AS TIMESTAMP) AS ts,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+FROM price_ledger
+"""
