@@ -76,22 +76,29 @@ def message_status(doc: Column, symbol: Column) -> Column:
 def response_status(env: Column, text: Column) -> Column:
     """Status of a landed provider response.
 
-    ``env`` is the parsed envelope.  A key that is present holds a non-null
-    variant even when its JSON value is null, so presence is exact.  The
-    key list is only computed for the rare object none of whose known keys
-    is present, to tell ``{}`` from an unknown object.
+    ``env`` is the parsed envelope.  ``Information`` and ``Error Message``
+    are variants, which are non-null whenever the key is present, even
+    with a JSON null value.  The two quote keys are present when their
+    object parsed; only for the rare response where one of them did not is
+    the key list read, so a present key with a null or non-object value
+    still counts as present and ``{}`` is told apart from other objects.
     """
     info = env[INFORMATION_KEY]
     rate_limited = _variant_is_string(info) & F.coalesce(
         F.variant_get(info, "$", "string").contains("rate limit"), F.lit(False))
+    keys = F.json_object_keys(text)
+    has_meta = env[META_KEY].isNotNull() | F.coalesce(
+        F.array_contains(keys, F.lit(META_KEY)), F.lit(False))
+    has_series = env[SERIES_KEY].isNotNull() | F.coalesce(
+        F.array_contains(keys, F.lit(SERIES_KEY)), F.lit(False))
     known_absent = (env[META_KEY].isNull() & env[SERIES_KEY].isNull()
                     & info.isNull() & env[ERROR_KEY].isNull())
-    no_keys = known_absent & (F.size(F.json_object_keys(text)) == F.lit(0))
+    no_keys = known_absent & (F.size(keys) == F.lit(0))
     return (F.when(is_malformed(env), F.lit("malformed"))
             .when(rate_limited, F.lit("rate_limited"))
             .when(env[ERROR_KEY].isNotNull(), F.lit("error"))
             .when(no_keys, F.lit("empty"))
-            .when(env[META_KEY].isNull() | env[SERIES_KEY].isNull(), F.lit("unrecognized"))
+            .when(~(has_meta & has_series), F.lit("unrecognized"))
             .otherwise(F.lit("ok")))
 
 

@@ -38,11 +38,12 @@ QUOTE_DOCUMENT = StructType([
     StructField(CORRUPT_COLUMN, StringType()),
 ])
 
-# A provider response as read for screening only: presence and type of the
-# top-level keys, without typing the series.
+# A provider response as read for screening only: the top-level keys.  The
+# two quote objects are read as empty structs, so their contents are skipped
+# by the parser and never materialised.
 RESPONSE_ENVELOPE = StructType([
-    StructField(META_KEY, VariantType()),
-    StructField(SERIES_KEY, VariantType()),
+    StructField(META_KEY, StructType([])),
+    StructField(SERIES_KEY, StructType([])),
     StructField(INFORMATION_KEY, VariantType()),
     StructField(ERROR_KEY, VariantType()),
     StructField(CORRUPT_COLUMN, StringType()),
