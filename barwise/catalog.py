@@ -22,7 +22,7 @@ from barwise.operators.report import symbol_report as _symbol_report
 from barwise.plans import analysis as ana
 from barwise.plans import ingest as ingest_jobs
 from barwise.plans.stores import BarStores, load_quotes_to_stores as _load, run_stream_load
-from barwise.session import shared_dir
+from barwise.session import materialize, shared_dir
 from barwise.sources import tables as tab
 from barwise.sources.bar_table import BarTable, create_bar_tables as _create_tables
 from barwise.sources.topic import append_to_cache, copy_table, response_stream, topic_stream
@@ -147,8 +147,12 @@ def prediction_series(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trend_fit_current(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-symbol trend fitted on the bar table built from the topic."""
-    return trd.trend_fit(trd.holdout_split(mrg.current_bars(_deliveries(spark, tables))))
+    """Per-symbol trend fitted on the bar table built from the topic.
+
+    The bar table is materialised once, as the split reads it twice.
+    """
+    bars = materialize(mrg.current_bars(_deliveries(spark, tables)))
+    return trd.trend_fit(trd.holdout_split(bars))
 
 
 def store_divergence(spark: SparkSession, tables: str) -> DataFrame:

@@ -91,6 +91,24 @@ def decode_bars_float32(messages: DataFrame) -> DataFrame:
         *[float32(leaf(leaves, i)).alias(c) for i, c in enumerate(VALUE_COLUMNS)])
 
 
+def kept_entries(doc: Column) -> Column:
+    """The series entries a strict flatten keeps, as (pos, key, value) structs.
+
+    ``pos`` is the entry's 0-based position in the document.  Of repeated
+    keys only the later entry is kept.  Repeated keys are rare, so the
+    quadratic search for them runs only for documents whose key list has
+    fewer distinct values than entries; every other document keeps all its
+    entries after one hashed pass.
+    """
+    entries = series_entries(doc)
+    keys = F.map_keys(doc["Time Series (5min)"])
+    indexed = F.transform(entries, lambda e, i: F.struct(
+        i.alias("pos"), e["key"].alias("key"), e["value"].alias("value")))
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    later_only = F.filter(indexed, lambda e: is_last_occurrence(keys, e["key"], e["pos"]))
+    return F.when(unique, indexed).otherwise(later_only)
+
+
 def strict_entries(messages: DataFrame) -> DataFrame:
     """Every message and kept entry classified by the strict flatten.
 
@@ -102,22 +120,19 @@ def strict_entries(messages: DataFrame) -> DataFrame:
     """
     p = parsed_messages(messages)
     ok = F.col("status") == F.lit("ok")
-    entries = F.when(ok, series_entries(F.col("doc")))
     staged = p.select("partition", "offset", "timestamp", "symbol", "status",
-                      entries.alias("entries"))
+                      F.when(ok, kept_entries(F.col("doc"))).alias("entries"))
     exploded = staged.select(
         "partition", "offset", "timestamp", "symbol", "status",
-        F.transform("entries", lambda e: e["key"]).alias("keys"),
-        F.posexplode_outer("entries").alias("pos", "entry"))
-    key = F.col("entry.key")
-    kept = exploded.where(
-        ~ok | (F.col("pos").isNotNull() & is_last_occurrence(F.col("keys"), key, F.col("pos"))))
+        F.explode_outer("entries").alias("entry"))
+    kept = exploded.where(~ok | F.col("entry").isNotNull())
     leaves = F.col("entry.value")
+    key = F.col("entry.key")
     values = [number(leaf(leaves, i)).alias(c) for i, c in enumerate(VALUE_COLUMNS)]
     typed = kept.select(
         "partition", "offset", "timestamp", "symbol", "status",
-        F.col("pos").cast("int").alias("pos"), key.alias("ts_text"), bar_time(key).alias("ts"),
-        *values)
+        F.col("entry.pos").cast("int").alias("pos"), key.alias("ts_text"),
+        bar_time(key).alias("ts"), *values)
     any_bad = None
     for c in VALUE_COLUMNS:
         cond = F.col(c).isNull()

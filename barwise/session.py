@@ -71,3 +71,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute an intermediate that a job reads more than once, once.
+
+    The rows are written to the shared checkpoint folder, which cuts the
+    lineage and survives the loss of executors; later reads start from the
+    written rows instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,14 +27,28 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(table_path(root, name) if fmt == "parquet" else name)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Document parsing is the costly per-row step, and a topic landed as a
+    few large files would otherwise be parsed by a few tasks.  A scan that
+    already has enough partitions (any large table) is returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The quote topic as landed: one row per message."""
-    return read_table(spark, root, "quote_messages")
+    return spread(read_table(spark, root, "quote_messages"))
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
     """Landed provider responses, one row per landing (a response may land twice)."""
-    return read_table(spark, root, "quote_responses")
+    return spread(read_table(spark, root, "quote_responses"))
 
 
 def read_watchlist(spark: SparkSession, root: str) -> DataFrame:
