@@ -30,8 +30,8 @@ from barwise.streaming import jobs as stream
 
 # Defaults of the parameterised jobs: the symbol of a history or chart
 # request and the time range of a ranged chart.
-DEFAULT_SYMBOL = "QVXR"
-DEFAULT_RANGE = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
+DEFAULT_SYMBOL = ser.DEFAULT_SYMBOL
+DEFAULT_RANGE = ser.DEFAULT_RANGE
 
 
 def _store(spark, tables):
@@ -101,7 +101,8 @@ def chart_series(spark: SparkSession, tables: str) -> DataFrame:
 def chart_series_range(spark: SparkSession, tables: str, start: str = DEFAULT_RANGE[0],
                        end: str = DEFAULT_RANGE[1]) -> DataFrame:
     """Chart-ready close series of every symbol for start <= ts < end."""
-    return ser.chart_series(_store(spark, tables), start, end)
+    bars = tab.read_store_bars(spark, tables, start, end)
+    return ser.chart_series(bars, start, end)
 
 
 def symbol_history(spark: SparkSession, tables: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:

@@ -15,17 +15,11 @@ from pyspark.sql import functions as F
 
 from barwise.schemas import (
     CORRUPT_COLUMN, ERROR_KEY, INFORMATION_KEY, LEAF_KEYS, META_KEY, QUOTE_DOCUMENT,
-    RESPONSE_ENVELOPE, SERIES_KEY, SYMBOL_KEY, VALUE_COLUMNS,
+    RESPONSE_ENVELOPE, SERIES_KEY, SYMBOL_KEY,
 )
 
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
 
-# Status values of a topic message, first match wins.
-MESSAGE_STATUSES = ["malformed_json", "missing_symbol", "missing_series", "ok"]
-
-# Status values of a landed provider response, first match wins.
-RESPONSE_STATUSES = ["malformed", "rate_limited", "error", "empty", "unrecognized", "ok"]
-
 # Responses that pass the rate-limit, error and empty screens.
 ACCEPTED_STATUSES = ["ok", "unrecognized"]
 
@@ -55,11 +49,6 @@ def document_symbol(doc: Column) -> Column:
     return F.when(_variant_is_string(v), F.variant_get(v, "$", "string"))
 
 
-def series(doc: Column) -> Column:
-    """The series map, null when the document has no series object."""
-    return doc[SERIES_KEY]
-
-
 def entry_count(doc: Column) -> Column:
     """Number of series entries as written, repeated keys each counted; 0 without a series."""
     return F.coalesce(F.size(doc[SERIES_KEY]), F.lit(0)).cast("bigint")
@@ -129,6 +118,3 @@ def renest_document(symbol: Column, ts_text: Column, values: list[Column]) -> Co
         F.create_map(ts_text, bar).alias(SERIES_KEY))
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
-
-def value_columns() -> list[str]:
-    return list(VALUE_COLUMNS)

@@ -26,7 +26,6 @@ from barwise.functions.values import bar_time, bar_time_text, float32, number
 from barwise.schemas import LEAF_KEYS, META_KEY, SYMBOL_KEY, VALUE_COLUMNS
 
 DELIVERY_COLUMNS = ["symbol", "ts", *VALUE_COLUMNS, "partition", "offset", "timestamp", "pos"]
-REJECT_COLUMNS = ["partition", "offset", "symbol", "ts_text", "reason"]
 
 
 def _text(value: Column) -> Column:

@@ -116,7 +116,7 @@ def store_divergence(store: DataFrame, ledger: DataFrame) -> DataFrame:
                     F.col("l_close").alias("ledger_close")))
 
 
-def _order(deliveries: DataFrame) -> Column:
+def _delivery_order() -> Column:
     return F.struct("timestamp", "partition", "offset", "pos")
 
 
@@ -127,7 +127,7 @@ def revision_audit(deliveries: DataFrame) -> DataFrame:
     last delivery order; second level: per key.  Columns: symbol, ts,
     n_deliveries, n_versions, first_close, last_close.
     """
-    o = _order(deliveries)
+    o = _delivery_order()
     versions = deliveries.groupBy(*KEY, *VALUE_COLUMNS).agg(
         F.count("*").alias("_n"), F.min(o).alias("_first"), F.max(o).alias("_last"))
     per_key = versions.groupBy(*KEY).agg(

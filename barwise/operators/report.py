@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.operators.series import bar_analytics, latest_rows
+from barwise.operators.series import bar_analytics
 from barwise.operators.trend import holdout_split, trend_fit
 
 
@@ -16,16 +16,16 @@ def symbol_report(bars: DataFrame) -> DataFrame:
     Columns: symbol, n_bars, first_ts, last_ts, mean_return,
     last_moving_avg (moving average of the latest bar, may be null) and
     slope (trend slope in close per second; null without a model).
-    Every part is a per-symbol aggregate joined on symbol.
+    The series part is one per-symbol aggregation (the latest moving
+    average is a ``max_by`` on time), joined on symbol with the trend.
     """
     analytics = bar_analytics(bars)
     counts = analytics.groupBy("symbol").agg(
         F.count("*").alias("n_bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.avg("bar_return").alias("mean_return"))
-    last = latest_rows(analytics.select("symbol", "ts", "moving_avg"), 1).select(
-        "symbol", F.col("moving_avg").alias("last_moving_avg"))
+        F.avg("bar_return").alias("mean_return"),
+        F.max_by("moving_avg", "ts").alias("last_moving_avg"))
     slopes = trend_fit(holdout_split(bars)).select("symbol", "slope")
-    return (counts.join(last, "symbol", "left").join(slopes, "symbol", "left")
+    return (counts.join(slopes, "symbol", "left")
             .select("symbol", "n_bars", "first_ts", "last_ts", "mean_return", "last_moving_avg",
                     "slope"))
 

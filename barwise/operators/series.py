@@ -124,17 +124,14 @@ def bar_analytics(bars: DataFrame) -> DataFrame:
 def latest_rows(rows: DataFrame, n: int = TAIL_ROWS) -> DataFrame:
     """The n rows with the greatest ts of every symbol.
 
-    Only the latest n dates of a symbol can hold them, so the candidates are
-    found from a per-date count first and the final ranking runs on at most
-    n * n rows per symbol.
+    First the latest n rows of every (symbol, date) are kept, with a window
+    bounded by one date; the final ranking per symbol then runs on at most
+    n rows per date of the symbol.  The input is read once.
     """
-    per_day = rows.groupBy("symbol", F.to_date("ts").alias(_DAY)).agg(F.count("*").alias("_n"))
-    wd = Window.partitionBy("symbol").orderBy(F.col(_DAY).desc())
-    recent_days = per_day.withColumn("_r", F.row_number().over(wd)).where(F.col("_r") <= n)
-    cand = (rows.withColumn(_DAY, F.to_date("ts"))
-            .join(recent_days.select("symbol", _DAY), ["symbol", _DAY], "left_semi"))
+    wd = Window.partitionBy("symbol", F.to_date("ts")).orderBy(F.col("ts").desc())
+    per_day = rows.withColumn("_r", F.row_number().over(wd)).where(F.col("_r") <= n)
     wr = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-    return cand.withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= n).drop("_r", _DAY)
+    return per_day.withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= n).drop("_r")
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:

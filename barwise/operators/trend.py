@@ -4,8 +4,9 @@ The split is shuffled, not chronological: each symbol's bars are ranked by
 the MD5 of a seeded text and the first ceil(0.2 n) form the test set.  The
 hash is uniform, so the rank is found without sorting a whole symbol in
 one task: rows are bucketed by the first hex digits of the hash, bucket
-counts give each bucket's rank offset, and only the one bucket per symbol
-that straddles the cut is ranked row by row.
+counts give each bucket's rank offset, and rows are ranked only inside
+their bucket (a 1/4096 slice of a symbol); the rank decides membership
+only in the one bucket per symbol that straddles the cut.
 
 The fit is ordinary least squares with intercept, from the ``regr_*``
 aggregates, which combine map-side and never gather a symbol's rows.
@@ -64,14 +65,14 @@ def holdout_split(bars: DataFrame) -> DataFrame:
         .when(F.col("_before") >= F.col("_k"), F.lit("train"))
         .otherwise(F.lit("cut")))
     tagged = rows.join(cuts.select("symbol", "_b", "_before", "_k", "_state"), ["symbol", "_b"])
-    plain = tagged.where(F.col("_state") != F.lit("cut")).select(
-        "symbol", "ts", "close", (F.col("_state") == F.lit("test")).alias("is_test"))
+    # Rows are ranked inside their hash bucket (a small slice of a symbol);
+    # only the bucket that straddles the cut needs the rank.
     wc = Window.partitionBy("symbol", "_b").orderBy("_h", "ts")
-    cut = (tagged.where(F.col("_state") == F.lit("cut"))
-           .withColumn("_r", F.row_number().over(wc))
-           .select("symbol", "ts", "close",
-                   (F.col("_before") + F.col("_r") <= F.col("_k")).alias("is_test")))
-    return plain.unionByName(cut)
+    ranked = tagged.withColumn("_r", F.row_number().over(wc))
+    is_test = (F.when(F.col("_state") == F.lit("test"), F.lit(True))
+               .when(F.col("_state") == F.lit("train"), F.lit(False))
+               .otherwise(F.col("_before") + F.col("_r") <= F.col("_k")))
+    return ranked.select("symbol", "ts", "close", is_test.alias("is_test"))
 
 
 def trend_fit(split: DataFrame) -> DataFrame:

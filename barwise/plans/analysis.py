@@ -15,6 +15,7 @@ from barwise.operators.decode import strict_entries, deliveries_of
 from barwise.operators.merge import delivery_order_columns, seeded
 from barwise.operators.report import symbol_report
 from barwise.operators.series import bar_analytics, describe_bars, latest_rows, mean_return
+from barwise.session import materialize
 from barwise.operators.trend import holdout_split, prediction_series, trend_fit, trend_predict
 from barwise.schemas import ORDER_COLUMNS, VALUE_COLUMNS
 from barwise.sources.bar_table import BarTable
@@ -110,14 +111,14 @@ def daily_reports(store_bars: DataFrame, deliveries: DataFrame, days: DataFrame)
         "symbol", "ts", "close",
         F.explode(F.sequence(F.col("_day"), F.col("_to"))).alias("day"))
     snap = expanded.join(days.withColumnRenamed("_day", "day"), "day", "left_semi")
-    keyed = snap.select(F.struct("day", "symbol").alias("symbol"), "ts", "close")
+    # The day histories are read twice by the series analytics (rows and
+    # carried-in summaries), so they are materialised once.
+    keyed = materialize(snap.select(F.struct("day", "symbol").alias("symbol"), "ts", "close"))
     analytics = bar_analytics(keyed)
-    counts = analytics.groupBy("symbol").agg(
+    rep = analytics.groupBy("symbol").agg(
         F.count("*").alias("n_bars"), F.max("ts").alias("last_ts"),
-        F.avg("bar_return").alias("mean_return"))
-    last = latest_rows(analytics.select("symbol", "ts", "moving_avg"), 1).select(
-        "symbol", F.col("moving_avg").alias("last_moving_avg"))
-    rep = counts.join(last, "symbol", "left")
+        F.avg("bar_return").alias("mean_return"),
+        F.max_by("moving_avg", "ts").alias("last_moving_avg"))
     return rep.select(F.col("symbol.day").alias("day"), F.col("symbol.symbol").alias("symbol"),
                       "n_bars", "last_ts", "mean_return", "last_moving_avg")
 

@@ -121,12 +121,3 @@ def load_quotes_to_stores(spark: SparkSession, messages_location: str, store_bar
                     fmt, max_files)
     return stores.combined()
 
-
-def batch_load(stores: BarStores, messages: DataFrame, batch_id: int = 0) -> None:
-    """Load a batch table of messages into both stores without a stream."""
-    stores.load_batch(messages, batch_id)
-
-
-def store_rows_exact(df: DataFrame) -> DataFrame:
-    """Only the columns of a bar store, for comparisons."""
-    return df.select("symbol", "ts", *VALUE_COLUMNS)

@@ -8,7 +8,7 @@ functions in ``barwise.functions.values``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DateType, DoubleType, FloatType, IntegerType, LongType,
+    BinaryType, DateType, DoubleType, IntegerType, LongType,
     MapType, StringType, StructField, StructType, TimestampNTZType, TimestampType, VariantType,
 )
 
@@ -73,20 +73,8 @@ SNAPSHOT = StructType([
     StructField("body", StringType()),
 ])
 
-WATCHLIST = StructType([
-    StructField("symbol", StringType()),
-    StructField("added_at", TimestampType()),
-])
 
-# The last-write store as the loader keeps it: text keys and 32-bit values.
-FLOAT_STORE = StructType(
-    [StructField("symbol", StringType()), StructField("timestamp", StringType())]
-    + [StructField(c, FloatType()) for c in VALUE_COLUMNS])
 
-# The first-write store: zoneless times and 64-bit values.
-DOUBLE_STORE = StructType(
-    [StructField("symbol", StringType()), StructField("timestamp", TimestampNTZType())]
-    + [StructField(c, DoubleType()) for c in VALUE_COLUMNS])
 
 # Typed bars, unique on (symbol, ts).
 BARS = StructType(
@@ -114,18 +102,4 @@ REJECTS = StructType([
     StructField("reason", StringType()),
 ])
 
-MODELS = StructType([
-    StructField("symbol", StringType()),
-    StructField("n_train", LongType()),
-    StructField("slope", DoubleType()),
-    StructField("intercept", DoubleType()),
-    StructField("x_mean", DoubleType()),
-    StructField("y_mean", DoubleType()),
-])
 
-SPLIT = StructType([
-    StructField("symbol", StringType()),
-    StructField("ts", TimestampNTZType()),
-    StructField("close", DoubleType()),
-    StructField("is_test", BooleanType()),
-])

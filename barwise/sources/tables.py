@@ -100,8 +100,23 @@ def ledger_bars(price_ledger: DataFrame) -> DataFrame:
         *[F.when(~F.isnan(F.col(c)), F.col(c).cast("double")).alias(c) for c in VALUE_COLUMNS])
 
 
-def read_store_bars(spark: SparkSession, root: str) -> DataFrame:
-    return store_bars(read_table(spark, root, "price_store"))
+def _time_text(t) -> str:
+    return t.strftime("%Y-%m-%d %H:%M:%S") if hasattr(t, "strftime") else str(t)
+
+
+def read_store_bars(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Typed store bars, optionally only those with start <= ts < end.
+
+    The store keys bars by their text, which is fixed-width and so sorts as
+    the times do; the range is also applied to the raw text, where it
+    reaches the Parquet scan and skips row groups by their statistics.
+    """
+    raw = read_table(spark, root, "price_store")
+    if start is not None:
+        raw = raw.where(F.col("timestamp") >= F.lit(_time_text(start)))
+    if end is not None:
+        raw = raw.where(F.col("timestamp") < F.lit(_time_text(end)))
+    return store_bars(raw)
 
 
 def read_ledger_bars(spark: SparkSession, root: str) -> DataFrame:

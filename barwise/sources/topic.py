@@ -34,17 +34,20 @@ def publish(spark: SparkSession, rows: DataFrame, location: str, fmt: str = "par
     Messages have a null key and the re-encoded document as value.  With
     Kafka the broker assigns partitions and offsets; the Parquet topic uses
     the writing task as partition and a unique increasing id as offset
-    above those already written.  Returns the written messages with the
-    other columns of ``rows`` (for a manifest), persisted.
+    above those already written.  The next free offset is kept in a
+    one-row side table (``_offsets``, which topic readers skip), so a
+    publish never scans the topic.  One writer per topic.  Returns the
+    written messages with the other columns of ``rows`` (for a manifest),
+    persisted.
     """
     ts = timestamp if timestamp is not None else F.current_timestamp()
     previous = spark.conf.get(_DUPLICATE_KEYS_CONF, "false")
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
     try:
         base = 0
-        if fmt == "parquet" and _exists(location):
-            top = spark.read.schema(MESSAGES).parquet(location).agg(F.max("offset")).first()[0]
-            base = (top or 0) + 1
+        marks = f"{location.rstrip('/')}/_offsets"
+        if fmt == "parquet" and _exists(marks):
+            base = spark.read.parquet(marks).agg(F.max("next_offset")).first()[0] or 0
         msgs = rows.select(
             "*", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
             (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
@@ -56,6 +59,10 @@ def publish(spark: SparkSession, rows: DataFrame, location: str, fmt: str = "par
              .option("topic", topic).save())
         else:
             msgs.select(*[f.name for f in MESSAGES.fields]).write.mode("append").parquet(location)
+            top = msgs.agg(F.max("offset")).first()[0]
+            if top is not None:
+                spark.createDataFrame([(top + 1,)], "next_offset bigint") \
+                    .write.mode("overwrite").parquet(marks)
         return msgs
     finally:
         spark.conf.set(_DUPLICATE_KEYS_CONF, previous)
