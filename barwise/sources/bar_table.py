@@ -41,14 +41,21 @@ def create_bar_tables(spark: SparkSession, root: str, namespace: str = "quotes")
 
 
 class BarTable:
-    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``."""
+    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``.
 
-    def __init__(self, spark: SparkSession, path: str, policy: str):
+    ``files_per_date`` bounds the number of files a write leaves in one date
+    partition: rows are spread over that many writers per date by a hash of
+    the symbol, so a date's files stay few and large whatever the number
+    of shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, policy: str, files_per_date: int = 4):
         if policy not in ("last", "first"):
             raise ValueError(f"unknown conflict policy: {policy}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.policy = policy
+        self.files_per_date = files_per_date
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -67,8 +74,9 @@ class BarTable:
         return self.read().select(*KEY, *VALUE_COLUMNS)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = F.pmod(F.hash("symbol"), F.lit(self.files_per_date))
         (rows.select(*TABLE_COLUMNS)
-         .repartition(DATE_COLUMN, "symbol")
+         .repartition(F.col(DATE_COLUMN), writer)
          .sortWithinPartitions(DATE_COLUMN, "symbol", "ts")
          .write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COLUMN).parquet(self.path))
