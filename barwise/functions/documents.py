@@ -51,7 +51,8 @@ def document_symbol(doc: Column) -> Column:
 
 def entry_count(doc: Column) -> Column:
     """Number of series entries as written, repeated keys each counted; 0 without a series."""
-    return F.coalesce(F.size(doc[SERIES_KEY]), F.lit(0)).cast("bigint")
+    s = doc[SERIES_KEY]
+    return F.when(s.isNull(), F.lit(0)).otherwise(F.size(s)).cast("bigint")
 
 
 def message_status(doc: Column, symbol: Column) -> Column:
@@ -82,7 +83,7 @@ def response_status(env: Column, text: Column) -> Column:
         F.array_contains(keys, F.lit(SERIES_KEY)), F.lit(False))
     known_absent = (env[META_KEY].isNull() & env[SERIES_KEY].isNull()
                     & info.isNull() & env[ERROR_KEY].isNull())
-    no_keys = known_absent & (F.size(keys) == F.lit(0))
+    no_keys = known_absent & keys.isNotNull() & (F.size(keys) == F.lit(0))
     return (F.when(is_malformed(env), F.lit("malformed"))
             .when(rate_limited, F.lit("rate_limited"))
             .when(env[ERROR_KEY].isNotNull(), F.lit("error"))

@@ -60,7 +60,7 @@ class IngestCycle:
         staged = msgs.select("symbol", doc.alias("_doc"))
         return staged.groupBy("symbol").agg(
             F.count("*").alias("n_messages"),
-            F.sum(F.coalesce(F.size(keys), F.lit(0))).cast("bigint").alias("n_bars"))
+            F.sum(F.when(keys.isNull(), F.lit(0)).otherwise(F.size(keys))).cast("bigint").alias("n_bars"))
 
 
 def ingest_cycles_job(spark: SparkSession, watchlist: DataFrame, cache: DataFrame,
