@@ -93,6 +93,16 @@ def approx_median_return(spark: SparkSession, tables: str) -> DataFrame:
     return ser.approx_median_return(ser.bar_returns(_store(spark, tables)))
 
 
+def describe_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Summary statistics of the per-bar returns of every symbol."""
+    return ser.describe_returns(ser.bar_returns(_store(spark, tables)))
+
+
+def session_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing regular-session bars per symbol and trading date of the store."""
+    return ser.session_gaps(_store(spark, tables))
+
+
 def chart_series(spark: SparkSession, tables: str) -> DataFrame:
     """Chart-ready close series of every symbol."""
     return ser.chart_series(_store(spark, tables))

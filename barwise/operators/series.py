@@ -171,6 +171,53 @@ def describe_bars(bars: DataFrame) -> DataFrame:
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
 
 
+def describe_returns(returns: DataFrame) -> DataFrame:
+    """Summary statistics of the per-bar returns of every symbol, nulls skipped.
+
+    ``returns`` is the output of ``bar_returns``.  Columns: symbol, n, mean,
+    std, min, p25, p50, p75, max (quartiles interpolated as in
+    ``describe_bars``).
+    """
+    v = F.col("bar_return")
+    out = returns.groupBy("symbol").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max"))
+    return out.select("symbol", "n", "mean", "std", "min", F.col("_q")[0].alias("p25"),
+                      F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+
+
+# Regular session: five-minute bars starting 09:30 to 15:55, 78 per day.
+SESSION_OPEN_MINUTE = 9 * 60 + 30
+SESSION_SLOTS = 78
+
+
+def session_gaps(bars: DataFrame) -> DataFrame:
+    """Missing regular-session bars per symbol and trading date.
+
+    For every (symbol, date) with at least one regular-session bar: the
+    number of the 78 five-minute slots (09:30 to 15:55) that hold a bar,
+    the number missing and the first missing slot.  Slots are generated
+    per (symbol, date) and matched to the bars by an equi-join, so the
+    work is bounded by 78 rows per symbol-date.  Columns: symbol,
+    trade_date, n_present, n_missing, first_missing.
+    """
+    minute = F.hour("ts") * 60 + F.minute("ts")
+    in_session = ((F.second("ts") == 0) & (minute >= SESSION_OPEN_MINUTE)
+                  & (minute < SESSION_OPEN_MINUTE + 5 * SESSION_SLOTS) & (F.minute("ts") % 5 == 0))
+    present = bars.where(in_session).select("symbol", F.to_date("ts").alias("trade_date"), "ts")
+    days = present.groupBy("symbol", "trade_date").agg(F.count("*").alias("n_present"))
+    opening = F.make_timestamp_ntz(F.year("trade_date"), F.month("trade_date"),
+                                   F.dayofmonth("trade_date"), F.lit(9), F.lit(30), F.lit(0))
+    slots = days.select("symbol", "trade_date", F.explode(F.sequence(
+        opening, opening + F.expr(f"INTERVAL {5 * (SESSION_SLOTS - 1)} MINUTES"),
+        F.expr("INTERVAL 5 MINUTES"))).alias("ts"))
+    missing = slots.join(present, ["symbol", "trade_date", "ts"], "left_anti").groupBy(
+        "symbol", "trade_date").agg(F.min("ts").alias("first_missing"))
+    return days.join(missing, ["symbol", "trade_date"], "left").select(
+        "symbol", "trade_date", "n_present",
+        (F.lit(SESSION_SLOTS) - F.col("n_present")).alias("n_missing"), "first_missing")
+
+
 # Rank accuracy of the approximate quartiles: the returned value's rank is
 # within n / APPROX_ACCURACY of the exact rank.
 APPROX_ACCURACY = 10000
@@ -322,3 +369,25 @@ SERVE_PRICE_CHART_SQL = price_chart_sql(_store_sql(), DEFAULT_SYMBOL)
 ANALYZE_PRICES_SQL = f"""
 SELECT l.symbol, l.ts, l.close, l.moving_avg, m.mean_return
 FROM ({LATEST_BARS_SQL}) l LEFT JOIN ({MEAN_RETURN_SQL}) m USING (symbol)"""
+
+DESCRIBE_RETURNS_SQL = f"""
+SELECT symbol, count(bar_return) AS n, avg(bar_return) AS mean, stddev_samp(bar_return) AS std,
+       min(bar_return) AS min, quantile_cont(bar_return, 0.25) AS p25,
+       quantile_cont(bar_return, 0.5) AS p50, quantile_cont(bar_return, 0.75) AS p75,
+       max(bar_return) AS max
+FROM ({BAR_RETURNS_SQL}) GROUP BY symbol"""
+
+SESSION_GAPS_SQL = f"""
+WITH present AS (SELECT symbol, CAST(ts AS DATE) AS trade_date, ts FROM ({_store_sql()})
+                 WHERE second(ts) = 0 AND minute(ts) % 5 = 0
+                   AND hour(ts) * 60 + minute(ts) BETWEEN 570 AND 955),
+days AS (SELECT symbol, trade_date, count(*) AS n_present FROM present GROUP BY ALL),
+slots AS (SELECT symbol, trade_date,
+                 unnest(generate_series(CAST(trade_date AS TIMESTAMP) + INTERVAL 570 MINUTE,
+                                        CAST(trade_date AS TIMESTAMP) + INTERVAL 955 MINUTE,
+                                        INTERVAL 5 MINUTE)) AS ts FROM days),
+missing AS (SELECT s.symbol, s.trade_date, min(s.ts) AS first_missing FROM slots s
+            WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.symbol = s.symbol AND p.ts = s.ts)
+            GROUP BY ALL)
+SELECT d.symbol, d.trade_date, d.n_present, 78 - d.n_present AS n_missing, m.first_missing
+FROM days d LEFT JOIN missing m USING (symbol, trade_date)"""
