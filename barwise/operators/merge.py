@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.values import utc_date
+from barwise.functions.values import utc_hour
 from barwise.session import materialize
 from barwise.schemas import ORDER_COLUMNS, VALUE_COLUMNS
 
@@ -143,14 +143,14 @@ def late_bars(deliveries: DataFrame) -> DataFrame:
     same symbol already delivered.
 
     The running maximum over a symbol's messages is computed in two levels:
-    per UTC date of the message timestamp inside the date, and across dates
-    from per-date maxima, so a symbol with most of the topic is still split
-    by date.  The per-message maxima (one row per message) are materialised
+    inside each UTC hour of the message timestamp, and across hours from
+    per-hour maxima, so a symbol with most of the topic is still split by
+    hour.  The per-message maxima (one row per message) are materialised
     once, as both levels read them.  Columns: partition, offset, symbol,
     newest_ts, prior_newest_ts.
     """
     msgs = materialize(deliveries.groupBy("partition", "offset", "symbol", "timestamp").agg(
-        F.max("ts").alias("newest_ts")).withColumn("_chunk", utc_date(F.col("timestamp"))))
+        F.max("ts").alias("newest_ts")).withColumn("_chunk", utc_hour(F.col("timestamp"))))
     per_chunk = msgs.groupBy("symbol", "_chunk").agg(F.max("newest_ts").alias("_chunk_max"))
     wc = Window.partitionBy("symbol").orderBy("_chunk")
     carried = per_chunk.select(
