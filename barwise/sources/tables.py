@@ -127,24 +127,23 @@ def read_ledger_bars(spark: SparkSession, root: str) -> DataFrame:
 # independent statement of the same rows (tables registered as views).
 BAR_TIME_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# NaN is recognised from the value's text: DuckDB can fold isnan() to false
+# from Parquet column statistics, which leave NaN out.
+def _sql_nan_to_null(c: str, cast: str = "") -> str:
+    value = f"CAST({c} AS DOUBLE)" if cast else c
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {value} END AS {c}"
+
+
 READ_PRICE_STORE_SQL = f"""
 SELECT symbol, TRY_CAST("timestamp" AS TIMESTAMP) AS ts,
-       CASE WHEN isnan(open) THEN NULL ELSE CAST(open AS DOUBLE) END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE CAST(high AS DOUBLE) END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE CAST(low AS DOUBLE) END AS low,
-       CASE WHEN isnan(close) THEN NULL ELSE CAST(close AS DOUBLE) END AS close,
-       CASE WHEN isnan(volume) THEN NULL ELSE CAST(volume AS DOUBLE) END AS volume
+       {", ".join(_sql_nan_to_null(c, "double") for c in VALUE_COLUMNS)}
 FROM price_store
 WHERE regexp_full_match("timestamp", '{BAR_TIME_REGEX}')
   AND TRY_CAST("timestamp" AS TIMESTAMP) IS NOT NULL
 """
 
-READ_PRICE_LEDGER_SQL = """
+READ_PRICE_LEDGER_SQL = f"""
 SELECT symbol, CAST("timestamp" AS TIMESTAMP) AS ts,
-       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+       {", ".join(_sql_nan_to_null(c) for c in VALUE_COLUMNS)}
 FROM price_ledger
 """
