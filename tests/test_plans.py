@@ -8,8 +8,14 @@ from barwise.sources import tables as tab
 from barwise.sources.topic import copy_table, read_topic
 
 
+def _norm(v):
+    # Sums of doubles are combined in shuffle order, so reruns agree to
+    # rounding, not to the last bit.
+    return float(f"{v:.12g}") if isinstance(v, float) else v
+
+
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted(tuple(_norm(v) for v in r) for r in df.collect())
 
 
 def test_absent_cache_reads_empty(spark, workdir):
