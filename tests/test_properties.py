@@ -48,3 +48,24 @@ def test_windows_match_whole_history(spark, rows):
     assert np.allclose(got["moving_avg"].astype(float).values, exp_m, equal_nan=True)
     latest = series.latest_rows(df, 5).toPandas()
     assert sorted(latest["ts"]) == sorted(pdf["ts"])[-5:]
+
+
+values = st.floats(allow_nan=False, allow_infinity=False, width=64)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 200), values, values),
+                     min_size=1, max_size=40))
+def test_encode_then_decode_is_identity(spark, rows):
+    from barwise.operators import decode
+    seen, data = set(), []
+    for sym, slot, a, b in rows:
+        ts = START + datetime.timedelta(minutes=5 * slot)
+        if (sym, ts) not in seen:
+            seen.add((sym, ts))
+            data.append((f"S{sym}", ts, a, b, a, b, a))
+    df = spark.createDataFrame(
+        data, "symbol string, ts timestamp_ntz, open double, high double, low double, "
+              "close double, volume double")
+    back = decode.encode_bars_roundtrip(df)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
