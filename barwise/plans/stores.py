@@ -121,3 +121,24 @@ def load_quotes_to_stores(spark: SparkSession, messages_location: str, store_bar
                     fmt, max_files)
     return stores.combined()
 
+
+
+def insert_absent_into(spark: SparkSession, deliveries: DataFrame, root: str, name: str,
+                       fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """First-write load into any table that holds (symbol, ts) and the five values.
+
+    For stores outside the Parquet bar tables (a JDBC database, a
+    wide-column store): each key's first delivery is computed, the keys
+    the table already holds are read, and only absent keys are appended.
+    The table keeps no delivery order, so batches must arrive in delivery
+    order for the result to be independent of batching.
+    """
+    from barwise.operators.merge import first_bars
+    from barwise.sources.tables import read_table, write_table
+    candidates = first_bars(deliveries)
+    try:
+        held = read_table(spark, root, name, fmt, options).select("symbol", "ts")
+    except Exception:
+        held = None
+    new = candidates if held is None else candidates.join(held, ["symbol", "ts"], "left_anti")
+    write_table(new.select("symbol", "ts", *VALUE_COLUMNS), root, name, "append", fmt, options)

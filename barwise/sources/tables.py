@@ -22,9 +22,36 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
-    """Read a named table; Parquet by default, any batch format by option."""
-    reader = spark.read.format(fmt).options(**(options or {}))
-    return reader.load(table_path(root, name) if fmt == "parquet" else name)
+    """Read a named table.
+
+    Parquet files under ``root`` by default.  Any other batch source is
+    read through its options: ``jdbc`` takes the table name as ``dbtable``
+    (with ``url`` and credentials in ``options``), and connectors such as
+    Cassandra take ``table`` and ``keyspace``; ``root`` is then unused.
+    """
+    opts = dict(options or {})
+    if fmt == "parquet":
+        return spark.read.options(**opts).parquet(table_path(root, name))
+    if fmt == "jdbc":
+        opts.setdefault("dbtable", name)
+    else:
+        opts.setdefault("table", name)
+    return spark.read.format(fmt).options(**opts).load()
+
+
+def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Write a table by name, to Parquet under ``root`` or to any batch sink by options
+    (the same naming rules as ``read_table``)."""
+    opts = dict(options or {})
+    if fmt == "parquet":
+        df.write.mode(mode).options(**opts).parquet(table_path(root, name))
+        return
+    if fmt == "jdbc":
+        opts.setdefault("dbtable", name)
+    else:
+        opts.setdefault("table", name)
+    df.write.format(fmt).mode(mode).options(**opts).save()
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -122,3 +122,14 @@ def test_divergence_rounds_ledger_to_float(spark):
     ledger2 = bars(spark, [("A", KEY_BAR, 0.2), ("A", "2024-01-02 09:35:00", 1.0)])
     got = dict(collect_sorted(merge.store_divergence(store, ledger2), "ts", "status"))
     assert sorted(got.values()) == ["differ", "ledger_only"]
+
+
+def test_insert_absent_into_a_plain_table(spark, sf001, workdir):
+    from barwise.plans.stores import insert_absent_into
+    from barwise.sources.tables import read_table
+    d = decode.decode_deliveries(read_messages(spark, sf001))
+    insert_absent_into(spark, d, workdir, "ledger")
+    insert_absent_into(spark, d, workdir, "ledger")
+    got = read_table(spark, workdir, "ledger")
+    assert got.count() == merge.first_bars(d).count()
+    assert got.exceptAll(merge.first_bars(d)).count() == 0
