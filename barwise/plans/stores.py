@@ -11,8 +11,6 @@ two store writes and is run again ends with the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +18,18 @@ from barwise.operators.decode import deliveries_of, rejects_of, strict_entries
 from barwise.operators.merge import delivery_order_columns
 from barwise.schemas import REJECTS, VALUE_COLUMNS
 from barwise.sources.bar_table import BarTable, create_bar_tables
+from barwise.sources.tables import path_exists
 from barwise.sources.topic import topic_stream
 
 
-def _local_exists(path: str) -> bool:
-    local = path.replace("file:", "", 1)
-    return "://" in path or os.path.exists(local)
-
-
 class BarStores:
     """Both keyed bar stores and the quarantine table under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "quotes"):
         self.spark = spark
         self.root = root.rstrip("/")
-        had_latest = _local_exists(f"{self.root}/bars_latest")
-        had_first = _local_exists(f"{self.root}/bars_first")
+        had_latest = path_exists(spark, f"{self.root}/bars_latest")
+        had_first = path_exists(spark, f"{self.root}/bars_first")
         locations = create_bar_tables(spark, self.root, namespace)
         self.latest = BarTable(spark, locations["latest"], "last")
         self.first = BarTable(spark, locations["first"], "first")
@@ -58,7 +52,7 @@ class BarStores:
          .partitionBy("batch_id").parquet(self.rejects_path))
 
     def read_rejects(self) -> DataFrame:
-        if not _local_exists(self.rejects_path):
+        if not path_exists(self.spark, self.rejects_path):
             return self.spark.createDataFrame([], REJECTS)
         return self.spark.read.parquet(self.rejects_path).select(*[f.name for f in REJECTS.fields])
 

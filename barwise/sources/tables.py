@@ -6,8 +6,6 @@ read no more than that; filters added later push down to the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +80,8 @@ def read_watchlist(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watchlist")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the cluster uses for it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -97,7 +94,7 @@ def read_snapshot_at(spark: SparkSession, path: str) -> DataFrame:
     A cache that does not exist yet reads as an empty table with the same
     columns instead of failing.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], SNAPSHOT)
     return spark.read.schema(SNAPSHOT).parquet(path).select("symbol", "cached_at", "body")
 

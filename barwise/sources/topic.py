@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.schemas import MESSAGES, RESPONSES
-from barwise.sources.tables import read_snapshot_at
+from barwise.sources.tables import path_exists, read_snapshot_at
 
 TOPIC = "quotes_5min"
 
@@ -46,7 +46,7 @@ def publish(spark: SparkSession, rows: DataFrame, location: str, fmt: str = "par
     try:
         base = 0
         marks = f"{location.rstrip('/')}/_offsets"
-        if fmt == "parquet" and _exists(marks):
+        if fmt == "parquet" and path_exists(spark, marks):
             base = spark.read.parquet(marks).agg(F.max("next_offset")).first()[0] or 0
         msgs = rows.select(
             "*", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
@@ -73,11 +73,6 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MESSAGES).parquet(location)
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "", 1)
-    return os.path.exists(local) if "://" not in path else True
-
-
 def append_to_cache(spark: SparkSession, entries: DataFrame, cache_path: str) -> None:
     """Append cache entries for symbols the cache does not hold yet.
 

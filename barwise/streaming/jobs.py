@@ -21,9 +21,8 @@ from barwise.operators.decode import decode_bars, decode_bars_float32, reject_ba
     decode_deliveries
 from barwise.operators.ingest import first_accepted, screened, snapshot_hits, snapshot_misses
 from barwise.operators.merge import delivery_order_columns
-from barwise.schemas import RESPONSES
 from barwise.sources.bar_table import BarTable
-from barwise.sources.tables import read_snapshot_at
+from barwise.sources.tables import path_exists, read_snapshot_at
 from barwise.sources.topic import append_to_cache, publish
 
 
@@ -162,8 +161,7 @@ def run_stream_ingest(spark: SparkSession, responses: DataFrame, watchlist: Data
     initial_cache.count()
 
     def already(path: str) -> DataFrame:
-        import os
-        if os.path.exists(path.replace("file:", "", 1)):
+        if path_exists(spark, path):
             return spark.read.parquet(path).select("symbol")
         return spark.createDataFrame([], "symbol string")
 
@@ -190,17 +188,11 @@ def run_stream_ingest(spark: SparkSession, responses: DataFrame, watchlist: Data
 
     _run(responses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     initial_cache.unpersist()
-    return spark.read.parquet(published_path) if _exists(published_path) else \
+    return spark.read.parquet(published_path) if path_exists(spark, published_path) else \
         spark.createDataFrame([], "symbol string, origin string, response_id bigint, body string")
 
 
-def _exists(path: str) -> bool:
-    import os
-    return os.path.exists(path.replace("file:", "", 1))
-
-
 __all__ = [
     "run_stream_bars", "run_quotes_to_console", "run_print_raw_messages", "run_stream_rejects",
     "run_stream_screen", "run_stream_keyed", "run_micro_batch_renest", "run_stream_ingest",
-    "RESPONSES",
 ]
