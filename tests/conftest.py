@@ -6,11 +6,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from barwise.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from barwise.session import build_session
     s = build_session("local[4]", app_name="barwise-tests", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):

@@ -9,6 +9,7 @@ from helpers import collect_sorted, messages, quote_doc, responses
 BAR_A = ("2024-01-02 09:35:00", ["100.0000", "102.5000", "99.7500", "102.0000", "1500"])
 BAR_B = ("2024-01-02 09:30:00", ["99.5000", "100.5000", "99.0000", "100.0000", "1200"])
 
+# Documents made up for the test, including deliberately corrupted ones.
 CASES = {
     1: quote_doc("AAA", [BAR_A, BAR_B]),
     2: '{"Information": "daily rate limit reached"}',
