@@ -166,3 +166,22 @@ def test_windows_are_partitioned(spark, sf001):
         .executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_exact_quantiles_on_large_groups(spark):
+    from pyspark.sql import functions as F
+    # Made-up values: one large group with heavy ties, one just above the
+    # small-group size, one tiny group, and nulls.
+    big = spark.range(200000).select(F.lit("A").alias("symbol"),
+                                     (F.col("id") % 997 * 0.5 + F.when(F.col("id") % 5 == 0, 1e6)
+                                      .otherwise(0.0)).alias("value"))
+    mid = spark.range(6001).select(F.lit("B").alias("symbol"),
+                                   F.sin(F.col("id").cast("double")).alias("value"))
+    tiny = spark.createDataFrame([("C", 3.0), ("C", 1.0), ("C", None)], "symbol string, value double")
+    vals = big.unionByName(mid).unionByName(tiny)
+    got = {r["symbol"]: r for r in series.exact_quantiles(vals, ["symbol"]).collect()}
+    pdf = vals.toPandas().dropna()
+    for sym, g in pdf.groupby("symbol"):
+        exp = np.quantile(g["value"].values, [0.25, 0.5, 0.75])
+        for i, e in enumerate(exp):
+            assert close(got[sym][f"q{i}"], e, 1e-12)
