@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barwise.llm.benchmark_leaks import benchmark_matches
 from barwise.llm.packing import pack
 from barwise.llm import quality_rules
 from barwise.llm.token_ids import read_corpus, write_corpus
@@ -34,3 +36,11 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.quality_verdicts(read_table(spark, tables, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Which benchmark items each document repeats, and how many of its words they cover."""
+    found = benchmark_matches(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "longest")
