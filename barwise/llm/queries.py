@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.benchmark_leaks import benchmark_matches
 from barwise.llm.packing import pack
 from barwise.llm import quality_rules
+from barwise.llm.quality_model import quality_scores
 from barwise.llm.token_ids import read_corpus, write_corpus
+from barwise.llm.toxic_spans import toxicity
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -44,3 +46,23 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "longest")
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, from a checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def text_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document by a model that never saw the held-out fifth."""
+    held_out = fold(5) == 0
+    scores = quality_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score and spans of every document by a model that never saw the held-out third."""
+    held_out = fold(3) == 1
+    scores = toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
