@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.benchmark_leaks import benchmark_matches
+from barwise.llm.near_duplicates import near_duplicates
 from barwise.llm.packing import pack
 from barwise.llm import quality_rules
 from barwise.llm.quality_model import quality_scores
@@ -66,3 +67,8 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     scores = toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates(read_table(spark, tables, "documents"), width=3, percent=85)
