@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm.benchmark_leaks import benchmark_matches
 from barwise.llm.near_duplicates import near_duplicates
+from barwise.llm.ngram_model import score_texts
 from barwise.llm.packing import pack
 from barwise.llm import quality_rules
 from barwise.llm.quality_model import quality_scores
@@ -72,3 +73,10 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(read_table(spark, tables, "documents"), width=3, percent=85)
+
+
+def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Likelihood of every document under a model that never saw the held-out fifth."""
+    held_out = fold(5) == 1
+    scores = score_texts(read_table(spark, tables, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)
