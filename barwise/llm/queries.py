@@ -13,6 +13,7 @@ from barwise.llm.ngram_model import score_texts
 from barwise.llm.packing import pack
 from barwise.llm import quality_rules
 from barwise.llm.quality_model import quality_scores
+from barwise.llm.repeated_text import without_repeats
 from barwise.llm.token_ids import read_corpus, write_corpus
 from barwise.llm.toxic_spans import toxicity
 
@@ -80,3 +81,9 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     held_out = fold(5) == 1
     scores = score_texts(read_table(spark, tables, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and what is left."""
+    left = without_repeats(read_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
