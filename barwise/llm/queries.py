@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.benchmark_leaks import benchmark_matches
+from barwise.llm.main_text import main_texts
 from barwise.llm.near_duplicates import near_duplicates
 from barwise.llm.ngram_model import score_texts
 from barwise.llm.packing import pack
@@ -87,3 +88,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more of earlier text, and what is left."""
     left = without_repeats(read_table(spark, tables, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(read_table(spark, tables, "pages"))
