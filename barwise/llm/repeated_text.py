@@ -29,10 +29,12 @@ from barwise.llm.text_blocks import blocks, mix, powers, prefix_hash, ragged, sp
 
 LENGTH = 100
 TRIGGER = 32
-HELD_KEYS = 2_000_000
+HELD_KEYS = 1_000_000
 _PLACE_BITS = np.uint64(24)
 _SLICE = 1 << 23
 _FIELDS = {"keys": "<u8", "counts": "<i8", "docs": "<i8", "places": "<i8"}
+# Keys are merged in several times as many parts as a shuffle has, to keep each small.
+_PARTS_PER_PARTITION = 4
 
 
 @dataclass
@@ -78,13 +80,13 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> Phrases:
 
 
 def _firsts(fields: list[np.ndarray]) -> list[np.ndarray]:
-    """Distinct keys in ascending order, their total counts and first places."""
-    keys, counts, docs, places = fields
-    order = np.lexsort((places, docs, keys))
+    """Distinct keys in ascending order, their total counts and, if given, first places."""
+    keys, counts, *where = fields
+    order = np.lexsort((*where[::-1], keys))
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     total = np.add.reduceat(counts[order], first) if len(keys) else counts
-    return [keys[first], total, docs[order][first], places[order][first]]
+    return [keys[first], total, *(x[order[first]] for x in where)]
 
 
 @functools.lru_cache(maxsize=4096)
@@ -99,10 +101,10 @@ class RepeatedKeys:
     parts: tuple[int, ...]
     number: int
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count, first document and first place of each key; a count of 0 where it occurs once."""
+    def find(self, keys: np.ndarray, *names: str) -> np.ndarray:
+        """The named fields of each key, or 0 where it occurs only once."""
         order = np.argsort(keys, kind="stable")
-        ranked, out = keys[order], np.zeros((3, len(keys)), np.int64)
+        ranked, out = keys[order], np.zeros((len(names), len(keys)), np.int64)
         ends = np.searchsorted(_part(ranked, self.number), np.arange(self.number + 1))
         for p in self.parts:
             own = order[ends[p]:ends[p + 1]]
@@ -110,24 +112,25 @@ class RepeatedKeys:
                 known = _file(f"{self.folder}/{p}.keys", "<u8")
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
                 hit = known[at] == keys[own]
-                for k, name in enumerate(("counts", "docs", "places")):
-                    out[k, own[hit]] = _file(f"{self.folder}/{p}.{name}", "<i8")[at[hit]]
-        return out[0], out[1], out[2]
+                for k, name in enumerate(names):
+                    out[k, own[hit]] = _file(f"{self.folder}/{p}.{name}", _FIELDS[name])[at[hit]]
+        return out
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def repeated_keys(docs: DataFrame, keys_of: Callable, name: str) -> RepeatedKeys:
-    """Find the keys that occur more than once in all texts, with their first places.
+def repeated_keys(docs: DataFrame, keys_of: Callable, name: str, places: bool = True) -> RepeatedKeys:
+    """Find the keys that occur more than once in all texts, with their first ``places``.
 
-    ``keys_of`` gives the keys of a block with their documents and places.  Tasks send one
+    ``keys_of`` gives the keys of a block and, for places, their documents and places there.  Tasks send one
     entry per distinct key, so a passage in a third of all texts stays small.
     """
     spark = docs.sparkSession
-    folder, parts = new_folder(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = "part long, " + ", ".join(f"{f} binary" for f in _FIELDS)
+    folder, parts = new_folder(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions")) * _PARTS_PER_PARTITION
+    names = list(_FIELDS)[:4 if places else 2]
+    schema = "part long, " + ", ".join(f"{f} binary" for f in names)
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -138,11 +141,11 @@ def repeated_keys(docs: DataFrame, keys_of: Callable, name: str) -> RepeatedKeys
             cuts = np.searchsorted(part, np.arange(parts + 1))
             some = np.flatnonzero(np.diff(cuts))
             return table(part=some, **{f: pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary())
-                                       for f, x in zip(_FIELDS, fields)})
+                                       for f, x in zip(names, fields)})
 
         for batch, data, offsets in blocks(batches):
-            keys, own, places = keys_of(_doc_ids(batch), data, offsets)
-            held.append(_firsts([keys, np.ones(len(keys), np.int64), own, places]))
+            keys, *where = keys_of(_doc_ids(batch), data, offsets)
+            held.append(_firsts([keys, np.ones(len(keys), np.int64), *where]))
             size += len(held[-1][0])
             if size > HELD_KEYS:
                 yield packed()
@@ -151,11 +154,11 @@ def repeated_keys(docs: DataFrame, keys_of: Callable, name: str) -> RepeatedKeys
             yield packed()
 
     def store(group: pa.Table) -> pa.Table:
-        fields = _firsts([np.concatenate([np.frombuffer(x, kind) for x in group[f].to_pylist()]) for f, kind in _FIELDS.items()])
+        fields = _firsts([np.concatenate([np.frombuffer(x, _FIELDS[f]) for x in group[f].to_pylist()]) for f in names])
         again = fields[1] > 1
         part = group["part"][0].as_py()
-        for name_, values in zip(_FIELDS, fields):
-            write_arrays(f"{folder}/{part}.{name_}", [values[again]])
+        for field_, values in zip(names, fields):
+            write_arrays(f"{folder}/{part}.{field_}", [values[again]])
         return pa.table({"part": [part], "n": [int(again.sum())]})
 
     rows = (docs.select("doc_id", "text").mapInArrow(collect, schema)
@@ -170,12 +173,12 @@ def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
 def _judged(phrases: Phrases, docs: np.ndarray, offsets: np.ndarray, triggers: RepeatedKeys,
             dictionary: RepeatedKeys) -> tuple[np.ndarray, np.ndarray]:
     """Phrases that occurred before as a whole, and first ones that share a trigger with others."""
-    some = np.flatnonzero(triggers.find(phrases.trigger)[0])
-    uses = triggers.find(phrases.trigger[some])[0]
-    count, doc, place = dictionary.find(phrases.phrase[some])
+    uses = triggers.find(phrases.trigger, "counts")[0]
+    some = np.flatnonzero(uses)
+    count, doc, place = dictionary.find(phrases.phrase[some], "counts", "docs", "places")
     row = phrases.row[some]
     later = (count > 0) & ((doc != docs[row]) | (place != phrases.first[some] - offsets[row]))
-    return some[later], some[~later & (np.maximum(count, 1) != uses)]
+    return some[later], some[~later & (np.maximum(count, 1) != uses[some])]
 
 
 def _strings(phrases: Phrases, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,14 +193,13 @@ def _repeated_bytes(docs: DataFrame) -> Callable[[pa.RecordBatch, np.ndarray, np
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def triggers_of(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray):
-        found = parse(data, offsets).trigger
-        return found, np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
+        return [parse(data, offsets).trigger]
 
-    triggers = repeated_keys(docs, triggers_of, "triggers")
+    triggers = repeated_keys(docs, triggers_of, "triggers", places=False)
 
     def phrases_of(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray):
         found = parse(data, offsets)
-        some = triggers.find(found.trigger)[0] > 0
+        some = triggers.find(found.trigger, "counts")[0] > 0
         row = found.row[some]
         return found.phrase[some], ids[row], found.first[some] - offsets[row]
 
@@ -214,7 +216,7 @@ def _repeated_bytes(docs: DataFrame) -> Callable[[pa.RecordBatch, np.ndarray, np
         ids, found = _doc_ids(batch), parse(data, offsets)
         later, mixed = _judged(found, ids, offsets, triggers, dictionary)
         keys, start, row = _strings(found, mixed)
-        count, doc, place = strings.find(keys)
+        count, doc, place = strings.find(keys, "counts", "docs", "places")
         again = start[(count > 0) & ((doc != ids[row]) | (place != start - offsets[row]))]
         cover = np.zeros(len(data) + 1, np.int64)
         np.add.at(cover, np.concatenate([found.first[later], again]), 1)

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
