@@ -5,7 +5,8 @@ that agree in a band of MinHash samples are candidates.  Within a band's bucket,
 sketches are compared block by block: a sketch folds a set's bottom samples into a
 bitmap of parities, so the bits in which two sketches differ tell how many samples do.
 Only pairs that look similar enough leave the comparison, and their full sets decide.
-Groups of any size are cut into blocks, so no task holds a whole bucket.
+Groups of any size are cut into blocks, so no task holds a whole bucket.  Each group is
+first linked as stars; afterwards only members that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -110,24 +111,31 @@ def _described(docs: DataFrame, width: int, bands: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>, sketch binary")
 
 
-def _compared(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs within a bucket's blocks whose sketches look similar: columns a < b."""
+def _compared(members: DataFrame, similarity: float, stars: bool) -> DataFrame:
+    """Pairs within a bucket's blocks whose sketches look similar: columns a < b.
+
+    With ``stars``, one member of each group is compared with the others, else all
+    members that do not have the same ``root`` yet.
+    """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             group = np.stack([rows[c].to_numpy() for c in ("key", "p", "q")])
-            node, size, side = (rows[c].to_numpy() for c in ("node", "n_shingles", "side"))
+            node, root, size, side = (rows[c].to_numpy() for c in ("node", "root", "n_shingles", "side"))
             sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BITS // 8)
             first = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
             last = np.repeat(np.append(first[1:], len(node)), np.diff(np.append(first, len(node))))
             # Every row against the later rows of its group, some hundred thousand pairs at a time.
             left = last - np.arange(len(node)) - 1
+            if stars:
+                left[np.setdiff1d(np.arange(len(node)), first)] = 0
             total, at = np.cumsum(left), 0
             while at < len(node):
                 end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + 200_000, "right")))
                 own = np.arange(at, end)
                 a, b = np.repeat(own, left[own]), ragged(own + 1, left[own])
                 # Two blocks meet only across; a block meets itself where p equals q.
-                meet = (side[a] != side[b]) | (group[1][a] == group[2][a])
+                meet = stars | (side[a] != side[b]) | (group[1][a] == group[2][a])
+                meet &= root[a] != root[b]
                 a, b = a[meet], b[meet]
                 good = may_be_similar(sketch[a], sketch[b], size[a], size[b], similarity) if len(a) else np.zeros(0, bool)
                 x, y = node[a[good]], node[b[good]]
@@ -156,8 +164,9 @@ def _compared(members: DataFrame, similarity: float) -> DataFrame:
     spread = (members.withColumn("own", number)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"),
-                      F.col("own").alias("side"), "node", "n_shingles", "sketch"))
-    ordered = spread.repartition("key", "p", "q").sortWithinPartitions("key", "p", "q")
+                      F.col("own").alias("side"), "node", "root", "n_shingles", "sketch"))
+    # The order within a group differs between bands, and so does the centre of its star.
+    ordered = spread.repartition("key", "p", "q").sortWithinPartitions("key", "p", "q", F.xxhash64("key", "node"))
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -207,8 +216,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "key", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks"))
     members = entries.join(shared, "key").join(
         nodes.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
-    links = _confirmed(stored(_compared(members, percent / 100), "pairs"), docs, width, percent)
-    roots = components(links)
+    # Stars first: they join large groups with few links, after which few members are apart.
+    alone = members.withColumn("root", F.col("node"))
+    links = stored(_confirmed(stored(_compared(alone, percent / 100, stars=True), "stars"), docs, width, percent), "links")
+    joined = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = _confirmed(stored(_compared(joined, percent / 100, stars=False), "pairs"), docs, width, percent)
+    roots = components(links.unionByName(more))
     of_class = classes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     return (rows.join(of_class, same, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")))
