@@ -35,8 +35,13 @@ def parse_envelope(text: Column) -> Column:
 
 
 def is_malformed(doc: Column) -> Column:
-    """True when the parsed text was not one JSON object."""
-    return doc.isNull() | doc[CORRUPT_COLUMN].isNotNull()
+    """True when the parsed text was not one JSON object.
+
+    An object with a value of an unexpected type also fills the corrupt-record
+    column, but its keys can be read; such a value counts as absent.
+    """
+    text = doc[CORRUPT_COLUMN]
+    return doc.isNull() | (text.isNotNull() & F.json_object_keys(text).isNull())
 
 
 def _variant_is_string(v: Column) -> Column:

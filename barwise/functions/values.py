@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # A plain finite decimal: optional sign, digits, an optional fraction and an
 # optional exponent.  Words such as NaN or Infinity, thousands separators,
 # blanks and dashes are not numbers.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # A bar time written exactly as YYYY-MM-DD HH:MM:SS.
-BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

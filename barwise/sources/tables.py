@@ -6,6 +6,8 @@ read no more than that; filters added later push down to the scan.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,9 @@ def ledger_bars(price_ledger: DataFrame) -> DataFrame:
 
 
 def _time_text(t) -> str:
+    """A range end as text; bars lie on whole seconds, so a fraction counts as the next one."""
+    if getattr(t, "microsecond", 0):
+        t = t.replace(microsecond=0) + timedelta(seconds=1)
     return t.strftime("%Y-%m-%d %H:%M:%S") if hasattr(t, "strftime") else str(t)
 
 

@@ -131,3 +131,34 @@ def test_one_parse_per_message(case_messages):
     plan = decode.decode_deliveries(case_messages)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_type_mismatch_is_not_malformed(spark):
+    # Made-up documents: well-formed objects with a value of the wrong type.
+    from pyspark.sql import functions as F
+
+    from barwise.functions.documents import document_symbol, message_status, parse_document
+    series = '"Time Series (5min)": {"2025-03-05 09:30:00": {"1. open": "1.0"}}'
+    texts = ['{"Meta Data": "x", %s}' % series, '{"Meta Data": {"2. Symbol": "ABCD"}, "Time Series (5min)": "none"}',
+             '{"Meta Data": {"2. Symbol": "ABCD"}, %s}' % series, '{"Meta Data": {"2. Sym']
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
+    doc = parse_document(F.col("text"))
+    got = rows.select("k", message_status(doc, document_symbol(doc)).alias("s")).orderBy("k").collect()
+    assert [r["s"] for r in got] == ["missing_symbol", "missing_series", "ok", "malformed_json"]
+
+
+def test_trailing_newline_is_no_value(spark):
+    from pyspark.sql import functions as F
+
+    from barwise.functions.values import is_bar_time, is_number
+    row = spark.range(1).select(is_number(F.lit("1.5\n")), is_number(F.lit("1.5")), is_bar_time(F.lit("2025-03-05 09:30:00\n")),
+                                is_bar_time(F.lit("2025-03-05 09:30:00"))).first()
+    assert list(row) == [False, True, False, True]
+
+
+def test_range_end_with_a_fraction():
+    from datetime import datetime
+
+    from barwise.sources.tables import _time_text
+    assert _time_text(datetime(2025, 3, 5, 9, 30, 0, 5)) == "2025-03-05 09:30:01"
+    assert _time_text(datetime(2025, 3, 5, 9, 30)) == "2025-03-05 09:30:00"
