@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barwise.llm.labelled_texts import labelled_sample
 from barwise.llm.text_blocks import LETTERS_DIGITS, LOWER, blocks, mix, prefix_hash, ragged, span_hash, table, word_spans
 
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 4_000
 TRAINING_SENTENCES = 8_000
 STEMS = (4, 5, 6, 7, 8)
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -54,6 +54,15 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, ends, features, np.append(np.flatnonzero(first), len(starts)), rows)
 
 
+def sample_words(data: np.ndarray, offsets: np.ndarray, rows: int = 200) -> Words:
+    """The words of many rows, read some rows at a time to keep memory low."""
+    parts = [words_of(data[offsets[k]:offsets[min(k + rows, len(offsets) - 1)]], offsets[k:k + rows + 1] - offsets[k])
+             for k in range(0, max(len(offsets) - 1, 1), rows)]
+    before = np.cumsum([0] + [len(p.starts) for p in parts])
+    ends = [np.concatenate([[0], *(getattr(p, name)[1:] + b for p, b in zip(parts, before))]) for name in ("sentences", "rows")]
+    return Words(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("starts", "ends", "features")), *ends)
+
+
 def _log_ratio(tag1: np.ndarray, tag0: np.ndarray) -> np.ndarray:
     return np.log(tag1) - np.log(tag0)
 
@@ -139,7 +148,7 @@ def telling_features(words: Words, toxic: np.ndarray) -> np.ndarray:
 def train(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, steps: int = 100, seed: int = 7) -> Field:
     """Learn a field from labelled texts."""
     links = np.zeros((2, 2))
-    words = words_of(data, offsets)
+    words = sample_words(data, offsets)
     field = Field(telling_features(words, toxic), np.zeros(0), -6.0, links)
     field.weights = np.zeros(len(field.known))
     if not len(field.known):
