@@ -2,8 +2,8 @@
 
 A quote document is one JSON object with a metadata object (``2. Symbol``
 names the ticker) and a series object mapping bar times to five string
-leaves.  Documents are parsed once with a declared schema; a corrupt-record
-column marks text that is not one JSON object.  Series entries keep their
+leaves.  Documents are parsed once with a declared schema; text that is not one
+JSON object gives null.  Series entries keep their
 order and repeated keys, so the flatten can report the position of every
 entry and choose the later of two entries with the same key.
 """
@@ -12,36 +12,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from barwise.schemas import (
-    CORRUPT_COLUMN, ERROR_KEY, INFORMATION_KEY, LEAF_KEYS, META_KEY, QUOTE_DOCUMENT,
+    ERROR_KEY, INFORMATION_KEY, LEAF_KEYS, META_KEY, QUOTE_DOCUMENT,
     RESPONSE_ENVELOPE, SERIES_KEY, SYMBOL_KEY,
 )
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
-
 # Responses that pass the rate-limit, error and empty screens.
 ACCEPTED_STATUSES = ["ok", "unrecognized"]
 
 
+def _only_object(text: Column, schema: StructType, then=lambda doc: doc) -> Column:
+    """The text's one JSON object, or null if the text is anything else or more.
+
+    The text is read as the content of an array, which shows whatever follows the
+    object.  A value of an unexpected type reads as null.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+    return F.transform(F.array(found), lambda docs: F.when(F.size(docs) == 1, then(F.get(docs, F.lit(0)))))[0]
+
+
 def parse_document(text: Column) -> Column:
-    """Parse JSON text into the quote-document struct."""
-    return F.from_json(text, QUOTE_DOCUMENT, _PARSE_OPTIONS)
+    """Parse JSON text into the quote-document struct; null if it is not one object."""
+    def with_series(doc: Column) -> Column:
+        # One entry that is no object makes the whole series null; then its entries are
+        # read one by one, and the odd one has no leaves.
+        entries = F.from_json(text, StructType([StructField(SERIES_KEY, MapType(StringType(), VariantType()))]))
+        series = F.transform_values(entries[SERIES_KEY], lambda _, entry: F.struct(
+            *[F.try_variant_get(entry, f"$['{k}']", "string").alias(k) for k in LEAF_KEYS]))
+        again = F.struct(*[(series if f.name == SERIES_KEY else doc[f.name]).alias(f.name) for f in QUOTE_DOCUMENT])
+        return F.when(doc.isNull() | doc[SERIES_KEY].isNotNull(), doc).otherwise(again)
+
+    return _only_object(text, QUOTE_DOCUMENT, with_series)
 
 
 def parse_envelope(text: Column) -> Column:
     """Parse JSON text into the response envelope (top-level keys only)."""
-    return F.from_json(text, RESPONSE_ENVELOPE, _PARSE_OPTIONS)
+    return _only_object(text, RESPONSE_ENVELOPE)
 
 
 def is_malformed(doc: Column) -> Column:
-    """True when the parsed text was not one JSON object.
-
-    An object with a value of an unexpected type also fills the corrupt-record
-    column, but its keys can be read; such a value counts as absent.
-    """
-    text = doc[CORRUPT_COLUMN]
-    return doc.isNull() | (text.isNotNull() & F.json_object_keys(text).isNull())
+    """True when the parsed text was not one JSON object."""
+    return doc.isNull()
 
 
 def _variant_is_string(v: Column) -> Column:

@@ -23,8 +23,6 @@ LEAF_KEYS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
 # Bar value columns, in the order of the leaf keys above.
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
-CORRUPT_COLUMN = "_corrupt"
-
 BAR_LEAVES = StructType([StructField(k, StringType()) for k in LEAF_KEYS])
 
 # A quote document as read for flattening.  The metadata values stay
@@ -35,7 +33,6 @@ QUOTE_DOCUMENT = StructType([
     StructField(SERIES_KEY, MapType(StringType(), BAR_LEAVES)),
     StructField(INFORMATION_KEY, VariantType()),
     StructField(ERROR_KEY, VariantType()),
-    StructField(CORRUPT_COLUMN, StringType()),
 ])
 
 # A provider response as read for screening only: the top-level keys.  The
@@ -46,7 +43,6 @@ RESPONSE_ENVELOPE = StructType([
     StructField(SERIES_KEY, StructType([])),
     StructField(INFORMATION_KEY, VariantType()),
     StructField(ERROR_KEY, VariantType()),
-    StructField(CORRUPT_COLUMN, StringType()),
 ])
 
 # Topic messages as a stream source delivers them.

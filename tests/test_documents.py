@@ -129,7 +129,9 @@ def test_number_and_time_rules(spark):
 
 def test_one_parse_per_message(case_messages):
     plan = decode.decode_deliveries(case_messages)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    # The second parse is the branch for documents whose series has an odd entry.
+    assert plan.count("from_json(") == 2
+    assert plan.count("from_json(ArrayType") + plan.count("from_json(StructField") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
@@ -139,12 +141,33 @@ def test_type_mismatch_is_not_malformed(spark):
 
     from barwise.functions.documents import document_symbol, message_status, parse_document
     series = '"Time Series (5min)": {"2025-03-05 09:30:00": {"1. open": "1.0"}}'
+    healthy = '{"Meta Data": {"2. Symbol": "ABCD"}, %s}' % series
     texts = ['{"Meta Data": "x", %s}' % series, '{"Meta Data": {"2. Symbol": "ABCD"}, "Time Series (5min)": "none"}',
-             '{"Meta Data": {"2. Symbol": "ABCD"}, %s}' % series, '{"Meta Data": {"2. Sym']
+             '{"Meta Data": {"2. Symbol": "ABCD"}, %s}' % series, '{"Meta Data": {"2. Sym',
+             healthy + " trailing", healthy + " {}", healthy + ", {}", "[%s]" % healthy, healthy + " \n"]
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
     doc = parse_document(F.col("text"))
     got = rows.select("k", message_status(doc, document_symbol(doc)).alias("s")).orderBy("k").collect()
-    assert [r["s"] for r in got] == ["missing_symbol", "missing_series", "ok", "malformed_json"]
+    assert [r["s"] for r in got] == ["missing_symbol", "missing_series", "ok", "malformed_json",
+                                     *["malformed_json"] * 4, "ok"]
+
+
+def test_odd_entry_leaves_the_other_bars(spark):
+    # Made-up document: one series entry is a string, a valid one follows.
+    good = '"2025-03-05 09:30:00": {"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "1.5", "5. volume": "10"}'
+    text = '{"Meta Data": {"2. Symbol": "ABCD"}, "Time Series (5min)": {"2025-03-05 09:35:00": "odd", %s}}' % good
+    msgs = messages(spark, [text])
+    assert collect_sorted(decode.decode_bars(msgs), "pos", "close") == [(0, None), (1, 1.5)]
+    assert collect_sorted(decode.decode_deliveries(msgs), "pos", "close") == [(1, 1.5)]
+    assert [r["reason"] for r in decode.reject_bad_bars(msgs).collect()] == ["bad_number"]
+
+
+def test_screening_ignores_value_types(spark):
+    # Made-up responses whose quote keys hold strings, and one with text after the object.
+    body = '{"Meta Data": "x", "Time Series (5min)": "y"}'
+    got = collect_sorted(ingest.screen_responses(responses(spark, [(1, "A", body), (2, "A", body + " more")])),
+                         "response_id", "status")
+    assert got == [(1, "ok"), (2, "malformed")]
 
 
 def test_trailing_newline_is_no_value(spark):
