@@ -141,8 +141,10 @@ def holdout_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trend_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-symbol trend line on the training bars of the store."""
-    return trd.trend_fit(trd.holdout_split(_store(spark, tables)))
+    """Per-symbol trend line on the training bars of the store, written as the model table."""
+    models = f"{shared_dir(spark, 'trend_fit')}/models"
+    trd.trend_fit(trd.holdout_split(_store(spark, tables))).write.parquet(models)
+    return spark.read.parquet(models)
 
 
 def trend_predict(spark: SparkSession, tables: str) -> DataFrame:
@@ -397,7 +399,7 @@ def write_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 def publish_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The cycle's documents published to the topic, read back per symbol."""
     cycle, _ = _cycle(spark, tables, "publish_documents")
-    cycle.run(tab.read_watchlist(spark, tables), tab.read_responses(spark, tables))
+    cycle.run(tab.read_watchlist(spark, tables), tab.read_responses(spark, tables), reencode=True)
     return cycle.published_summary()
 
 

@@ -3,13 +3,15 @@ update the cache and publish one topic message per resolved symbol."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.documents import parse_document
 from barwise.operators.decode import deliveries_of, rejects_of, strict_entries
 from barwise.operators.ingest import (
-    cycle_bounds, fresh_cache_rows, ingest_cycles, ingest_quotes, screen_responses,
+    cycle_bounds, first_of_accepted, ingest_cycles, screened, snapshot_hits, snapshot_misses,
 )
 from barwise.operators.merge import delivery_order_columns
 from barwise.operators.report import symbol_report
@@ -33,31 +35,36 @@ class IngestCycle:
         self.cache_path = cache_path
         self.topic_path = topic_path
         self.out = out.rstrip("/")
+        self.record = f"messages-{uuid.uuid4().hex[:12]}"
+
+    def published(self) -> DataFrame:
+        """The topic's messages of this cycle, with the symbol each was requested for."""
+        manifest = self.spark.read.parquet(f"{self.out}/{self.record}").select("symbol", "partition", "offset")
+        return read_topic(self.spark, self.topic_path).join(manifest, ["partition", "offset"])
+
+    def run(self, watchlist: DataFrame, responses: DataFrame, reencode: bool = False) -> DataFrame:
+        """Returns the resolved rows.  ``reencode`` publishes each body's JSON written anew.
 
-    def run(self, watchlist: DataFrame, responses: DataFrame) -> DataFrame:
+        The responses are screened once; all later steps read the stored outcome.
+        """
         spark = self.spark
-        screen_responses(responses).write.mode("overwrite").parquet(f"{self.out}/screened")
+        screened(responses).write.mode("overwrite").parquet(f"{self.out}/screened")
+        landed = spark.read.parquet(f"{self.out}/screened")
         cache = read_snapshot_at(spark, self.cache_path)
-        rows = ingest_quotes(watchlist, cache, responses)
-        rows.write.mode("overwrite").parquet(f"{self.out}/resolved")
-        resolved = spark.read.parquet(f"{self.out}/resolved")
-        fresh = fresh_cache_rows(watchlist, cache, responses)
-        fresh.write.mode("overwrite").parquet(f"{self.out}/fresh")
-        published = publish(spark, resolved, self.topic_path)
-        published.select("symbol", "partition", "offset").write.mode("overwrite").parquet(
-            f"{self.out}/manifest")
-        published.unpersist()
-        append_to_cache(spark, spark.read.parquet(f"{self.out}/fresh"), self.cache_path)
-        return resolved
+        hits = snapshot_hits(watchlist, cache).select(
+            "symbol", F.lit("cache").alias("origin"), F.lit(None).cast("bigint").alias("response_id"),
+            "cached_at", "body")
+        fresh = snapshot_misses(watchlist, cache).join(first_of_accepted(landed), "symbol").select(
+            "symbol", F.lit("fresh").alias("origin"), "response_id", F.col("fetched_at").alias("cached_at"), "body")
+        sent = publish(spark, hits.unionByName(fresh), self.topic_path, f"{self.out}/{self.record}", reencode=reencode)
+        append_to_cache(spark, sent.where("origin = 'fresh'"), self.cache_path)
+        return sent.select("symbol", "origin", "response_id", "body")
 
     def published_summary(self) -> DataFrame:
         """Per symbol of the cycle, read back from the topic: messages and distinct bar keys."""
-        manifest = self.spark.read.parquet(f"{self.out}/manifest")
-        topic = read_topic(self.spark, self.topic_path)
-        msgs = topic.join(manifest, ["partition", "offset"])
         doc = parse_document(F.col("value").cast("string"))
         keys = F.array_distinct(F.map_keys(F.col("_doc")[SERIES_KEY]))
-        staged = msgs.select("symbol", doc.alias("_doc"))
+        staged = self.published().select("symbol", doc.alias("_doc"))
         return staged.groupBy("symbol").agg(
             F.count("*").alias("n_messages"),
             F.sum(F.when(keys.isNull(), F.lit(0)).otherwise(F.size(keys))).cast("bigint").alias("n_bars"))
@@ -80,9 +87,8 @@ def ingest_cycles_job(spark: SparkSession, watchlist: DataFrame, cache: DataFram
     bodies = cache.select("symbol", "body").join(
         rows.select("symbol").distinct(), "symbol", "left_semi").unionByName(fresh_bodies)
     out = rows.join(bodies, "symbol")
-    msgs = publish(spark, out, topic_path, timestamp=F.col("cycle"))
-    msgs.unpersist()
-    return rows
+    msgs = publish(spark, out, topic_path, f"{topic_path}_record", timestamp=F.col("cycle"))
+    return msgs.select(*rows.columns)
 
 
 def ingest_to_report(spark: SparkSession, watchlist: DataFrame, cache_path: str,
@@ -96,10 +102,7 @@ def ingest_to_report(spark: SparkSession, watchlist: DataFrame, cache_path: str,
     root = root.rstrip("/")
     cycle = IngestCycle(spark, cache_path, f"{root}/topic", f"{root}/cycle")
     cycle.run(watchlist, responses)
-    manifest = spark.read.parquet(f"{root}/cycle/manifest")
-    published = read_topic(spark, f"{root}/topic").join(
-        manifest.select("partition", "offset"), ["partition", "offset"], "left_semi")
-    strict = strict_entries(published).persist()
+    strict = strict_entries(cycle.published().drop("symbol")).persist()
     try:
         rejects_of(strict).write.mode("overwrite").parquet(f"{root}/rejects")
         table = BarTable(spark, f"{root}/bars_latest", "last")

@@ -11,39 +11,44 @@ two store writes and is run again ends with the same rows.
 
 from __future__ import annotations
 
+import zlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.decode import deliveries_of, rejects_of, strict_entries
 from barwise.operators.merge import delivery_order_columns
 from barwise.schemas import REJECTS, VALUE_COLUMNS
-from barwise.sources.bar_table import BarTable, create_bar_tables
-from barwise.sources.tables import path_exists
+from barwise.sources.bar_table import BarTable, create_bar_tables, register_dates
+from barwise.sources.tables import create_marker, path_exists
 from barwise.sources.topic import topic_stream
 
 
 class BarStores:
     """Both keyed bar stores and the quarantine table under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "quotes"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+        """``namespace`` holds the tables' names; by default each root has its own."""
         self.spark = spark
         self.root = root.rstrip("/")
-        had_latest = path_exists(spark, f"{self.root}/bars_latest")
-        had_first = path_exists(spark, f"{self.root}/bars_first")
-        locations = create_bar_tables(spark, self.root, namespace)
+        self.namespace = namespace or f"quotes_{zlib.crc32(self.root.encode()):08x}"
+        locations = create_bar_tables(spark, self.root, self.namespace)
         self.latest = BarTable(spark, locations["latest"], "last")
         self.first = BarTable(spark, locations["first"], "first")
         self.rejects_path = f"{self.root}/rejects"
-        self._fresh = {"latest": not had_latest, "first": not had_first}
 
     def seed(self, store_bars: DataFrame | None = None, ledger_bars: DataFrame | None = None) -> None:
-        """Load earlier history into tables that were just created."""
-        if store_bars is not None and self._fresh["latest"]:
-            self.latest.seed(store_bars)
-            self._fresh["latest"] = False
-        if ledger_bars is not None and self._fresh["first"]:
-            self.first.seed(ledger_bars)
-            self._fresh["first"] = False
+        """Load earlier history into tables that do not hold theirs yet.
+
+        A marker written last records a whole seed; one that stopped is done again.
+        """
+        for table, bars in ((self.latest, store_bars), (self.first, ledger_bars)):
+            marker = f"{table.path}_seeded"
+            if bars is not None and not path_exists(self.spark, marker):
+                table.seed(bars)
+                create_marker(self.spark, marker)
+        register_dates(self.spark, self.namespace)
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         """Quarantine the rejects of one batch; running the batch again replaces them."""
@@ -97,6 +102,7 @@ def run_stream_load(spark: SparkSession, stores: BarStores, messages_location: s
                  .trigger(availableNow=True).start())
         try:
             query.awaitTermination()
+            register_dates(spark, stores.namespace)
             return
         except Exception:
             attempt += 1
@@ -132,7 +138,9 @@ def insert_absent_into(spark: SparkSession, deliveries: DataFrame, root: str, na
     candidates = first_bars(deliveries)
     try:
         held = read_table(spark, root, name, fmt, options).select("symbol", "ts")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
         held = None
-    new = candidates if held is None else candidates.join(held, ["symbol", "ts"], "left_anti")
+    new =candidates if held is None else candidates.join(held, ["symbol", "ts"], "left_anti")
     write_table(new.select("symbol", "ts", *VALUE_COLUMNS), root, name, "append", fmt, options)

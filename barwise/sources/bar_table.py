@@ -1,24 +1,27 @@
 """Keyed bar tables on Parquet: one row per (symbol, ts), partitioned by trade date.
 
-Parquet has no MERGE, so a merge rewrites only the dates it touches, with
-dynamic partition overwrite: the touched dates are read, resolved with the
-new rows by the table's conflict rule, and written back; other dates are
-never opened.  Each row keeps the delivery order of the values it holds,
-so a later batch that carries an older delivery cannot overwrite a newer
-one and replaying a batch changes nothing.
-
-Writes are single-writer and not atomic across dates: a job that dies
-during commit can leave some dates rewritten and others not; running the
-same merge again repairs it, as every merge is idempotent.
+Parquet has no MERGE, so a merge rewrites only the dates it touches: they are
+read, resolved with the new rows by the table's conflict rule, and replaced;
+other dates are never opened.  Each row keeps the delivery order of the values
+it holds, so a later batch that carries an older delivery cannot overwrite a
+newer one and replaying a batch changes nothing.
+
+There is one writer per table.  Replacing a date removes its old files before
+the new ones are in place, so the new rows are first written whole to a staging
+folder beside the table.  A job that stops while dates are being replaced loses
+nothing: the next read finds the staged rows and finishes the replacement.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.merge import KEY, order_key, resolve, seeded
 from barwise.schemas import BAR_TABLE, ORDER_COLUMNS, VALUE_COLUMNS
+from barwise.sources.tables import child_paths, create_marker, file_system, path_exists
 
 TABLE_COLUMNS = [f.name for f in BAR_TABLE.fields]
 DATE_COLUMN = "trade_date"
@@ -40,32 +43,31 @@ def create_bar_tables(spark: SparkSession, root: str, namespace: str = "quotes")
     return locations
 
 
-class BarTable:
-    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``.
+def register_dates(spark: SparkSession, namespace: str) -> None:
+    """Make all dates on disk visible to queries that read the tables by name."""
+    for name in ("latest", "first"):
+        spark.sql(f"MSCK REPAIR TABLE {namespace}.bars_{name}")
+        spark.catalog.refreshTable(f"{namespace}.bars_{name}")
 
-    ``files_per_date`` bounds the number of files a write leaves in one date
-    partition: rows are spread over that many writers per date by a hash of
-    the symbol, so a date's files stay few and large whatever the number
-    of shuffle partitions.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, policy: str, files_per_date: int = 4):
+class BarTable:
+    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``."""
+
+    def __init__(self, spark: SparkSession, path: str, policy: str):
         if policy not in ("last", "first"):
             raise ValueError(f"unknown conflict policy: {policy}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.policy = policy
-        self.files_per_date = files_per_date
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        self._staging = f"{self.path}_staging"
 
     def read(self) -> DataFrame:
         """All rows with their order columns and date partition (empty before the first write)."""
-        if not self.exists():
+        for staged in child_paths(self.spark, self._staging):
+            if path_exists(self.spark, f"{staged}/_SUCCESS") and not path_exists(self.spark, f"{staged}/_REPLACED"):
+                self._replace_dates(staged)
+                create_marker(self.spark, f"{staged}/_REPLACED")
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], BAR_TABLE)
         return self.spark.read.schema(BAR_TABLE).parquet(self.path)
 
@@ -73,18 +75,23 @@ class BarTable:
         """The table as typed bars."""
         return self.read().select(*KEY, *VALUE_COLUMNS)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = F.pmod(F.hash("symbol"), F.lit(self.files_per_date))
-        (rows.select(*TABLE_COLUMNS)
-         .repartition(F.col(DATE_COLUMN), writer)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Adaptive execution splits large dates over several writers and joins small ones.
+        (rows.select(*TABLE_COLUMNS).hint("rebalance", F.col(DATE_COLUMN))
          .sortWithinPartitions(DATE_COLUMN, "symbol", "ts")
-         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .write.mode("append").partitionBy(DATE_COLUMN).parquet(path))
+
+    def _replace_dates(self, staged: str) -> None:
+        (self.spark.read.schema(BAR_TABLE).parquet(staged)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COLUMN).parquet(self.path))
 
     def seed(self, bars: DataFrame) -> None:
-        """Load bars of an earlier store as unordered rows (older than any delivery)."""
-        rows = resolve(seeded(bars), self.policy)
-        self._write(rows.withColumn(DATE_COLUMN, F.to_date("ts")), "append")
+        """Load bars of an earlier store as unordered rows (older than any delivery).
+
+        Seeding again, also after a seed that stopped half-way, changes nothing.
+        """
+        self.merge(seeded(bars))
 
     def _touched_dates(self, rows: DataFrame) -> list:
         # One value per trading date in the batch: a few thousand at most.
@@ -103,7 +110,13 @@ class BarTable:
                 return
             existing = self.read().where(F.col(DATE_COLUMN).isin(dates)).drop(DATE_COLUMN)
             merged = resolve(existing.unionByName(upd.drop(DATE_COLUMN)), self.policy)
-            self._write(merged.withColumn(DATE_COLUMN, F.to_date("ts")), "overwrite")
+            staged = f"{self._staging}/{uuid.uuid4().hex}"
+            self._write(merged.withColumn(DATE_COLUMN, F.to_date("ts")), staged)
+            self._replace_dates(staged)
+            # Without its success file the folder no longer counts as staged; then it can go.
+            for path, whole in ((f"{staged}/_SUCCESS", False), (staged, True)):
+                fs, hpath = file_system(self.spark, path)
+                fs.delete(hpath, whole)
         finally:
             upd.unpersist()
 
@@ -125,7 +138,7 @@ class BarTable:
                 return
             existing = self.read().where(F.col(DATE_COLUMN).isin(dates))
             fresh = upd.join(existing.select(*KEY), KEY, "left_anti")
-            self._write(fresh, "append")
+            self._write(fresh, self.path)
             held = existing.select(*KEY, order_key().alias("_held"))
             earlier = (upd.join(held, KEY)
                        .where(F.col("_held.delivered") == F.lit(1))

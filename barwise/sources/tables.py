@@ -82,14 +82,30 @@ def read_watchlist(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watchlist")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system the cluster uses for a path, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the cluster uses for it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
+def child_paths(spark: SparkSession, path: str) -> list[str]:
+    """The entries of a folder; none if it does not exist."""
+    fs, hpath = file_system(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file that records a finished step."""
+    fs, hpath = file_system(spark, path)
+    fs.create(hpath).close()
+
+
 def read_snapshot_at(spark: SparkSession, path: str) -> DataFrame:
     """The response cache at a location, one row per symbol.
 

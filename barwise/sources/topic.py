@@ -8,16 +8,18 @@ Parquet table keyed by symbol that is only ever appended to.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.schemas import MESSAGES, RESPONSES
-from barwise.sources.tables import path_exists, read_snapshot_at
+from barwise.sources.tables import child_paths, file_system, path_exists, read_snapshot_at
 
 TOPIC = "quotes_5min"
 
+# What one micro-batch takes at most, so that a long backlog is worked off in steps.
+MAX_FILES = 1000
+MAX_MESSAGES = 5_000_000
+
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -27,45 +29,62 @@ def encoded_document(body):
     return F.encode(F.coalesce(F.to_json(F.try_parse_json(body)), body), "UTF-8")
 
 
-def publish(spark: SparkSession, rows: DataFrame, location: str, fmt: str = "parquet",
-            topic: str = TOPIC, timestamp=None, options: dict[str, str] | None = None) -> DataFrame:
+def publish(spark: SparkSession, rows: DataFrame, location: str, record: str, fmt: str = "parquet",
+            topic: str = TOPIC, timestamp=None, reencode: bool = False,
+            options: dict[str, str] | None = None) -> DataFrame:
     """Publish one message per row of ``rows`` (which has a ``body`` column).
 
-    Messages have a null key and the re-encoded document as value.  With
-    Kafka the broker assigns partitions and offsets; the Parquet topic uses
-    the writing task as partition and a unique increasing id as offset
-    above those already written.  The next free offset is kept in a
-    one-row side table (``_offsets``, which topic readers skip), so a
-    publish never scans the topic.  One writer per topic.  Returns the
-    written messages with the other columns of ``rows`` (for a manifest),
-    persisted.
+    Messages have a null key and the body's UTF-8 bytes as value, or with
+    ``reencode`` its JSON document written anew.  With Kafka the broker
+    assigns partitions and offsets; the Parquet topic uses the writing task
+    as partition and a unique increasing id as offset above those already
+    taken.  The highest offset taken is kept in a side table (``_offsets``,
+    which topic readers skip), so a publish never scans the topic.  One
+    writer per topic.
+
+    The messages are first written to the folder ``record`` with the other
+    columns of ``rows``, and sent from there.  Publishing again with a
+    whole record, as after a failure, sends the same messages and none that
+    the Parquet topic already holds; Kafka may receive some twice.  Returns
+    the recorded rows.
     """
-    ts = timestamp if timestamp is not None else F.current_timestamp()
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        _record(spark, rows, location, record, topic, timestamp, reencode)
+    msgs = spark.read.parquet(record)
+    if fmt == "kafka":
+        (msgs.select("key", "value").write.format("kafka").options(**(options or {}))
+         .option("topic", topic).save())
+        return msgs
+    new = msgs.select(*[f.name for f in MESSAGES.fields])
+    if child_paths(spark, location):
+        lowest = msgs.agg(F.min("offset")).first()[0]
+        sent = read_topic(spark, location).where(F.col("offset") >= F.lit(lowest)).select("partition", "offset")
+        new = new.join(sent, ["partition", "offset"], "left_anti").select(new.columns)
+    new.write.mode("append").parquet(location)
+    return msgs
+
+
+def _record(spark: SparkSession, rows: DataFrame, location: str, record: str, topic: str,
+            timestamp, reencode: bool) -> None:
+    """Write the messages of ``rows`` to a folder, with offsets that no other record has."""
+    taken = f"{location.rstrip('/')}_offsets"
+    base = spark.read.parquet(taken).agg(F.max("next_offset")).first()[0] if path_exists(spark, taken) else 0
+    body = F.col("body")
     previous = spark.conf.get(_DUPLICATE_KEYS_CONF, "false")
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
     try:
-        base = 0
-        marks = f"{location.rstrip('/')}/_offsets"
-        if fmt == "parquet" and path_exists(spark, marks):
-            base = spark.read.parquet(marks).agg(F.max("next_offset")).first()[0] or 0
-        msgs = rows.select(
+        rows.select(
             "*", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
             (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-            ts.cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
-            F.lit(None).cast("binary").alias("key"), encoded_document(F.col("body")).alias("value"),
-        ).persist()
-        if fmt == "kafka":
-            (msgs.select("key", "value").write.format("kafka").options(**(options or {}))
-             .option("topic", topic).save())
-        else:
-            msgs.select(*[f.name for f in MESSAGES.fields]).write.mode("append").parquet(location)
-            top = msgs.agg(F.max("offset")).first()[0]
-            if top is not None:
-                spark.createDataFrame([(top + 1,)], "next_offset bigint") \
-                    .write.mode("overwrite").parquet(marks)
-        return msgs
+            (F.current_timestamp() if timestamp is None else timestamp).cast("timestamp").alias("timestamp"),
+            F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
+            (encoded_document(body) if reencode else F.encode(body, "UTF-8")).alias("value"),
+        ).write.mode("overwrite").parquet(record)
     finally:
         spark.conf.set(_DUPLICATE_KEYS_CONF, previous)
+    top = spark.read.parquet(record).agg(F.max("offset")).first()[0]
+    if top is not None:
+        spark.createDataFrame([(top + 1,)], "next_offset bigint").coalesce(1).write.mode("append").parquet(taken)
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
@@ -99,15 +118,12 @@ def file_stream(spark: SparkSession, location: str, schema, max_files: int | Non
     a filter on its name.
     """
     reader = spark.readStream.schema(schema)
-    local = location.replace("file:", "", 1)
-    if os.path.isfile(local):
-        glob = os.path.basename(local)
-        location = os.path.dirname(local)
+    fs, hpath = file_system(spark, location)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        location, _, glob = location.rpartition("/")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(location)
+    return reader.option("maxFilesPerTrigger", str(max_files or MAX_FILES)).parquet(location)
 
 
 def topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
@@ -118,7 +134,7 @@ def topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
     default reads a Parquet topic folder as a file stream.
     """
     if fmt == "kafka":
-        opts = {"subscribe": TOPIC, "startingOffsets": "earliest"}
+        opts = {"subscribe": TOPIC, "startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_MESSAGES)}
         opts.update(options or {})
         return spark.readStream.format("kafka").options(**opts).load()
     return file_stream(spark, location, MESSAGES, max_files)

@@ -22,7 +22,7 @@ from barwise.operators.decode import decode_bars, decode_bars_float32, reject_ba
 from barwise.operators.ingest import first_accepted, screened, snapshot_hits, snapshot_misses
 from barwise.operators.merge import delivery_order_columns
 from barwise.sources.bar_table import BarTable
-from barwise.sources.tables import path_exists, read_snapshot_at
+from barwise.sources.tables import child_paths, path_exists, read_snapshot_at
 from barwise.sources.topic import append_to_cache, publish
 
 
@@ -72,11 +72,18 @@ def run_quotes_to_console(spark: SparkSession, messages: DataFrame, out: str, ch
 
 def run_print_raw_messages(spark: SparkSession, messages: DataFrame, out: str,
                            checkpoint: str) -> DataFrame:
-    """The debug consumer: every message decoded to text, printed per micro-batch."""
+    """The debug consumer: every message decoded to text, printed per micro-batch.
+
+    Messages reach the driver one partition at a time.
+    """
     text = messages.select("partition", "offset", "timestamp",
                            F.col("value").cast("string").alias("text"))
-    _run(text.writeStream.format("console").outputMode("append").option("truncate", "false")
-         .option("checkpointLocation", f"{checkpoint}/console"))
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.select("text").toLocalIterator():
+            print(row["text"])
+
+    _run(text.writeStream.foreachBatch(show).option("checkpointLocation", f"{checkpoint}/console"))
     _run(_file_sink(text, out, f"{checkpoint}/file"))
     return spark.read.parquet(out)
 
@@ -151,45 +158,33 @@ def run_stream_ingest(spark: SparkSession, responses: DataFrame, watchlist: Data
                       checkpoint: str) -> DataFrame:
     """Continuous ingestion: as responses land, publish each requested symbol once.
 
-    The published-rows table and the cache are the state.  Each batch
-    publishes the cached documents not yet published and, for symbols
-    neither cached nor published, the first accepted response of the
-    batch; then it appends those responses to the cache.  Both writes skip
-    symbols already written, so a batch that runs again adds nothing.
+    The published messages and the cache are the state.  Each batch takes
+    the cached documents not yet published and, for symbols neither cached
+    nor published, the first accepted response of the batch.  It records
+    them in its own folder of ``published_path``, sends them from there and
+    adds the new ones to the cache.  A batch that runs again after a failure
+    finds its record and sends only what the topic lacks.
     """
-    initial_cache = read_snapshot_at(spark, cache_path).persist()
-    initial_cache.count()
-
-    def already(path: str) -> DataFrame:
-        if path_exists(spark, path):
-            return spark.read.parquet(path).select("symbol")
-        return spark.createDataFrame([], "symbol string")
+    columns = "symbol string, origin string, response_id bigint, body string"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = already(published_path)
-        hits = snapshot_hits(watchlist, initial_cache).select(
-            "symbol", F.lit("cache").alias("origin"),
-            F.lit(None).cast("bigint").alias("response_id"), "body")
-        current = read_snapshot_at(spark, cache_path)
-        misses = snapshot_misses(watchlist, current)
-        best = misses.join(first_accepted(batch), "symbol")
-        fresh = best.select("symbol", F.lit("fresh").alias("origin"), "response_id", "body")
-        rows = hits.unionByName(fresh).join(done, "symbol", "left_anti").persist()
-        try:
-            if rows.take(1):
-                msgs = publish(spark, rows, topic_path)
-                msgs.select("symbol", "origin", "response_id", "body").write.mode("append") \
-                    .parquet(published_path)
-                msgs.unpersist()
-            append_to_cache(spark, best.select("symbol", F.col("fetched_at").alias("cached_at"),
-                                               "body"), cache_path)
-        finally:
-            rows.unpersist()
+        cache = read_snapshot_at(spark, cache_path)
+        hits = snapshot_hits(watchlist, cache).select(
+            "symbol", F.lit("cache").alias("origin"), F.lit(None).cast("bigint").alias("response_id"),
+            "cached_at", "body")
+        fresh = snapshot_misses(watchlist, cache).join(first_accepted(batch), "symbol").select(
+            "symbol", F.lit("fresh").alias("origin"), "response_id", F.col("fetched_at").alias("cached_at"), "body")
+        rows = hits.unionByName(fresh)
+        earlier = [p for p in child_paths(spark, published_path) if int(p.rpartition("=")[2]) < batch_id]
+        if earlier:
+            rows = rows.join(spark.read.parquet(*earlier).select("symbol"), "symbol", "left_anti")
+        sent = publish(spark, rows, topic_path, f"{published_path}/batch={batch_id}")
+        append_to_cache(spark, sent.where("origin = 'fresh'"), cache_path)
 
     _run(responses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    initial_cache.unpersist()
-    return spark.read.parquet(published_path) if path_exists(spark, published_path) else \
-        spark.createDataFrame([], "symbol string, origin string, response_id bigint, body string")
+    if not path_exists(spark, published_path):
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(published_path).select("symbol", "origin", "response_id", "body")
 
 
 __all__ = [

@@ -1,6 +1,7 @@
 """Keyed stores: conflict rules, replays, batch splits, and the failure between two writes."""
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import decode, merge
@@ -133,3 +134,38 @@ def test_insert_absent_into_a_plain_table(spark, sf001, workdir):
     got = read_table(spark, workdir, "ledger")
     assert got.count() == merge.first_bars(d).count()
     assert got.exceptAll(merge.first_bars(d)).count() == 0
+
+
+def test_interrupted_seed_is_done_again(spark, workdir):
+    store = bars(spark, [("AAA", KEY_BAR, 7.0), ("BBB", "2024-01-03 09:35:00", 8.0)])
+    # A seed that stopped half-way: folders exist and hold some of the rows.
+    BarStores(spark, workdir).latest.seed(store.where("symbol = 'AAA'"))
+    os.makedirs(f"{workdir}/bars_first/_temporary")
+    for _ in range(2):
+        stores = BarStores(spark, workdir)
+        stores.seed(store, store)
+        assert collect_sorted(stores.latest.bars(), "symbol", "close") == [("AAA", 7.0), ("BBB", 8.0)]
+        assert collect_sorted(stores.first.bars(), "symbol", "close") == [("AAA", 7.0), ("BBB", 8.0)]
+    assert spark.table(f"{stores.namespace}.bars_latest").count() == 2
+    assert spark.table(f"{stores.namespace}.bars_first").count() == 2
+
+
+def test_stop_while_dates_are_replaced_loses_nothing(spark, workdir, monkeypatch):
+    table = BarTable(spark, f"{workdir}/t", "last")
+    table.seed(bars(spark, [("AAA", KEY_BAR, 7.0), ("BBB", KEY_BAR, 8.0)]))
+    update = merge.delivery_order_columns(decode.decode_deliveries(messages(spark, [_doc("10")])))
+
+    def stop(self, staged):
+        # The date's old files are gone and the new ones not in place yet.
+        date = f"{workdir}/t/trade_date=2024-01-02"
+        for f in os.listdir(date):
+            os.remove(f"{date}/{f}")
+        raise RuntimeError("stopped (made up for the test)")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BarTable, "_replace_dates", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(update)
+    for _ in range(2):
+        again = BarTable(spark, f"{workdir}/t", "last")
+        assert collect_sorted(again.bars(), "symbol", "close") == [("AAA", 10.0), ("BBB", 8.0)]

@@ -1,6 +1,8 @@
 """Streaming jobs: stream equals batch over several micro-batches, restarts, retries."""
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -105,3 +107,26 @@ def test_stream_ingest_equals_batch(spark, sf001, workdir):
                                read_responses(spark, sf001))
     assert _same(out, exp)
     assert spark.read.parquet(f"{workdir}/topic").count() == exp.count()
+
+
+def test_stream_ingest_publishes_once_after_a_failure(spark, sf001, workdir, monkeypatch):
+    parts = _split(read_responses(spark, sf001), "response_id", f"{workdir}/parts", 2)
+    _land(parts, f"{workdir}/landed")
+    cache = copy_table(read_snapshot(spark, sf001), f"{workdir}/cache")
+
+    def run():
+        return jobs.run_stream_ingest(
+            spark, response_stream(spark, f"{workdir}/landed", max_files=1), read_watchlist(spark, sf001),
+            cache, f"{workdir}/published", f"{workdir}/topic", f"{workdir}/ckpt")
+
+    def stop(*_):
+        raise RuntimeError("stopped after the publish (made up for the test)")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "append_to_cache", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    exp = ingest.ingest_quotes(read_watchlist(spark, sf001), read_snapshot(spark, sf001), read_responses(spark, sf001))
+    assert _same(run(), exp)
+    values = spark.read.parquet(f"{workdir}/topic").select(F.col("value").cast("string").alias("body"))
+    assert _same(values, exp.select("body"))
