@@ -109,6 +109,10 @@ class BarTable:
             if not dates:
                 return
             existing = self.read().where(F.col(DATE_COLUMN).isin(dates)).drop(DATE_COLUMN)
+            if not child_paths(self.spark, self.path):
+                # The table holds nothing yet that a stop could lose.
+                self._write(upd, self.path)
+                return
             merged = resolve(existing.unionByName(upd.drop(DATE_COLUMN)), self.policy)
             staged = f"{self._staging}/{uuid.uuid4().hex}"
             self._write(merged.withColumn(DATE_COLUMN, F.to_date("ts")), staged)
