@@ -129,7 +129,7 @@ def report_refresh_cycles(spark: SparkSession, messages: DataFrame, store_bars:
 
     Every day's report is written as its own partition of the report
     history (a rerun overwrites each day's partition), and the current
-    report table is overwritten with the last day's report.
+    report table is overwritten with each day's report in turn.
     """
     out = out.rstrip("/")
     days = messages.select(utc_date(F.col("timestamp")).alias("_day")).distinct()
@@ -137,9 +137,10 @@ def report_refresh_cycles(spark: SparkSession, messages: DataFrame, store_bars:
     (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out}/report_history"))
     history = spark.read.parquet(f"{out}/report_history")
-    last = history.agg(F.max("day")).first()[0]
-    if last is not None:
-        history.where(F.col("day") == F.lit(last)).write.mode("overwrite").parquet(f"{out}/report")
+    # One value per report day, in order; each day's report replaces the one before.
+    for (day,) in history.select("day").distinct().orderBy("day").collect():
+        history.where(F.col("day") == F.lit(day)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").parquet(f"{out}/report")
     return history.select("day", "symbol", "n_bars", "last_ts", "mean_return", "last_moving_avg")
 
 
