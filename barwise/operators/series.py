@@ -20,10 +20,11 @@ a year per symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.schemas import VALUE_COLUMNS
+from barwise.session import materialize
 
 # Rows in the moving average, counted in bars, not in time.
 MOVING_WINDOW = 5
@@ -158,81 +159,57 @@ QUARTILES = [0.25, 0.5, 0.75]
 # Rank accuracy of the quantile sketches: a sketched value's rank is within
 # n / SKETCH_ACCURACY of the asked rank.
 SKETCH_ACCURACY = 10000
-# Half-width (as a fraction of n) of the bracket searched for an exact
-# quantile: ten times the sketch's rank error.
-_BRACKET = 10.0 / SKETCH_ACCURACY
-# Below this many values a group's bracket is its whole range: the relative
-# bracket then spans too few ranks to hold both interpolated neighbours
-# (it must span two ranks beyond the sketch error, n * 9e-4 >= 2).
-_SMALL_GROUP = 5000
+# Distance of the slice edges from a quantile, as a fraction of n: ten times the
+# sketch's rank error, so a large group's quantile lies in a narrow slice.
+_MARGIN = 10.0 / SKETCH_ACCURACY
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float] = QUARTILES) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float] = QUARTILES,
+                    statistics: tuple[Column, ...] = ()) -> DataFrame:
     """Exact interpolated quantiles (position q(n-1) of the sorted values) per group.
 
-    No group's values are gathered in one task.  A mergeable sketch gives,
-    for each fraction, a value bracket that holds the needed order
-    statistics (a small group's bracket is its whole range); one map-side
-    combined pass counts the values below each bracket and the multiplicity
-    of each distinct value inside it; only the bracket values (a few per
-    thousand of a large group) are ranked, by a window.
-    ``values`` has the ``keys`` and a DOUBLE ``value`` column (nulls
-    skipped).  Returns the keys and ``q0``, ``q1``, ... in the order of
-    ``probs``.
+    No group's values are gathered in one task.  Edges from a mergeable sketch
+    cut each group's whole range into slices, with a narrow one around each
+    quantile.  The values are counted per slice, and only slices that hold a
+    wanted position are counted per distinct value and ranked.
+    ``values`` has the ``keys`` and a DOUBLE ``value`` column; nulls are
+    skipped.  Returns the keys, ``q0``, ``q1``, ... in the order of ``probs``
+    (null for a group without values) and the ``statistics``, further
+    aggregates of the same pass.
     """
-    k = len(probs)
-    v = F.col("value")
-    vals = values.where(v.isNotNull()).select(*keys, "value")
-    lo_p = [max(0.0, p - _BRACKET) for p in probs]
-    hi_p = [min(1.0, p + _BRACKET) for p in probs]
-    sketch = vals.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.min("value").alias("_min"), F.max("value").alias("_max"),
-        F.percentile_approx("value", lo_p + hi_p, SKETCH_ACCURACY).alias("_s"))
-    small = F.col("_n") < F.lit(_SMALL_GROUP)
-    brackets = sketch.select(*keys, "_n", F.array(
-        *[F.when(small, F.col("_min")).otherwise(F.col("_s")[i]) for i in range(k)],
-        *[F.when(small, F.col("_max")).otherwise(F.col("_s")[k + i]) for i in range(k)]).alias("_b"))
-    b = F.col("_b")
-    tags = F.array(*[
-        F.when(v < b[i], F.struct(F.lit(i).alias("i"), F.lit(True).alias("below"),
-                                  F.lit(None).cast("double").alias("v")))
-        .when(v <= b[k + i], F.struct(F.lit(i).alias("i"), F.lit(False).alias("below"),
-                                      v.alias("v")))
-        for i in range(k)])
-    tagged = vals.join(brackets.select(*keys, "_b"), keys).select(
-        *keys, F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_t"))
-    counts = tagged.groupBy(*keys, F.col("_t.i").alias("_i"), F.col("_t.below").alias("_below"),
-                            F.col("_t.v").alias("_v")).agg(F.count("*").alias("_c"))
-    below = counts.where(F.col("_below")).select(*keys, "_i", F.col("_c").alias("_nb"))
-    w = Window.partitionBy(*keys, "_i").orderBy("_v")
-    inside = (counts.where(~F.col("_below"))
-              .withColumn("_end", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
-    frac_of = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
-    targets = (brackets.select(*keys, "_n",
-                               F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
-               .join(below, keys + ["_i"], "left")
-               .withColumn("_pos", frac_of * (F.col("_n") - 1))
-               .withColumn("_r0", F.floor("_pos").cast("bigint") - F.coalesce("_nb", F.lit(0)))
-               .withColumn("_f", F.col("_pos") - F.floor("_pos")))
-    r0, r1 = F.col("_r0"), F.col("_r0") + 1
-    picked = inside.join(targets.select(*keys, "_i", "_r0", "_f"), keys + ["_i"]).groupBy(
-        *keys, "_i").agg(
-        F.max(F.when((F.col("_start") <= r0) & (r0 < F.col("_end")), F.col("_v"))).alias("_v0"),
-        F.max(F.when((F.col("_start") <= r1) & (r1 < F.col("_end")), F.col("_v"))).alias("_v1"),
-        F.first("_f").alias("_f"))
-    q = F.when(F.col("_f") == F.lit(0.0), F.col("_v0")).otherwise(
-        F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_f"))
-    return picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == F.lit(i), q)).alias(f"q{i}") for i in range(k)])
+    edges = sorted(min(1.0, max(0.0, p + side)) for p in probs for side in (-_MARGIN, _MARGIN))
+    groups = values.groupBy(*keys).agg(
+        F.count("value").alias("_n"), F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("_edges"), *statistics)
+    positions = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ranks = [rank(position).cast("bigint") for position in positions for rank in (F.floor, F.ceil)]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_end") > rank) & (F.col("_end") - F.col("_c") <= rank)
+
+    sliced = (values.where(F.col("value").isNotNull()).join(groups.select(*keys, "_n", "_edges"), keys)
+              .withColumn("_slice", sum((F.col("value") > F.col("_edges")[i]).cast("int") for i in range(len(edges)))))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    wanted = (sliced.groupBy(*keys, "_slice", "_n").agg(F.count("*").alias("_c"))
+              .withColumn("_end", F.sum("_c").over(by_slice))
+              .where(F.greatest(*[holds(rank) for rank in ranks]))
+              .select(*keys, "_slice", (F.col("_end") - F.col("_c")).alias("_before")))
+    by_value = Window.partitionBy(*keys, "_slice").orderBy("value")
+    ranked = (sliced.join(wanted, [*keys, "_slice"])
+              .groupBy(*keys, "_slice", "_before", "_n", "value").agg(F.count("*").alias("_c"))
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(by_value)))
+    found = ranked.groupBy(*keys).agg(*[
+        F.max(F.when(holds(rank), F.col("value"))).alias(f"_v{i}") for i, rank in enumerate(ranks)])
+    quantiles = [(F.col(f"_v{2 * i}") + (F.col(f"_v{2 * i + 1}") - F.col(f"_v{2 * i}"))
+                  * (position - F.floor(position))).alias(f"q{i}") for i, position in enumerate(positions)]
+    return groups.join(found, keys, "left").select("*", *quantiles).drop(
+        "_n", "_edges", *[f"_v{i}" for i in range(len(ranks))])
 
 
 def _summary(long: DataFrame, keys: list[str]) -> DataFrame:
     v = F.col("value")
-    stats = long.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    return stats.join(exact_quantiles(long, keys), keys, "left").select(
+    statistics = (F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                  F.min(v).alias("min"), F.max(v).alias("max"))
+    return exact_quantiles(long, keys, statistics=statistics).select(
         *keys, "n", "mean", "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
         F.col("q2").alias("p75"), "max")
 
@@ -251,9 +228,10 @@ def describe_returns(returns: DataFrame) -> DataFrame:
     """Summary statistics of the per-bar returns of every symbol, nulls skipped.
 
     ``returns`` is the output of ``bar_returns``.  Columns: symbol, n, mean,
-    std, min, p25, p50, p75, max (quartiles as in ``describe_bars``).
+    std, min, p25, p50, p75, max (quartiles as in ``describe_bars``).  The
+    returns are computed once, as the quartiles read them more than once.
     """
-    return _summary(returns.select("symbol", F.col("bar_return").alias("value")), ["symbol"])
+    return _summary(materialize(returns.select("symbol", F.col("bar_return").alias("value"))), ["symbol"])
 
 
 # Regular session: five-minute bars starting 09:30 to 15:55, 78 per day.

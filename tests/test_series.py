@@ -170,8 +170,8 @@ def test_windows_are_partitioned(spark, sf001):
 
 def test_exact_quantiles_on_large_groups(spark):
     from pyspark.sql import functions as F
-    # Made-up values: one large group with heavy ties, one just above the
-    # small-group size, one tiny group, and nulls.
+    # Made-up values: one large group with heavy ties, one of a few
+    # thousand values, one tiny group, and nulls.
     big = spark.range(200000).select(F.lit("A").alias("symbol"),
                                      (F.col("id") % 997 * 0.5 + F.when(F.col("id") % 5 == 0, 1e6)
                                       .otherwise(0.0)).alias("value"))
