@@ -13,15 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.operators import daily as day
 from barwise.operators import decode as dec
 from barwise.operators import ingest as ing
 from barwise.operators import merge as mrg
+from barwise.operators import monitoring as mon
 from barwise.operators import series as ser
 from barwise.operators import trend as trd
 from barwise.operators.report import symbol_report as _symbol_report
 from barwise.plans import analysis as ana
 from barwise.plans import ingest as ingest_jobs
-from barwise.plans.stores import BarStores, load_quotes_to_stores as _load, run_stream_load
+from barwise.plans.stores import BarStores, bars_by_name, load_quotes_to_stores as _load, run_stream_load
 from barwise.session import materialize, shared_dir
 from barwise.sources import tables as tab
 from barwise.sources.bar_table import BarTable, create_bar_tables as _create_tables
@@ -38,8 +40,22 @@ def _store(spark, tables):
     return tab.read_store_bars(spark, tables)
 
 
+def _messages(spark, tables):
+    """The topic, dealt over the cores where it landed as fewer files than cores."""
+    return tab.spread(tab.read_messages(spark, tables))
+
+
+def _responses(spark, tables):
+    return tab.spread(tab.read_responses(spark, tables))
+
+
 def _deliveries(spark, tables):
-    return dec.decode_deliveries(tab.read_messages(spark, tables))
+    return dec.decode_deliveries(_messages(spark, tables))
+
+
+def _latest_bars(spark, tables):
+    """The last-write store after all deliveries."""
+    return mrg.upsert_latest(_store(spark, tables), _deliveries(spark, tables))
 
 
 def _messages_path(tables):
@@ -192,7 +208,7 @@ def predict_prices(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Status, symbol and entry count of every topic message."""
-    return dec.parse_messages(tab.read_messages(spark, tables))
+    return dec.parse_messages(_messages(spark, tables))
 
 
 def print_raw_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -204,12 +220,12 @@ def print_raw_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient flatten of every message into typed bar rows."""
-    return dec.decode_bars(tab.read_messages(spark, tables))
+    return dec.decode_bars(_messages(spark, tables))
 
 
 def decode_bars_float32(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient flatten with 32-bit values and text bar times."""
-    return dec.decode_bars_float32(tab.read_messages(spark, tables))
+    return dec.decode_bars_float32(_messages(spark, tables))
 
 
 def decode_deliveries(spark: SparkSession, tables: str) -> DataFrame:
@@ -220,23 +236,23 @@ def decode_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 def reject_bad_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine: refused messages and bars with their reason, written to their table."""
     work = shared_dir(spark, "reject_bad_bars")
-    dec.reject_bad_bars(tab.read_messages(spark, tables)).write.parquet(f"{work}/rejects")
+    dec.reject_bad_bars(_messages(spark, tables)).write.parquet(f"{work}/rejects")
     return spark.read.parquet(f"{work}/rejects")
 
 
 def strict_decode_or_fail(spark: SparkSession, tables: str) -> DataFrame:
     """Fail mode of the strict flatten: raises when any row would be refused."""
-    return dec.strict_decode_or_fail(tab.read_messages(spark, tables))
+    return dec.strict_decode_or_fail(_messages(spark, tables))
 
 
 def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine counts per reason."""
-    return dec.reject_summary(dec.reject_bad_bars(tab.read_messages(spark, tables)))
+    return dec.reject_summary(dec.reject_bad_bars(_messages(spark, tables)))
 
 
 def duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Republished documents per symbol."""
-    return dec.duplicate_messages(tab.read_messages(spark, tables))
+    return dec.duplicate_messages(_messages(spark, tables))
 
 
 def renest_bars(spark: SparkSession, tables: str) -> DataFrame:
@@ -316,36 +332,75 @@ def stream_to_stores(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_report(spark: SparkSession, tables: str) -> DataFrame:
     """Load every message into the last-write store and recompute the report."""
     work = shared_dir(spark, "refresh_report")
-    return ana.refresh_report(spark, tab.read_messages(spark, tables), _store(spark, tables),
+    return ana.refresh_report(spark, _messages(spark, tables), _store(spark, tables),
                               f"{work}/bars_latest", work)
 
 
 def report_refresh_cycles(spark: SparkSession, tables: str) -> DataFrame:
     """The report refresh replayed day by day over the topic."""
-    return ana.report_refresh_cycles(spark, tab.read_messages(spark, tables), _store(spark, tables),
+    return ana.report_refresh_cycles(spark, _messages(spark, tables), _store(spark, tables),
                                      shared_dir(spark, "report_cycles"))
 
 
+def query_stores_by_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Load both stores, then count the bars of every symbol in the named tables."""
+    stores = BarStores(spark, shared_dir(spark, "named_stores"))
+    stores.seed(_store(spark, tables), tab.read_ledger_bars(spark, tables))
+    run_stream_load(spark, stores, _messages_path(tables), f"{stores.root}/_checkpoints/loader")
+    return bars_by_name(spark, stores.namespace)
+
+
+# ---- days and monitoring -----------------------------------------------------------------
+
+def daily_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily bars of every symbol with their return on the day before."""
+    return day.daily_returns(_latest_bars(spark, tables))
+
+
+def backtest_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast errors of every symbol's trend, day by day."""
+    return day.backtest_trend(materialize(_latest_bars(spark, tables)))
+
+
+def suspect_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars that can't be real, set aside in their own table; all others go to a clean table."""
+    return ana.split_suspect_bars(_latest_bars(spark, tables), shared_dir(spark, "suspect_bars"))
+
+
+def quote_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each requested symbol lags behind the market, and why."""
+    keys = _store(spark, tables).select("symbol", "ts").unionByName(_deliveries(spark, tables).select("symbol", "ts"))
+    return mon.quote_freshness(tab.read_watchlist(spark, tables), tab.read_snapshot(spark, tables),
+                               ing.screen_responses(_responses(spark, tables)), keys)
+
+
+def stream_late_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """The late-message audit as a stream over the topic."""
+    work = shared_dir(spark, "stream_late_bars")
+    return stream.run_stream_late_bars(spark, topic_stream(spark, _messages_path(tables)), f"{work}/state",
+                                       f"{work}/late", f"{work}/_checkpoint")
+
+
 # ---- ingestion ---------------------------------------------------------------------------
 
 def screen_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Status of every landed response."""
-    return ing.screen_responses(tab.read_responses(spark, tables))
+    return ing.screen_responses(_responses(spark, tables))
 
 
 def screen_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Responses per requested symbol and status."""
-    return ing.screen_summary(ing.screen_responses(tab.read_responses(spark, tables)))
+    return ing.screen_summary(ing.screen_responses(_responses(spark, tables)))
 
 
 def accepted_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Landed responses that pass the screens, body as landed."""
-    return ing.accepted_responses(tab.read_responses(spark, tables))
+    return ing.accepted_responses(_responses(spark, tables))
 
 
 def decode_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Valid bars straight from the ok landed responses."""
-    return ing.decode_responses(tab.read_responses(spark, tables))
+    return ing.decode_responses(_responses(spark, tables))
 
 
 def read_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -366,7 +421,7 @@ def snapshot_misses(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Where each requested symbol's document comes from this cycle."""
     rows = ing.ingest_quotes(tab.read_watchlist(spark, tables), tab.read_snapshot(spark, tables),
-                             tab.read_responses(spark, tables))
+                             _responses(spark, tables))
     return rows.select("symbol", "origin", "response_id")
 
 
@@ -379,7 +434,7 @@ def _cycle(spark, tables, name):
 def ingest_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """One ingestion cycle: cache update and publishing; returns the resolved rows."""
     cycle, _ = _cycle(spark, tables, "ingest_quotes")
-    return cycle.run(tab.read_watchlist(spark, tables), tab.read_responses(spark, tables))
+    return cycle.run(tab.read_watchlist(spark, tables), _responses(spark, tables))
 
 
 def write_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -390,7 +445,7 @@ def write_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     work = shared_dir(spark, "write_snapshot")
     cache_path = copy_table(tab.read_snapshot(spark, tables), f"{work}/cache")
     fresh = ing.fresh_cache_rows(tab.read_watchlist(spark, tables), tab.read_snapshot(spark, tables),
-                                 tab.read_responses(spark, tables))
+                                 _responses(spark, tables))
     append_to_cache(spark, fresh, cache_path)
     append_to_cache(spark, fresh, cache_path)
     return tab.read_snapshot_at(spark, cache_path)
@@ -399,7 +454,7 @@ def write_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 def publish_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The cycle's documents published to the topic, read back per symbol."""
     cycle, _ = _cycle(spark, tables, "publish_documents")
-    cycle.run(tab.read_watchlist(spark, tables), tab.read_responses(spark, tables), reencode=True)
+    cycle.run(tab.read_watchlist(spark, tables), _responses(spark, tables), reencode=True)
     return cycle.published_summary()
 
 
@@ -408,7 +463,7 @@ def ingest_cycles(spark: SparkSession, tables: str) -> DataFrame:
     work = shared_dir(spark, "ingest_cycles")
     return ingest_jobs.ingest_cycles_job(
         spark, tab.read_watchlist(spark, tables), tab.read_snapshot(spark, tables),
-        tab.read_responses(spark, tables), f"{work}/topic")
+        _responses(spark, tables), f"{work}/topic")
 
 
 def ingest_to_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -416,7 +471,7 @@ def ingest_to_report(spark: SparkSession, tables: str) -> DataFrame:
     work = shared_dir(spark, "ingest_to_report")
     cache_path = copy_table(tab.read_snapshot(spark, tables), f"{work}/cache")
     return ingest_jobs.ingest_to_report(
-        spark, tab.read_watchlist(spark, tables), cache_path, tab.read_responses(spark, tables),
+        spark, tab.read_watchlist(spark, tables), cache_path, _responses(spark, tables),
         _store(spark, tables), work)
 
 

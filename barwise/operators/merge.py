@@ -138,19 +138,31 @@ def revision_audit(deliveries: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_versions") > 1)
 
 
+def newest_of_messages(deliveries: DataFrame) -> DataFrame:
+    """One row per message with bars: its position, symbol, timestamp and newest bar time."""
+    return deliveries.groupBy("partition", "offset", "symbol", "timestamp").agg(F.max("ts").alias("newest_ts"))
+
+
 def late_bars(deliveries: DataFrame) -> DataFrame:
     """Messages whose newest bar is older than one an earlier message of the
     same symbol already delivered.
 
+    The per-message maxima (one row per message) are materialised once, as
+    both levels of ``late_messages`` read them.  Columns: partition, offset,
+    symbol, newest_ts, prior_newest_ts.
+    """
+    return late_messages(materialize(newest_of_messages(deliveries)))
+
+
+def late_messages(messages: DataFrame) -> DataFrame:
+    """``late_bars`` from the newest bar time of every message.
+
     The running maximum over a symbol's messages is computed in two levels:
     inside each UTC hour of the message timestamp, and across hours from
     per-hour maxima, so a symbol with most of the topic is still split by
-    hour.  The per-message maxima (one row per message) are materialised
-    once, as both levels read them.  Columns: partition, offset, symbol,
-    newest_ts, prior_newest_ts.
+    hour.
     """
-    msgs = materialize(deliveries.groupBy("partition", "offset", "symbol", "timestamp").agg(
-        F.max("ts").alias("newest_ts")).withColumn("_chunk", utc_hour(F.col("timestamp"))))
+    msgs = messages.withColumn("_chunk", utc_hour(F.col("timestamp")))
     per_chunk = msgs.groupBy("symbol", "_chunk").agg(F.max("newest_ts").alias("_chunk_max"))
     wc = Window.partitionBy("symbol").orderBy("_chunk")
     carried = per_chunk.select(

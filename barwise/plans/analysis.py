@@ -7,17 +7,18 @@ rows the caller asked for, read back from the written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.values import utc_date
 from barwise.operators.decode import strict_entries, deliveries_of
-from barwise.operators.merge import delivery_order_columns, seeded
+from barwise.operators.merge import delivery_order_columns
+from barwise.operators.monitoring import bar_faults
 from barwise.operators.report import symbol_report
-from barwise.operators.series import bar_analytics, describe_bars, latest_rows, mean_return
+from barwise.operators.series import MOVING_WINDOW, bar_analytics, describe_bars, latest_rows, mean_return
 from barwise.session import materialize
 from barwise.operators.trend import holdout_split, prediction_series, trend_fit, trend_predict
-from barwise.schemas import ORDER_COLUMNS, VALUE_COLUMNS
+from barwise.schemas import ORDER_COLUMNS
 from barwise.sources.bar_table import BarTable
 
 
@@ -59,6 +60,13 @@ def predict_prices(spark: SparkSession, bars: DataFrame, out: str) -> DataFrame:
     return predictions
 
 
+def split_suspect_bars(bars: DataFrame, out: str) -> DataFrame:
+    """Write bars with a fault and sound bars to a table each; returns the former with their reason."""
+    checked = materialize(bar_faults(bars))
+    _overwrite(checked.where("reason IS NULL").drop("reason"), f"{out}/clean_bars")
+    return _overwrite(checked.where("reason IS NOT NULL"), f"{out}/suspect_bars")
+
+
 def refresh_report(spark: SparkSession, messages: DataFrame, store_bars: DataFrame,
                    store_path: str, out: str) -> DataFrame:
     """Rerunnable report refresh.
@@ -74,53 +82,85 @@ def refresh_report(spark: SparkSession, messages: DataFrame, store_bars: DataFra
     return _overwrite(symbol_report(table.bars()), f"{out.rstrip('/')}/symbol_report")
 
 
+def _close_versions(store_bars: DataFrame, deliveries: DataFrame, first_day: Column) -> DataFrame:
+    """Each bar's closes over time: symbol, ts, close, the day it appears and the day it is replaced."""
+    d = delivery_order_columns(deliveries).withColumn("since", utc_date(F.col("ord_timestamp")))
+    delivered = d.groupBy("symbol", "ts", "since").agg(
+        F.max_by(F.struct("close"), F.struct(*ORDER_COLUMNS)).alias("_v")).select(
+        "symbol", "ts", "since", F.col("_v.close").alias("close"), F.lit(1).alias("_source"))
+    stored = store_bars.select("symbol", "ts", first_day.alias("since"), "close", F.lit(0).alias("_source"))
+    versions = Window.partitionBy("symbol", "ts").orderBy("since", "_source")
+    # A store row gives way to a delivery of the first day; an unchanged close is no new version.
+    return (delivered.unionByName(stored)
+            .withColumn("_next", F.lead("since").over(versions))
+            .where(F.col("_next").isNull() | (F.col("_next") > F.col("since")))
+            .withColumn("_same", F.lag(F.struct("close")).over(versions) == F.struct("close"))
+            .where(~F.coalesce("_same", F.lit(False)))
+            .select("symbol", "ts", "close", "since", F.lead("since").over(versions).alias("until")))
+
+
+def _date_summaries(versions: DataFrame) -> DataFrame:
+    """One row per symbol, trading date and day on which a bar of that date changed.
+
+    It holds what a report needs of the date: the bars, the returns between closes inside the
+    date, its first and last known close, and its latest bars.
+    """
+    dated = versions.withColumn("date", F.to_date("ts"))
+    changes = F.collect_set("since").over(Window.partitionBy("symbol", "date"))
+    valid = dated.withColumn("_changes", changes).select("symbol", "date", "ts", "close", F.explode(F.filter(
+        "_changes", lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until"))))).alias("since"))
+    in_date = Window.partitionBy("symbol", "date", "since").orderBy("ts")
+    known = F.last("close", ignorenulls=True)
+    bars = (valid.withColumn("_c", known.over(in_date))
+            .withColumn("_previous", known.over(in_date.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_return", F.try_divide("_c", "_previous") - 1))
+    summaries = bars.groupBy("symbol", "date", "since").agg(
+        F.count("*").alias("n_bars"), F.max("ts").alias("last_ts"),
+        F.sum("_return").alias("returns"), F.count("_return").alias("n_returns"),
+        F.count_if(F.col("_c").isNull()).alias("n_before_close"),
+        F.min_by("_c", F.when(F.col("_c").isNotNull(), F.col("ts"))).alias("first_close"),
+        F.max_by("_c", "ts").alias("last_close"),
+        F.slice(F.sort_array(F.collect_list(F.struct("ts", "close")), asc=False), 1, MOVING_WINDOW).alias("latest"))
+    return summaries.withColumn("until", F.lead("since").over(Window.partitionBy("symbol", "date").orderBy("since")))
+
+
 def daily_reports(store_bars: DataFrame, deliveries: DataFrame, days: DataFrame) -> DataFrame:
     """The per-symbol summary after each day of deliveries, for every day at once.
 
     A bar's value after day d is its last delivery on or before d (or the
-    store value).  Each key's versions are found per (key, day) with a
-    map-side combined ``max_by``; each version is valid until the key's
-    next version, and is expanded only over the report days it is valid
-    for, so every day's history is a projection of the versions.  The
-    day's summary is the ordinary series analytics with (day, symbol) in
-    place of the symbol.  Columns: day, symbol, n_bars, last_ts,
-    mean_return, last_moving_avg.  ``days`` (column ``_day``) are the
-    report days.
+    store value).  Bars are summarised per trading date, anew only for days
+    that change a bar of the date; each report day then combines one summary
+    per date.  Columns: day, symbol, n_bars, last_ts, mean_return,
+    last_moving_avg.  ``days`` (column ``_day``) are the report days.
     """
-    d = delivery_order_columns(deliveries).withColumn("_day", utc_date(F.col("ord_timestamp")))
     # The first and last report day: two scalars.
-    bounds = days.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
-    if bounds["lo"] is None:
+    first, last = days.agg(F.min("_day"), F.max("_day")).first()
+    if first is None:
         return store_bars.sparkSession.createDataFrame(
             [], "day date, symbol string, n_bars bigint, last_ts timestamp_ntz, "
                 "mean_return double, last_moving_avg double")
-    first_day, last_day = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-    payload = F.struct(*VALUE_COLUMNS, *ORDER_COLUMNS)
-    order = F.struct(*ORDER_COLUMNS)
-    versions = d.groupBy("symbol", "ts", "_day").agg(F.max_by(payload, order).alias("_v")).select(
-        "symbol", "ts", "_day", *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS])
-    base = seeded(store_bars).select("symbol", "ts", *VALUE_COLUMNS, first_day.alias("_day"))
-    # A store value is replaced on its key's first delivery day; when the
-    # first delivery falls on the first report day the store row never shows.
-    allv = base.withColumn("_src", F.lit(0)).unionByName(versions.withColumn("_src", F.lit(1)))
-    wk = Window.partitionBy("symbol", "ts").orderBy("_day", "_src")
-    spans = (allv.withColumn("_until", F.lead("_day").over(wk))
-             .where(F.col("_until").isNull() | (F.col("_until") > F.col("_day")))
-             .withColumn("_to", F.coalesce(F.date_sub(F.col("_until"), 1), last_day)))
-    expanded = spans.select(
-        "symbol", "ts", "close",
-        F.explode(F.sequence(F.col("_day"), F.col("_to"))).alias("day"))
-    snap = expanded.join(days.withColumnRenamed("_day", "day"), "day", "left_semi")
-    # The day histories are read twice by the series analytics (rows and
-    # carried-in summaries), so they are materialised once.
-    keyed = materialize(snap.select(F.struct("day", "symbol").alias("symbol"), "ts", "close"))
-    analytics = bar_analytics(keyed)
-    rep = analytics.groupBy("symbol").agg(
-        F.count("*").alias("n_bars"), F.max("ts").alias("last_ts"),
-        F.avg("bar_return").alias("mean_return"),
-        F.max_by("moving_avg", "ts").alias("last_moving_avg"))
-    return rep.select(F.col("symbol.day").alias("day"), F.col("symbol.symbol").alias("symbol"),
-                      "n_bars", "last_ts", "mean_return", "last_moving_avg")
+    summaries = materialize(_date_summaries(_close_versions(store_bars, deliveries, F.lit(first))))
+    until = F.coalesce(F.date_sub("until", 1), F.lit(last))
+    by_day = summaries.withColumn("day", F.explode(F.sequence("since", until))).join(
+        days.withColumnRenamed("_day", "day"), "day", "left_semi")
+    dates = Window.partitionBy("day", "symbol").orderBy("date")
+    carried = F.last("last_close", ignorenulls=True).over(dates.rowsBetween(Window.unboundedPreceding, -1))
+    # Bars before a date's first close repeat the carried close: returns of 0.
+    joined = (by_day.withColumn("_carried", F.nullif(carried, F.lit(0.0)))
+              .withColumn("_first_return", F.col("first_close") / F.col("_carried") - 1)
+              .withColumn("_n_carried", F.when(F.col("_carried").isNull(), 0).otherwise(
+                  F.col("n_before_close") + F.col("first_close").isNotNull().cast("int")))
+              .withColumn("_latest", F.slice(F.flatten(F.reverse(F.collect_list("latest").over(
+                  dates.rowsBetween(1 - MOVING_WINDOW, 0)))), 1, MOVING_WINDOW)))
+    reports = joined.groupBy("day", "symbol").agg(
+        F.sum("n_bars").alias("n_bars"), F.max("last_ts").alias("last_ts"),
+        F.try_divide(F.sum(F.coalesce("returns", F.lit(0.0)) + F.coalesce("_first_return", F.lit(0.0))),
+                     F.sum(F.col("n_returns") + F.col("_n_carried"))).alias("mean_return"),
+        F.max_by("_latest", "date").alias("_latest"))
+    closes = F.filter("_latest", lambda bar: bar["close"].isNotNull())
+    total = F.aggregate(closes, F.lit(0.0), lambda so_far, bar: so_far + bar["close"])
+    return reports.select("day", "symbol", "n_bars", "last_ts", "mean_return", F.when(
+        F.size(closes) == MOVING_WINDOW, total / MOVING_WINDOW).alias("last_moving_avg"))
 
 
 def report_refresh_cycles(spark: SparkSession, messages: DataFrame, store_bars: DataFrame,

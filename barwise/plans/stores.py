@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.decode import deliveries_of, rejects_of, strict_entries
-from barwise.operators.merge import delivery_order_columns
+from barwise.operators.merge import LOAD_QUOTES_TO_STORES_SQL, delivery_order_columns
 from barwise.schemas import REJECTS, VALUE_COLUMNS
 from barwise.sources.bar_table import BarTable, create_bar_tables, register_dates
 from barwise.sources.tables import create_marker, path_exists
@@ -122,6 +122,19 @@ def load_quotes_to_stores(spark: SparkSession, messages_location: str, store_bar
     return stores.combined()
 
 
+def bars_by_name(spark: SparkSession, namespace: str) -> DataFrame:
+    """What both stores hold per symbol, read by table name.
+
+    A bar is revised when the stores hold different closes for it, as 32-bit floats.
+    Columns: symbol, n_latest, n_first, n_revised, last_ts.
+    """
+    latest, first = (spark.table(f"{namespace}.bars_{name}").select(
+        "symbol", "ts", F.struct(F.col("close").cast("float")).alias(name)) for name in ("latest", "first"))
+    # The structs are null only where the store lacks the bar.
+    return latest.join(first, ["symbol", "ts"], "full_outer").groupBy("symbol").agg(
+        F.count("latest").alias("n_latest"), F.count("first").alias("n_first"),
+        F.count_if(F.col("latest") != F.col("first")).alias("n_revised"), F.max("ts").alias("last_ts"))
+
 
 def insert_absent_into(spark: SparkSession, deliveries: DataFrame, root: str, name: str,
                        fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
@@ -142,5 +155,16 @@ def insert_absent_into(spark: SparkSession, deliveries: DataFrame, root: str, na
         if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         held = None
-    new =candidates if held is None else candidates.join(held, ["symbol", "ts"], "left_anti")
+    new = candidates if held is None else candidates.join(held, ["symbol", "ts"], "left_anti")
     write_table(new.select("symbol", "ts", *VALUE_COLUMNS), root, name, "append", fmt, options)
+
+
+# DuckDB statement of ``bars_by_name`` after a load, used by the tests.
+BARS_BY_NAME_SQL = f"""
+WITH s AS ({LOAD_QUOTES_TO_STORES_SQL}),
+k AS (SELECT symbol, ts, count(*) FILTER (store = 'latest') AS l, count(*) FILTER (store = 'first') AS f,
+             max(CAST(close AS FLOAT)) FILTER (store = 'latest') AS cl,
+             max(CAST(close AS FLOAT)) FILTER (store = 'first') AS cf FROM s GROUP BY symbol, ts)
+SELECT symbol, CAST(sum(l) AS BIGINT) AS n_latest, CAST(sum(f) AS BIGINT) AS n_first,
+       count(*) FILTER (l = 1 AND f = 1 AND cl IS DISTINCT FROM cf) AS n_revised, max(ts) AS last_ts
+FROM k GROUP BY symbol"""

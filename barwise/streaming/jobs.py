@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from barwise.operators.decode import decode_bars, decode_bars_float32, reject_bad_bars, renest_bars, \
     decode_deliveries
 from barwise.operators.ingest import first_accepted, screened, snapshot_hits, snapshot_misses
-from barwise.operators.merge import delivery_order_columns
+from barwise.operators.merge import delivery_order_columns, late_messages, newest_of_messages
+from barwise.functions.values import utc_date
+from barwise.session import materialize
 from barwise.sources.bar_table import BarTable
 from barwise.sources.tables import child_paths, path_exists, read_snapshot_at
 from barwise.sources.topic import append_to_cache, publish
@@ -126,6 +128,41 @@ def run_stream_keyed(spark: SparkSession, messages: DataFrame, table_path: str,
     return table.bars()
 
 
+def run_stream_late_bars(spark: SparkSession, messages: DataFrame, state: str, out: str, checkpoint: str) -> DataFrame:
+    """The late-message audit, kept up to date as messages stream in.
+
+    ``state`` keeps one small row per message, by UTC day and micro-batch, and each
+    day's newest bar time of every symbol.  A batch judges the days from its earliest
+    message on, with what earlier days delivered carried in; on a live topic that is
+    the current day.  A message that arrives out of order so adds or corrects the rows
+    of those after it.  Running a batch again replaces what it wrote.
+    """
+    columns = "partition int, offset bigint, symbol string, newest_ts timestamp_ntz, prior_newest_ts timestamp_ntz"
+
+    def replace(rows: DataFrame, path: str, *by: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = materialize(newest_of_messages(decode_deliveries(batch)).withColumns(
+            {"day": utc_date(F.col("timestamp")), "batch": F.lit(batch_id)}))
+        first_day = seen.agg(F.min("day")).first()[0]
+        if first_day is None:
+            return
+        replace(seen, f"{state}/messages", "day", "batch")
+        replace(seen.groupBy("day", "batch", "symbol").agg(
+            F.max("timestamp").alias("timestamp"), F.max("newest_ts").alias("newest_ts")), f"{state}/days", "day", "batch")
+        carried = spark.read.parquet(f"{state}/days").where(F.col("day") < first_day)
+        judged = spark.read.parquet(f"{state}/messages").where(F.col("day") >= first_day)
+        late = late_messages(judged.unionByName(carried, allowMissingColumns=True)).where("offset IS NOT NULL")
+        days = judged.select("partition", "offset", "day")
+        replace(late.join(days, ["partition", "offset"]), out, "day")
+
+    _run(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(out).select("partition", "offset", "symbol", "newest_ts", "prior_newest_ts")
+
+
 def run_micro_batch_renest(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
                            fail_once_at: int | None = None, show_rows: int = 5) -> DataFrame:
     """Per micro-batch callback turning each delivered bar into a one-bar document.
@@ -189,5 +226,5 @@ def run_stream_ingest(spark: SparkSession, responses: DataFrame, watchlist: Data
 
 __all__ = [
     "run_stream_bars", "run_quotes_to_console", "run_print_raw_messages", "run_stream_rejects",
-    "run_stream_screen", "run_stream_keyed", "run_micro_batch_renest", "run_stream_ingest",
+    "run_stream_screen", "run_stream_keyed", "run_stream_late_bars", "run_micro_batch_renest", "run_stream_ingest",
 ]

@@ -68,3 +68,14 @@ def test_screening_and_cache(spark, tables):
     summary = collect_sorted(catalog.screen_summary(spark, tables), "symbol", "status", "n")
     assert summary == [("AAA", "ok", 2), ("QVXR", "ok", 1), ("QVXR", "rate_limited", 1)]
     assert collect_sorted(catalog.write_snapshot(spark, tables), "symbol", "body") == [("AAA", BODY), ("QVXR", "{}")]
+
+
+def test_named_tables_after_a_load(spark, tables):
+    rows = collect_sorted(catalog.query_stores_by_name(spark, tables), "symbol", "n_latest", "n_first", "n_revised", "last_ts")
+    assert rows == [("AAA", 1, 0, 0, TIME1), ("QVXR", 2, 2, 0, TIME2)]
+
+
+def test_freshness(spark, tables):
+    rows = catalog.quote_freshness(spark, tables).orderBy("symbol").collect()
+    assert [(r.symbol, r.newest_ts, r.behind_seconds, r.cached_at, r.n_refused) for r in rows] == [
+        ("AAA", TIME1, 300, None, 0), ("QVXR", TIME2, 0, TIME1, 1), ("ZZZ", None, None, None, 0)]

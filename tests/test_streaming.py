@@ -65,6 +65,15 @@ def test_stream_current_and_first_bars_out_of_order(spark, sf001, workdir):
     assert _same(first, merge.first_bars(d))
 
 
+def test_late_messages_that_land_out_of_order(spark, sf001, workdir):
+    messages = read_messages(spark, sf001)
+    topic = f"{workdir}/topic"
+    _land(_split(messages, F.xxhash64("offset"), f"{workdir}/parts", 3), topic)
+    out = jobs.run_stream_late_bars(spark, topic_stream(spark, topic, max_files=1), f"{workdir}/state",
+                                    f"{workdir}/late", f"{workdir}/ckpt")
+    assert _same(out, merge.late_bars(decode.decode_deliveries(messages)))
+
+
 def test_micro_batch_retry(spark, sf001, workdir):
     parts = _split(read_messages(spark, sf001), "offset", f"{workdir}/parts", 2)
     topic = f"{workdir}/topic"
