@@ -1,28 +1,35 @@
-"""An interpolated modified Kneser-Ney bigram model over words.
-
-Spark counts words, then pairs of neighbouring words, in bulk: tasks send sorted arrays
-of keys and counts, cut by part, and each part is merged once.  The model lies in shared
-files of sorted arrays, which workers map into memory to score texts.  Words are numbered
-by the order of their hashes, pairs by the two numbers.
+"""An interpolated modified Kneser-Ney model over words, of any order from two.
+
+Spark counts words, then runs of ``order`` words, in bulk: tasks send sorted arrays of
+keys and counts, cut by part, and each part is merged once.  Every merged run tells its
+two shorter runs, the first and the last words of it, what follows and precedes them; so
+the shorter orders need no further pass over the texts.  The model lies in shared files
+of sorted arrays, which workers map into memory to score texts.  Words are numbered by the
+order of their hashes, runs are looked up by a hash of their numbers.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barwise.llm.shared_files import new_folder, read_array, stored, write_arrays
+from barwise.llm.shared_files import new_folder, read_array, write_arrays
 from barwise.llm.text_blocks import LOWER, SPACES, blocks, mix, prefix_hash, span_hash, table, word_spans
 
-HELD_KEYS = 3_000_000
+HELD_KEYS = 2_000_000
+# Tokens of a part's runs, while there are at most four parts per shuffle partition.
+PART_TOKENS = 500_000
 _START, _END = np.uint64(1), np.uint64(2)
 _HALF = np.uint64(32)
+# What a run knows: how many words precede it, how many follow it once, twice and more often, and the sum of those.
+_FOLLOW = ("one", "two", "more", "totals")
+_STATISTICS = ("before", *_FOLLOW)
 
 
 def token_sequence(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,24 +45,53 @@ def token_sequence(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return out, places
 
 
-def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with the sums of their counts (a row of counts each)."""
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat(count[order], first) if len(key) else count
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys, each a column of 32-bit values, and where equal ones start in it."""
+    if not keys.shape[1]:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    bits = max(int(keys.max()).bit_length(), 1)
+    wide = []
+    for at in range(0, len(keys), 64 // bits):
+        value = np.zeros(keys.shape[1], np.uint64)
+        for row in keys[at:at + 64 // bits]:
+            value = value << np.uint64(bits) | row
+        wide.append(value)
+    order = np.argsort(wide[0]) if len(wide) == 1 else np.lexsort(wide[::-1])
+    new = np.zeros(len(order), bool)
+    new[0] = True
+    for value in wide:
+        value = value[order]
+        new[1:] |= value[1:] != value[:-1]
+    return order, np.flatnonzero(new)
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, the sums of their counts, and a place of each."""
+    key, count = np.concatenate(keys, axis=1), np.concatenate(counts, axis=1)
+    order, first = grouped(key)
+    total = np.add.reduceat(count[:, order], first, axis=1, dtype=np.uint32) if len(first) else count
+    return key[:, order[first]], total, order[first]
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """Rows of 32-bit values, compressed: in sorted runs, bytes of equal rank are much alike."""
+    data = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(len(values), -1, 4).transpose(0, 2, 1).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, rows: int) -> np.ndarray:
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(rows, 4, -1).transpose(0, 2, 1)).view("<u4")[..., 0]
 
 
 def _packed(key: np.ndarray, count: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
     """One row of keys and counts per part."""
     order = np.argsort(part, kind="stable")
-    key, count, part = key[order], count[order], part[order]
-    cuts = np.append(np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])), len(part))
-    pairs = list(zip(cuts[:-1], cuts[1:])) if len(part) else []
-    return table(part=part[cuts[:-1]].astype(np.int64) if pairs else np.zeros(0, np.int64),
-                 keys=pa.array([key[a:b].tobytes() for a, b in pairs], pa.binary()),
-                 counts=pa.array([count[a:b].astype("<u4").tobytes() for a, b in pairs], pa.binary()))
+    part = part[order]
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    own = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    return table(part=part[cuts[:-1]].astype(np.int64), keys=pa.array([_squeezed(key[:, at]) for at in own], pa.binary()),
+                 counts=pa.array([_squeezed(count[:, at]) for at in own], pa.binary()))
 
 
 def _counted(docs: DataFrame, keys_of: Callable) -> GroupedData:
@@ -67,17 +103,17 @@ def _counted(docs: DataFrame, keys_of: Callable) -> GroupedData:
         keys, counts, parts, held = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
-            # Equal keys have equal parts, so the first of them can tell it.
-            _, first = np.unique(np.concatenate(keys), return_index=True)
-            return _packed(*summed(keys, counts), np.concatenate(parts)[first])
+            # Equal keys have equal parts, so any of them can tell it.
+            key, number, place = summed(keys, counts)
+            return _packed(key, number, np.concatenate(parts)[place])
 
         for _, data, offsets in blocks(batches):
             key, part = keys_of(data, offsets)
-            key, first, number = np.unique(key, return_index=True, return_counts=True)
+            key, number, place = summed([key], [np.ones((1, key.shape[1]), np.uint32)])
             keys.append(key)
-            counts.append(number.astype(np.uint32))
-            parts.append(part[first])
-            held += len(key)
+            counts.append(number)
+            parts.append(part[place].astype(np.int32))
+            held += len(place)
             if held > HELD_KEYS:
                 yield packed()
                 keys, counts, parts, held = [], [], [], 0
@@ -87,10 +123,10 @@ def _counted(docs: DataFrame, keys_of: Callable) -> GroupedData:
     return docs.select("text").mapInArrow(count, "part long, keys binary, counts binary").groupBy("part")
 
 
-def _unpacked(group: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.frombuffer(x, np.uint64) for x in group["keys"].to_pylist()]
-    counts = [np.frombuffer(x, "<u4").astype(np.int64) for x in group["counts"].to_pylist()]
-    return summed(keys, [c.reshape(-1, width) if width > 1 else c for c in counts])
+def _unpacked(group: pa.Table, length: int, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a part, of ``length`` values each, and the sums of their ``width`` counts."""
+    return summed([_unsqueezed(x.as_py(), length) for x in group["keys"]],
+                  [_unsqueezed(x.as_py(), width) for x in group["counts"]])[:2]
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -105,18 +141,19 @@ def discounts(n: list[int]) -> np.ndarray:
 class Model:
     """Where the files of a model lie, and its totals."""
     folder: str
+    order: int
     bases: tuple[int, ...]
-    pair_parts: int
     tokens: int
     words: int
     frequent: int
-    pair_discounts: tuple[float, ...] = ()
-    word_discounts: tuple[float, ...] = ()
+    run_parts: int
+    # By length of the run, from 1.
+    discounts: tuple[tuple[float, ...], ...] = ()
     word_rest: float = 1.0
     pairs: int = 1
 
 
-@functools.lru_cache(maxsize=4096)
+@functools.lru_cache(maxsize=16384)
 def _file(uri: str, kind: str) -> np.ndarray:
     return read_array(uri, kind)
 
@@ -145,26 +182,44 @@ def word_values(model: Model, hashes: np.ndarray, names: dict[str, str]) -> tupl
     return number[back], *(values[n][back] for n in names)
 
 
-def pair_keys(model: Model, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and parts of all neighbouring tokens within rows, and where their second tokens are."""
-    number, count = word_values(model, hashes, {"counts": "<u4"})
-    second = np.ones(len(hashes), bool)
-    second[offsets[:-1]] = False
-    at = np.flatnonzero(second)
-    key = number[at - 1].astype(np.uint64) << _HALF | number[at].astype(np.uint64)
-    # The pairs of one first word lie together, those of a frequent one are spread.
-    owner = np.where(count[at - 1] > model.frequent, key, key >> _HALF)
-    return key, _part(mix(owner), model.pair_parts), at
+def run_hash(run: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of word numbers."""
+    out = np.zeros(run.shape[1], np.uint64)
+    for number in run:
+        out = mix(out + number + np.uint64(0x9E3779B97F4A7C15))
+    return out
+
+
+def runs(number: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """The run of word numbers that ends at each token; before a start lie more starts."""
+    place, first = np.arange(len(number)), np.repeat(offsets[:-1], np.diff(offsets))
+    out = np.empty((length, len(number)), np.uint32)
+    for k in range(length):
+        at = place - (length - 1 - k)
+        out[k] = np.where((at >= first) | (hashes[first] == _START), number[np.maximum(at, first)], 0)
+    return out
+
+
+def longest_parts(model: Model, run: np.ndarray, count: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The part of each token's longest run.
+
+    Runs that differ in their last word lie together, those after frequent words only are spread.
+    """
+    place, first = np.arange(len(count)), np.repeat(offsets[:-1], np.diff(offsets))
+    rarest = np.min([count[np.maximum(place - k, first)] for k in range(1, model.order)], axis=0)
+    return _part(np.where(rarest > model.frequent, run_hash(run), run_hash(run[:-1])), model.run_parts)
 
 
-def train(docs: DataFrame) -> Model:
-    """Count all texts and write the model."""
+def train(docs: DataFrame, order: int = 3) -> Model:
+    """Count all texts and write a model of runs of up to ``order`` words."""
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark = docs.sparkSession
     folder, parts = new_folder(spark, "ngrams"), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def store_words(group: pa.Table) -> pa.Table:
-        key, count = _unpacked(group)
-        part = group["part"][0].as_py()
+        key, count = _unpacked(group, 2)
+        key, count, part = key[0].astype(np.uint64) << _HALF | key[1], count[0], group["part"][0].as_py()
         write_arrays(f"{folder}/words-{part}", [key])
         write_arrays(f"{folder}/counts-{part}", [count.astype("<u4")])
         real = key != _START
@@ -172,7 +227,7 @@ def train(docs: DataFrame) -> Model:
 
     def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = token_sequence(data, offsets)[0]
-        return hashes, _part(hashes, parts)
+        return np.stack([hashes >> _HALF, hashes & np.uint64(0xFFFFFFFF)]).astype(np.uint32), _part(hashes, parts)
 
     rows = _counted(docs, words).applyInArrow(store_words, "part long, n long, words long, tokens long").collect()
     bases, base = [-1] * parts, 0
@@ -180,87 +235,131 @@ def train(docs: DataFrame) -> Model:
         bases[r["part"]] = base
         base += r["n"]
     tokens = sum(r["tokens"] for r in rows)
-    model = Model(folder, tuple(bases), parts, tokens, sum(r["words"] for r in rows), max(tokens // (10 * parts), 1000))
+    run_parts = min(max(tokens // PART_TOKENS, parts), 4 * parts)
+    model = Model(folder, order, tuple(bases), tokens, sum(r["words"] for r in rows), max(tokens // (10 * run_parts), 1000),
+                  run_parts)
     starts = np.array([b for b in bases if b >= 0], np.int64)
     filled = np.flatnonzero(np.array(bases) >= 0)
 
-    def store_pairs(group: pa.Table) -> pa.Table:
-        """Write a part's pairs; return what they add to their words' statistics."""
-        key, count = _unpacked(group)
-        part = group["part"][0].as_py()
-        write_arrays(f"{folder}/pairs-{part}", [key])
-        write_arrays(f"{folder}/pair-counts-{part}", [count.astype("<u4")])
-        first, second = key >> _HALF, key & np.uint64(0xFFFFFFFF)
-        stats = np.zeros((2 * len(key), 4), np.uint32)
-        stats[np.arange(len(key)), np.minimum(count, 3)] = 1
-        stats[len(key):, 0] = 1
-        word, stats = summed([first, second], [stats])
-        own = filled[np.searchsorted(starts, word.astype(np.int64) - 1, "right") - 1]
-        # How many pairs occur once to four times travels beside the first row.
-        rows = pa.Table.from_batches([_packed(word, stats, own)])
-        times = [[int((count == k).sum()) for k in (1, 2, 3, 4)] + [len(key)]] + [None] * (rows.num_rows - 1)
-        return rows.append_column("times", pa.array(times[:rows.num_rows], pa.list_(pa.int64())))
-
-    stats = stored(_counted(docs, lambda d, o: pair_keys(model, *token_sequence(d, o))[:2]).applyInArrow(
-        store_pairs, "part long, keys binary, counts binary, times array<long>"), "word-statistics")
-    times = stats.where("times is not null").select(*(F.sum(F.col("times")[k]) for k in range(5))).first()
-    times = [t or 0 for t in times]
-    cut = discounts(times[:4])
+    def longest(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, offsets = token_sequence(data, offsets)
+        number, count = word_values(model, hashes, {"counts": "<u4"})
+        run = runs(number, hashes, offsets, order)
+        real = hashes != _START
+        return run[:, real], longest_parts(model, run, count, offsets)[real]
+
+    def times(group: pa.Table, length: int, count: np.ndarray) -> np.ndarray:
+        """By length, how many runs occur once to four times, more than twice, and at all; longer ones as told."""
+        told = [x for x in group["times"].to_pylist() if x] if "times" in group.column_names else []
+        out = np.sum([np.zeros(6 * order, np.int64), *told], axis=0).astype(np.int64)
+        out[6 * length - 6:6 * length] = [*((count == k).sum() for k in (1, 2, 3, 4)), (count > 2).sum(), (count > 0).sum()]
+        return out
+
+    def store_runs(length: int) -> Callable[[pa.Table], pa.Table]:
+        """Write a part's runs; return what they add to the statistics of their shorter runs."""
+        def store(group: pa.Table) -> pa.Table:
+            names = ("counts",) if length == order else ("counts", *_FOLLOW)
+            run, values = _unpacked(group, length, len(names))
+            part, count, key = group["part"][0].as_py(), values[0], run_hash(run)
+            at = np.argsort(key)
+            # Most runs occur once and are followed once: they need no values.
+            once = ((count == 1) & (values[-1] == 1))[at]
+            write_arrays(f"{folder}/once{length}-{part}", [key[at[once]]])
+            at = at[~once]
+            write_arrays(f"{folder}/runs{length}-{part}", [key[at]])
+            for name, value in zip(names, values):
+                write_arrays(f"{folder}/{name}{length}-{part}", [value[at].astype("<u4")])
+            n = len(count)
+            stats = np.zeros((len(_STATISTICS), 2 * n), np.uint32)
+            stats[np.minimum(count, 3), np.arange(n)] = 1
+            # Nothing precedes a run of starts: it is no continuation.
+            stats[0, :n], stats[0, n:], stats[4, :n] = 0, count > 0, count
+            shorter, stats, _ = summed([run[:-1], run[1:]], [stats])
+            own = _part(run_hash(shorter), run_parts) if length > 2 else \
+                filled[np.searchsorted(starts, shorter[0].astype(np.int64) - 1, "right") - 1]
+            rows = pa.Table.from_batches([_packed(shorter, stats, own)])
+            told = [times(group, length, count).tolist()] + [None] * (rows.num_rows - 1)
+            return rows.append_column("times", pa.array(told, pa.list_(pa.int64())))
+        return store
 
     def store_statistics(group: pa.Table) -> pa.Table:
-        word, stats = _unpacked(group, 4)
+        word, stats = _unpacked(group, 1, len(_STATISTICS))
         part = group["part"][0].as_py()
-        count = read_array(f"{folder}/counts-{part}", "<u4")
-        full = np.zeros((len(count), 4), np.int64)
-        full[word.astype(np.int64) - 1 - bases[part]] = stats
-        followed = np.maximum(full[:, 1:].sum(axis=1), 1)
-        write_arrays(f"{folder}/before-{part}", [full[:, 0].astype("<u4")])
-        write_arrays(f"{folder}/rest-{part}", [(full[:, 1:] @ cut[1:] / np.maximum(count, followed)).astype("<f4")])
-        before = full[:, 0]
-        return pa.table({f"n{k}": [int((before == k).sum() if k < 5 else (before >= 3).sum())] for k in (1, 2, 3, 4, 5)})
-
-    seen = stats.select("part", "keys", "counts").groupBy("part").applyInArrow(
-        store_statistics, "n1 long, n2 long, n3 long, n4 long, n5 long").agg(*(F.sum(f"n{k}") for k in range(1, 6))).first()
-    seen = [n or 0 for n in seen]
-    low, pairs = discounts(seen[:4]), max(times[4], 1)
-    rest = (low[1] * seen[0] + low[2] * seen[1] + low[3] * seen[4]) / pairs if times[4] else 1.0
-    return Model(folder, model.bases, parts, tokens, model.words, model.frequent, tuple(cut), tuple(low), float(rest), pairs)
-
-
-def token_probabilities(model: Model, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every token but the starts: its place, probability after its predecessor, and training count."""
-    key, part, at = pair_keys(model, hashes, offsets)
-    _, count, before, rest = word_values(model, hashes, {"counts": "<u4", "before": "<u4", "rest": "<f4"})
+        full = np.zeros((len(_STATISTICS), len(read_array(f"{folder}/words-{part}", "<u8"))), np.uint32)
+        full[:, word[0].astype(np.int64) - 1 - bases[part]] = stats
+        for name, value in zip(_STATISTICS, full):
+            write_arrays(f"{folder}/{name}-{part}", [value.astype("<u4")])
+        return pa.table({"times": pa.array([times(group, 1, full[0]).tolist()], pa.list_(pa.int64()))})
+
+    groups = _counted(docs, longest)
+    for length in range(order, 1, -1):
+        groups = groups.applyInArrow(store_runs(length), "part long, keys binary, counts binary, times array<long>").groupBy("part")
+    total = groups.applyInArrow(store_statistics, "times array<long>").select(
+        *(F.sum(F.col("times")[k]) for k in range(6 * order))).first()
+    seen = np.array([n or 0 for n in total]).reshape(order, 6)
+    cuts = [discounts(n[:4].tolist()) for n in seen]
+    pairs = max(int(seen[1, 5]), 1)
+    left = cuts[0][1:] @ seen[0, [0, 1, 4]] / pairs if seen[1, 5] else 1.0
+    return replace(model, discounts=tuple(map(tuple, cuts)), word_rest=float(left), pairs=pairs)
+
+
+def run_values(model: Model, run: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of each run, and how many words follow it once, twice and more often, and their sum."""
+    length, key = len(run), run_hash(run)
     order = np.lexsort((key, part))
-    times = np.zeros(len(key))
-    ends = np.searchsorted(part[order], np.arange(model.pair_parts + 1))
+    names = ("counts",) if length == model.order else ("counts", *_FOLLOW)
+    values = np.zeros((len(names), len(key)))
+    ends = np.searchsorted(part[order], np.arange(model.run_parts + 1))
     for p in np.flatnonzero(np.diff(ends)) if model.tokens else []:
         own = order[ends[p]:ends[p + 1]]
-        try:
-            known = _file(f"{model.folder}/pairs-{p}", "<u8")
-        except FileNotFoundError:  # no pair fell into this part
-            continue
-        place = np.minimum(np.searchsorted(known, key[own]), len(known) - 1)
-        found = known[place] == key[own]
-        times[own[found]] = _file(f"{model.folder}/pair-counts-{p}", "<u4")[place[found]]
-    cut, low = np.array(model.pair_discounts), np.array(model.word_discounts)
-    seen = before[at]
-    single = ((seen - low[np.minimum(seen, 3).astype(int)]) / model.pairs + model.word_rest / (model.words + 1))
-    context = count[at - 1]
-    chance = np.where(context > 0, (times - cut[np.minimum(times, 3).astype(int)]) / np.maximum(context, 1)
-                      + np.where(context > 0, rest[at - 1], 1) * single, single)
+        for kind in ("once", "runs"):
+            try:
+                known = _file(f"{model.folder}/{kind}{length}-{p}", "<u8")
+            except FileNotFoundError:  # no run fell into this part
+                break
+            if not len(known):
+                continue
+            place = np.minimum(np.searchsorted(known, key[own]), len(known) - 1)
+            found = known[place] == key[own]
+            if kind == "once":
+                values[:, own[found]] = np.array([1, 1, 0, 0, 1])[:len(names), None]
+            else:
+                for k, name in enumerate(names):
+                    values[k, own[found]] = _file(f"{model.folder}/{name}{length}-{p}", "<u4")[place[found]]
+    return values[0], values[1:]
+
+
+def token_probabilities(model: Model, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every token but the first of its row: its place, probability after those before it, and training count."""
+    number, count, seen, *follow = word_values(model, hashes, dict.fromkeys(("counts", *_STATISTICS), "<u4"))
+    later = np.ones(len(hashes), bool)
+    later[offsets[:-1]] = False
+    at, cuts = np.flatnonzero(later), np.array(model.discounts)
+
+    def kept(seen: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        return seen - cut[np.minimum(seen, 3).astype(int)]
+
+    chance = kept(seen[at], cuts[0]) / model.pairs + model.word_rest / (model.words + 1)
+    for length, cut in enumerate(cuts[1:], 2):
+        run = runs(number, hashes, offsets, length)
+        part = longest_parts(model, run, count, offsets) if length == model.order else _part(run_hash(run), model.run_parts)
+        *after, total = (x[at - 1] for x in follow)
+        seen, follow = run_values(model, run, part)
+        # What the discounts take goes to the chance after fewer words.
+        chance = np.where(total > 0, (kept(seen[at], cut) + cut[1:] @ after * chance) / np.maximum(total, 1), chance)
     return at, chance, count[at]
 
 
-def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 3) -> DataFrame:
     """Log10 probability of every text under a model of the texts where ``learn`` holds.
 
-    Tokens are the lower-cased words and one end.  Returns doc_id, ``n_tokens``,
+    Every word is judged by the ``order`` - 1 words before it.  Tokens are the lower-cased
+    words and one end.  Returns doc_id, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (single words
     with half a count added to each) and ``score``.  A null or empty text is one end.
     Without training texts every word is unknown.  Repeated rows score alike.
     """
-    model = train(docs.where(learn))
+    model = train(docs.where(learn), order)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in blocks(batches):

@@ -161,6 +161,42 @@ def test_bigram_probabilities_sum_to_one(docs, texts):
         assert chance.sum() == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_equal_plain_counts(spark, order):
+    # Made-up texts of few words, so that runs repeat.
+    rng = np.random.default_rng(5)
+    texts = ["", "a", *(" ".join(rng.choice(list("abcdefgh"), rng.integers(1, 30), p=np.arange(1, 9) / 36)) for _ in range(60))]
+    counts = [None] * (order + 1)
+    counts[order] = Counter(run for t in texts for w in [["<"] * (order - 1) + t.split() + [">"]]
+                            for run in zip(*(w[k:] for k in range(order))))
+    for k in range(order, 1, -1):
+        counts[k - 1] = Counter(run[1:] for run in counts[k])
+    cuts = [None] + [ngram_model.discounts([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)]) for c in counts[1:]]
+
+    def chance(run):
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        after = [n for other, n in counts[len(run)].items() if other[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        cut, n = cuts[len(run)], counts[len(run)][run]
+        return (n - cut[min(n, 3)] + sum(cut[min(m, 3)] for m in after) * chance(run[1:])) / sum(after)
+
+    docs = spark.createDataFrame(list(enumerate(texts + ["a b new c", "h g f e"])), "doc_id long, text string").repartition(3)
+    for row in ngram_model.score_texts(docs, F.col("doc_id") < len(texts), order).join(docs, "doc_id").collect():
+        words = ["<"] * (order - 1) + row["text"].split() + [">"]
+        expected = sum(np.log10(chance(run)) for run in zip(*(words[k:] for k in range(order))))
+        assert row["score"] == pytest.approx(expected, rel=1e-5)
+
+
+def test_word_order_beyond_pairs_counts(spark):
+    # Made-up texts: both new ones hold only known pairs, one of them in a known order.
+    texts = ["a b c", "d b e"] * 20 + ["a b c", "a b e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = by_id(ngram_model.score_texts(docs, F.col("doc_id") < 40))
+    assert scores[40]["score"] > scores[41]["score"] + 0.5
+
+
 def ngram_model_input(texts):
     import pyarrow as pa
     from barwise.llm.text_blocks import text_bytes
