@@ -28,8 +28,10 @@ from barwise.llm.text_blocks import table
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th
     thead tr ul""".split())
-# Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template noscript head title svg math iframe object select button textarea".split())
+# Elements whose content is never text of the page.  A head needs no place here: all text that it may hold lies in
+# such elements, and any other text or element ends it.
+HIDDEN = frozenset("""script style template noscript title svg annotation annotation-xml iframe object select button
+    textarea""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of these kinds ends when the next one of its group starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -54,13 +56,29 @@ def attribute_tokens(value: str) -> tuple[str, ...]:
 
 
 class PageNodes(HTMLParser):
-    """Collects the nodes of a page in page order; a text run is a node tagged ``#``."""
+    """Collects the nodes of a page in page order; a text run is a node tagged ``#``.
+
+    A hidden element without an end tag ends at the next block or at the end of its parent.
+    Whether the end tag is missing shows only later, so such a page is read twice.
+    """
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.nodes, self.open, self.hidden, self.links = [Node("body", -1, [])], [(0, "body")], [], 0
+        self.unclosed = frozenset()
+        self.read(page)
+        if self.left_open:
+            self.unclosed = frozenset(self.left_open)
+            self.reset()
+            self.read(page)
+
+    def read(self, page: str) -> None:
+        self.nodes, self.open, self.links = [Node("body", -1, [])], [(0, "body")], 0
         self.run, self.run_tokens, self.run_linked = [], [], 0
+        # The open elements from the outermost hidden one on, hidden ones with their number on the page.
+        self.hidden, self.n_hidden, self.left_open = [], 0, []
+        self.inline = defaultdict(int)
         self.feed(page)
+        self.left_open += [number for _, number in self.hidden if number]
         # Markup that the page leaves open at its end is no text, but text after it is.
         if not self.hidden and self.rawdata and not self.rawdata.startswith("<"):
             self.handle_data(self.rawdata)
@@ -72,14 +90,24 @@ class PageNodes(HTMLParser):
             self.nodes.append(Node("#", self.open[-1][0], self.run_tokens, text, self.run_linked))
         self.run, self.run_tokens, self.run_linked = [], [], 0
 
+    def leave(self, at: int) -> None:
+        """End the hidden elements from a place on that had no end tag."""
+        self.left_open += [number for _, number in self.hidden[at:] if number]
+        del self.hidden[at:]
+
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag in BLOCKS:
+            while (at := next((k for k in range(len(self.hidden) - 1, -1, -1) if self.hidden[k][1]), -1)) >= 0 \
+                    and self.hidden[at][1] in self.unclosed:
+                del self.hidden[at:]
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            self.n_hidden += 1
+            self.hidden.append((tag, self.n_hidden))
+            return
         if self.hidden:
-            # A page may leave its head open.
-            if tag != "body":
-                return
-            self.hidden.clear()
+            if tag not in VOID:
+                self.hidden.append((tag, 0))
+            return
         tokens = [t for name, value in attributes if value and name in ("class", "id", "role", "itemprop")
                   for t in attribute_tokens(value)]
         if tag in BLOCKS:
@@ -103,12 +131,20 @@ class PageNodes(HTMLParser):
             self.run.append(" ")
         if tag not in BLOCKS:
             self.run_tokens += tokens
+            self.inline[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
-            return
+            for at in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[at][0] == tag:
+                    self.leave(at + 1)
+                    self.hidden.pop()
+                    return
+            if not self.inline[tag] and all(tag != own for _, own in self.open):
+                return
+            self.leave(0)
+        if self.inline[tag]:
+            self.inline[tag] -= 1
         if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:

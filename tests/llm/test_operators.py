@@ -238,6 +238,24 @@ def test_main_text(spark):
     assert found[1]["n_chars"] == len(found[1]["text"]) and found[2]["text"] == found[3]["text"] == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><meta charset=utf-8><article><p>Some text.</article>", "Some text."),
+    ("<title>T</title><p>Some text.", "Some text."),
+    ("<head><title>T</title><body><p>Some text.", "Some text."),
+    ("<head><title>T</title>Some text.", "Some text."),
+    ("<body><svg><path d=''><article><p>Some text.</p></article>", "Some text."),
+    ("<body><button>Menu<article><p>Some text.</p><button>Share</button></article>", "Some text."),
+    ("<body><div><button>Menu</div>Some text.", "Some text."),
+    ("<body><p>Some <a href='/'><svg><path></a> text.</p>", "Some text."),
+    ("<body><p>Some text.</p><script>var no = 1;", "Some text."),
+    ("<body><svg><template><div>No</div></template><p>Some text.", "Some text."),
+    ("<body><noscript><div><p>No</div></noscript><svg><g></g></b><text>No</text></svg><p>Some text.", "Some text."),
+    ("<body><p>Let <math><semantics><mi>x</mi><annotation>\\x</annotation></semantics></math> be.", "Let x be."),
+])
+def test_hidden_elements_end(page, text):
+    assert " ".join(node.text for node in main_text.PageNodes(page).nodes if node.text) == text
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items, learn = spark.createDataFrame([], "item_id long, text string"), F.lit(True)
