@@ -2,8 +2,8 @@
 
 Each block of documents gets a suffix array over its words, ordered by the first
 twelve.  Every benchmark window is searched in it by bisection, one word after the
-other, which gives all its places at once.  Overlapping windows join to the longest
-match.  The benchmark lies in shared files that workers read in bounded pieces, so
+other, which gives all its places at once.  From there a match is followed along the
+words of its own item for as long as both agree.  The benchmark lies in shared files that workers read in bounded pieces, so
 neither side has to fit in memory.
 """
 
@@ -24,6 +24,8 @@ from barwise.llm.text_blocks import LETTERS_DIGITS, LOWER, blocks, prefix_hash,
 
 WINDOW = 10
 ITEMS_PER_FILE = 20_000
+HELD_PLACES = 1_000_000
+MATCHES = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,11 +36,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 @functools.lru_cache(maxsize=8)
-def item_windows(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def item_windows(uri: str) -> tuple[np.ndarray, ...]:
     """The distinct windows of a file of items: word hashes, lengths, and their items.
 
-    Items of fewer words than a window are one window; the last two arrays pair a
-    window with each item that holds it.
+    Items of fewer words than a window are one window; the next three arrays pair a
+    window with each item that holds it and its place there.  Places count in the last
+    array, the words of all items with a one after each item.
     """
     files, path = fs.FileSystem.from_uri(uri)
     items = pq.read_table(path, filesystem=files).combine_chunks()
@@ -52,7 +55,11 @@ def item_windows(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     distinct, window = np.unique(grid, axis=0, return_inverse=True)
     ids = np.repeat(items["item_id"].to_numpy(zero_copy_only=False), count) if len(start) else np.zeros(0, object)
     order = np.argsort(window.ravel(), kind="stable")
-    return distinct, (distinct != 0).sum(axis=1), window.ravel()[order], ids[order]
+    item = np.repeat(np.arange(len(size)), size)
+    sequence = np.ones(len(words) + len(size) + 1, np.uint64)
+    sequence[np.arange(len(words)) + item] = words
+    place = start + np.repeat(np.arange(len(size)), count)
+    return distinct, (distinct != 0).sum(axis=1), window.ravel()[order], ids[order], place[order], sequence
 
 
 class SuffixArray:
@@ -110,15 +117,31 @@ class SuffixArray:
         return np.repeat(live, high - low), self.order[ragged(low, high - low)]
 
 
-def _matches(data: np.ndarray, offsets: np.ndarray, files: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set]]:
-    """Of each row: offsets of its words, whether each word is hit, and the items found."""
+def _followed(text: np.ndarray, item: np.ndarray, at: np.ndarray, own: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The lengths of matches that start at the given places of both and hold for ``length`` words at least."""
+    length, live = length.copy(), np.arange(len(at))
+    while len(live):
+        live = live[text[at[live] + length[live]] == item[own[live] + length[live]]]
+        length[live] += 1
+    return length
+
+
+def _matches(data: np.ndarray, offsets: np.ndarray, files: list[str],
+             spans: list[set] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set]]:
+    """Of each row: offsets of its words, whether each word is hit, and the items found.
+
+    Adds the item, first word and length of each longest match to the row's set in ``spans``.
+    """
     words, rows = word_hashes(data, offsets)
     suffixes = SuffixArray(words, rows)
     cover, items = np.zeros(len(suffixes.sequence) + 1, np.int64), [set() for _ in offsets[1:]]
     row_of = np.zeros(len(suffixes.sequence), np.int64)
     row_of[suffixes.place] = suffixes.row
+    # A zero follows each row, so no match leaves it.
+    text = np.zeros(len(suffixes.sequence), np.uint64)
+    text[suffixes.place] = words
     for uri in files:
-        windows, lengths, owned, ids = item_windows(uri)
+        windows, lengths, owned, ids, places, sequence = item_windows(uri)
         window, place = suffixes.search(windows, lengths)
         np.add.at(cover, place, 1)
         np.add.at(cover, place + lengths[window], -1)
@@ -126,6 +149,20 @@ def _matches(data: np.ndarray, offsets: np.ndarray, files: list[str]) -> tuple[n
         first, last = np.searchsorted(owned, pairs[1]), np.searchsorted(owned, pairs[1], "right")
         for row, a, b in zip(pairs[0], first, last):
             items[row].update(ids[a:b].tolist())
+        if spans is None or not len(place):
+            continue
+        first, count = np.searchsorted(owned, window), np.searchsorted(owned, window, "right")
+        count -= first
+        cuts = np.unique(np.searchsorted(np.cumsum(count), np.arange(0, count.sum(), HELD_PLACES), "right"))
+        for a, b in zip(cuts, np.append(cuts[1:], len(count))):
+            at, pair = np.repeat(place[a:b], count[a:b]), ragged(first[a:b], count[a:b])
+            # Where the words before agree too, the match started earlier.
+            new = text[at - 1] != sequence[places[pair] - 1]
+            at, pair = at[new], pair[new]
+            length = _followed(text, sequence, at, places[pair], lengths[owned[pair]])
+            row = row_of[at]
+            for k, *span in zip(row, ids[pair], (at - rows[row] - row).tolist(), length.tolist()):
+                spans[k].add(tuple(span))
     return rows, np.cumsum(cover)[suffixes.place] > 0, suffixes.row, items
 
 
@@ -141,7 +178,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """What every document shares with the benchmark, in windows of ten words.
 
     Returns doc_id, ``n_words``, ``n_hit`` (words inside any occurrence of a window),
-    ``longest`` (words of the longest match), ``matches`` (first word and length of each)
+    ``longest`` (words of the longest match), ``matches`` (item, first word and length of each)
     and ``item_ids`` (as strings; items without an id are left out).  A null text has no
     words.  Repeated rows of either table change nothing else; an empty benchmark hits
     nothing.
@@ -150,23 +187,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in blocks(batches):
-            rows, hit, row, items = _matches(data, offsets, files)
-            same = np.concatenate([[False], hit[:-1] & (row[1:] == row[:-1])]) if len(hit) else hit
-            first = np.flatnonzero(hit & ~same)
-            ends = np.flatnonzero(hit & ~np.concatenate([same[1:] & hit[1:], [False]])) + 1 if len(hit) else first
-            of = np.searchsorted(first, rows)
-            lengths = ends - first
-            spans = pa.StructArray.from_arrays([pa.array(first - rows[row[first]]), pa.array(lengths)], ["start", "length"])
+            spans = [set() for _ in offsets[1:]]
+            rows, hit, _, items = _matches(data, offsets, files, spans)
+            matches = [[{"item": item, "start": start, "length": length} for item, start, length in
+                        sorted(own, key=lambda x: (x[1], -x[2], x[0] or ""))] for own in spans]
             yield table(
                 doc_id=batch.column("doc_id"), n_words=np.diff(rows),
                 n_hit=np.diff(np.concatenate([[0], np.cumsum(hit)])[rows]),
-                longest=np.array([lengths[a:b].max(initial=0) for a, b in zip(of, of[1:])], np.int64),
-                matches=pa.ListArray.from_arrays(pa.array(of, pa.int32()), spans),
+                longest=np.array([max((x[2] for x in own), default=0) for own in spans], np.int64),
+                matches=pa.array(matches, MATCHES),
                 item_ids=pa.array([sorted(x for x in own if x is not None) for own in items], pa.list_(pa.string())))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         search, "doc_id long, n_words long, n_hit long, longest long, "
-                "matches array<struct<start: long, length: long>>, item_ids array<string>")
+                "matches array<struct<item: string, start: long, length: long>>, item_ids array<string>")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

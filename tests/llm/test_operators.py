@@ -161,6 +161,17 @@ def test_bigram_probabilities_sum_to_one(docs, texts):
         assert chance.sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_longest_benchmark_matches(spark):
+    # Made-up passages: those of two items stand side by side, and one item repeats a word.
+    one, two = " ".join(f"a{k}" for k in range(15)), " ".join(f"b{k}" for k in range(12))
+    items = spark.createDataFrame([("1", f"x {one} y"), ("2", f"{two} z"), ("3", "c " * 14)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"w {one} {two} w"), (2, "c " * 11), (3, one[:20])], "doc_id long, text string")
+    found = by_id(benchmark_leaks.benchmark_matches(docs, items))
+    assert [tuple(m) for m in found[1]["matches"]] == [("1", 1, 15), ("2", 16, 12)] and found[1]["longest"] == 15
+    assert ("3", 0, 11) in [tuple(m) for m in found[2]["matches"]] and found[2]["longest"] == 11
+    assert found[3]["matches"] == [] and found[3]["longest"] == 0
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_probabilities_equal_plain_counts(spark, order):
     # Made-up texts of few words, so that runs repeat.
