@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barwise.llm.benchmark_leaks import benchmark_matches
 from barwise.llm.main_text import main_texts
 from barwise.llm.near_duplicates import near_duplicates
+from barwise.llm.nearest_vectors import nearest
 from barwise.llm.ngram_model import score_texts
 from barwise.llm.packing import pack
 from barwise.llm import quality_rules
@@ -93,3 +94,9 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return main_texts(read_table(spark, tables, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, among all embeddings."""
+    found = nearest(read_table(spark, tables, "embeddings"), "embedding", F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
