@@ -119,8 +119,11 @@ class Search:
         return table(query=self.queries.ids, best=pa.ListArray.from_arrays(pa.array(ends, pa.int32()), best))
 
 
-def _blocks(vectors: DataFrame, folder: str, kind: str) -> DataFrame:
-    """Write the vectors as files of blocks; returns file, number of rows and vector length of each."""
+def _blocks(vectors: DataFrame, like: DataFrame, folder: str, kind: str) -> DataFrame:
+    """Write the vectors as files of blocks; returns file, number of rows and vector length of each.
+
+    ``like`` is a stored table of about the same size, or more.
+    """
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
 
@@ -145,8 +148,8 @@ def _blocks(vectors: DataFrame, folder: str, kind: str) -> DataFrame:
             yield block(width)
 
     # Few large blocks make the most of each file read; a part holds about one.
-    width = vectors.agg(F.sum(F.size("vector").cast("long"))).first()[0] or 0
-    parts = max(1, -(-width * np.dtype(kind).itemsize // BLOCK_BYTES))
+    entries = like.agg(F.sum(F.size("vector").cast("long"))).first()[0] or 0
+    parts = max(1, -(-entries * np.dtype(kind).itemsize // BLOCK_BYTES))
     return stored(vectors.repartition(parts).mapInArrow(write, "file string, n long, width long"), "blocks")
 
 
@@ -183,8 +186,8 @@ def nearest(vectors: DataFrame, column: str, queries: Column, k: int = 20) -> Da
             yield found.found()
 
     folder = new_folder(vectors.sparkSession, "vector-blocks")
-    left = _blocks(first, folder, kind).select(F.col("file").alias("queries"), F.col("n").alias("n_queries"), "width")
-    right = _blocks(others, folder, kind)
+    left = _blocks(first, first, folder, kind).select(F.col("file").alias("queries"), F.col("n").alias("n_queries"), "width")
+    right = _blocks(others, rows, folder, kind)
     tiles = left.join(right, "width").withColumn("strip", F.pmod(F.xxhash64("file"), F.lit(STRIPS)))
     found = (tiles.repartition("queries", "strip").sortWithinPartitions("queries")
              .mapInArrow(search, "query long, best array<struct<farness double, vec_id long>>")

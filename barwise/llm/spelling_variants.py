@@ -55,13 +55,12 @@ def _neighbours(words: DataFrame) -> DataFrame:
     both = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("turned")).select(
         "turned", F.concat(F.when(F.col("turned"), F.reverse("word")).otherwise(F.col("word")), F.lit(END)).alias("word"))
     size = F.length("word")
-    # The level at which a word of so many letters starts: at or above the middle.
+    # The last depth at which a word may leave the path to its own middle unchanged.
     middle = F.when(F.col("turned"), F.floor(size / 2)).otherwise(F.floor((size - 1) / 2))
-    start = lambda depth: F.array_max(F.filter(levels, lambda x: x["depth"] <= depth))["level"]
 
     # Every word gives the edges that its neighbours may need: those from just above its middle.
-    steps = both.select("turned", "word", F.explode(F.filter(levels, lambda x: (
-        x["level"] >= start(F.greatest(middle - 1, F.lit(0)))) & (x["depth"] < size))).alias("at"))
+    steps = both.select("turned", "word", size.alias("size"), middle.alias("middle")).select("turned", "word", F.explode(
+        F.filter(levels, lambda x: (x["below"] >= F.col("middle")) & (x["depth"] < F.col("size")))).alias("at"))
     edges = steps.select(
         F.col("at.level").alias("level"), _node("word", F.col("at.depth")).alias("node"),
         F.substring("word", F.col("at.depth") + 1, F.col("at.below") - F.col("at.depth")).alias("label"),
@@ -72,15 +71,17 @@ def _neighbours(words: DataFrame) -> DataFrame:
     edges = edges.groupBy("level", "node", "label", "child").agg(F.collect_set("next").alias("next"), F.max("near").alias("near"))
     edges.write.partitionBy("level").parquet(folder)
     edges = words.sparkSession.read.schema(edges.schema).parquet(folder)
-    starts = stored(both.withColumn("level", start(middle)), "starts")
-
-    states, found, last = None, [], len(depths) - 2
-    lowest = starts.agg(F.min("level")).first()[0]
-    for level in range(lowest, last + 1):
-        depth, width = depths[level], depths[level + 1] - depths[level]
+    starts = stored(both.withColumn("middle", middle), "starts")
+
+    states, found = None, []
+    lowest = starts.agg(F.min("middle")).first()[0]
+    for level, (depth, below) in enumerate(zip(depths, depths[1:])):
+        if below <= lowest:
+            continue
+        width = below - depth
         here = edges.where(F.col("level") == level).drop("level")
         # Words that start here join those still unchanged on their own path.
-        fresh = starts.where((F.col("level") <= level) & (size > depth)).select(
+        fresh = starts.where((F.col("middle") < below) & (size > depth)).select(
             "turned", "word", _node("word", F.lit(depth)).alias("node"))
         own = F.substring("word", depth + 1, width)
         tried = fresh.join(here, "node").where(F.col("label") != own)
