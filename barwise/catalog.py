@@ -26,7 +26,7 @@ from barwise.plans import ingest as ingest_jobs
 from barwise.plans.stores import BarStores, bars_by_name, load_quotes_to_stores as _load, run_stream_load
 from barwise.session import materialize, shared_dir
 from barwise.sources import tables as tab
-from barwise.sources.bar_table import BarTable, create_bar_tables as _create_tables
+from barwise.sources.bar_table import BarTable
 from barwise.sources.topic import append_to_cache, copy_table, response_stream, topic_stream
 from barwise.streaming import jobs as stream
 
@@ -41,12 +41,12 @@ def _store(spark, tables):
 
 
 def _messages(spark, tables):
-    """The topic, dealt over the cores where it landed as fewer files than cores."""
-    return tab.spread(tab.read_messages(spark, tables))
+    """The topic, dealt over the cores where it is small."""
+    return tab.spread(tab.read_messages(spark, tables), _messages_path(tables))
 
 
 def _responses(spark, tables):
-    return tab.spread(tab.read_responses(spark, tables))
+    return tab.spread(tab.read_responses(spark, tables), tab.table_path(tables, "quote_responses"))
 
 
 def _deliveries(spark, tables):
@@ -286,11 +286,15 @@ def approx_distinct_bars(spark: SparkSession, tables: str) -> DataFrame:
 # ---- keyed stores ------------------------------------------------------------------------
 
 def create_bar_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Create the namespace and both keyed bar tables if absent (idempotent)."""
-    work = shared_dir(spark, "bar_tables")
-    _create_tables(spark, work)
-    _create_tables(spark, work)
-    return spark.sql("SHOW TABLES IN quotes")
+    """Create both keyed bar tables, load the earlier history of each and count its bars.
+
+    Creating and loading them again changes nothing.
+    """
+    root = shared_dir(spark, "bar_tables")
+    for _ in range(2):
+        stores = BarStores(spark, root)
+        stores.seed(_store(spark, tables), tab.read_ledger_bars(spark, tables))
+    return stores.combined().groupBy(F.concat(F.lit("bars_"), "store").alias("table")).agg(F.count("*").alias("n_bars"))
 
 
 def upsert_latest(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,12 +72,11 @@ def refresh_report(spark: SparkSession, messages: DataFrame, store_bars: DataFra
     """Rerunnable report refresh.
 
     Loads every message into the last-write store at ``store_path``
-    (seeded with ``store_bars`` when empty), recomputes the per-symbol
+    (seeded once with ``store_bars``), recomputes the per-symbol
     report from the full history and overwrites the report table.
     """
     table = BarTable(spark, store_path, "last")
-    if not table.read().take(1):
-        table.seed(store_bars)
+    table.seed(store_bars)
     table.merge(delivery_order_columns(deliveries_of(strict_entries(messages))))
     return _overwrite(symbol_report(table.bars()), f"{out.rstrip('/')}/symbol_report")
 

@@ -11,8 +11,6 @@ two store writes and is run again ends with the same rows.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 from barwise.operators.decode import deliveries_of, rejects_of, strict_entries
 from barwise.operators.merge import LOAD_QUOTES_TO_STORES_SQL, delivery_order_columns
 from barwise.schemas import REJECTS, VALUE_COLUMNS
-from barwise.sources.bar_table import BarTable, create_bar_tables, register_dates
-from barwise.sources.tables import create_marker, path_exists
+from barwise.sources.bar_table import BarTable, create_bar_tables, name_for
+from barwise.sources.tables import path_exists
 from barwise.sources.topic import topic_stream
 
 
@@ -32,23 +30,17 @@ class BarStores:
         """``namespace`` holds the tables' names; by default each root has its own."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.namespace = namespace or f"quotes_{zlib.crc32(self.root.encode()):08x}"
-        locations = create_bar_tables(spark, self.root, self.namespace)
-        self.latest = BarTable(spark, locations["latest"], "last")
-        self.first = BarTable(spark, locations["first"], "first")
+        self.namespace = namespace or name_for(self.root, "quotes")
+        names = create_bar_tables(spark, self.root, self.namespace)
+        self.latest = BarTable(spark, f"{self.root}/bars_latest", "last", names["latest"])
+        self.first = BarTable(spark, f"{self.root}/bars_first", "first", names["first"])
         self.rejects_path = f"{self.root}/rejects"
 
     def seed(self, store_bars: DataFrame | None = None, ledger_bars: DataFrame | None = None) -> None:
-        """Load earlier history into tables that do not hold theirs yet.
-
-        A marker written last records a whole seed; one that stopped is done again.
-        """
+        """Load earlier history into the tables that do not hold theirs yet."""
         for table, bars in ((self.latest, store_bars), (self.first, ledger_bars)):
-            marker = f"{table.path}_seeded"
-            if bars is not None and not path_exists(self.spark, marker):
+            if bars is not None:
                 table.seed(bars)
-                create_marker(self.spark, marker)
-        register_dates(self.spark, self.namespace)
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         """Quarantine the rejects of one batch; running the batch again replaces them."""
@@ -102,7 +94,6 @@ def run_stream_load(spark: SparkSession, stores: BarStores, messages_location: s
                  .trigger(availableNow=True).start())
         try:
             query.awaitTermination()
-            register_dates(spark, stores.namespace)
             return
         except Exception:
             attempt += 1

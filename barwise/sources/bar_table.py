@@ -1,153 +1,154 @@
-"""Keyed bar tables on Parquet: one row per (symbol, ts), partitioned by trade date.
-
-Parquet has no MERGE, so a merge rewrites only the dates it touches: they are
-read, resolved with the new rows by the table's conflict rule, and replaced;
-other dates are never opened.  Each row keeps the delivery order of the values
-it holds, so a later batch that carries an older delivery cannot overwrite a
-newer one and replaying a batch changes nothing.
-
-There is one writer per table.  Replacing a date removes its old files before
-the new ones are in place, so the new rows are first written whole to a staging
-folder beside the table.  A job that stops while dates are being replaced loses
-nothing: the next read finds the staged rows and finishes the replacement.
+"""Keyed bar tables: one row per (symbol, ts), partitioned by trade date, read by name.
+
+The catalog says which folder holds a date.  A merge reads the dates it touches, resolves
+them with the new rows by the table's conflict rule, writes each once to a new folder and
+then points the date to it.  Whoever reads a date gets its old rows or its new ones, a
+merge that stops half-way leaves both whole, and reading never writes.  Other dates are
+not opened.
+
+Each row keeps the delivery order of the values it holds, so a later batch that carries an
+older delivery cannot overwrite a newer one, and replaying a batch changes nothing.
+
+A table has one writer at a time and lives as long as its catalog: use a persistent one (a
+Hive metastore) where it must outlast the session.  Folders that no date points to any more
+stay until their owner removes them, as plans made earlier may still read them.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.merge import KEY, order_key, resolve, seeded
 from barwise.schemas import BAR_TABLE, ORDER_COLUMNS, VALUE_COLUMNS
-from barwise.sources.tables import child_paths, create_marker, file_system, path_exists
 
 TABLE_COLUMNS = [f.name for f in BAR_TABLE.fields]
 DATE_COLUMN = "trade_date"
+SEEDED = "bars.seeded"
+
+
+def name_for(location: str, prefix: str) -> str:
+    """A name that is always the same for a location."""
+    return f"{prefix}_{zlib.crc32(location.rstrip('/').encode()):08x}"
 
 
 def create_bar_tables(spark: SparkSession, root: str, namespace: str = "quotes") -> dict[str, str]:
     """Create the namespace and both keyed bar tables if absent; idempotent.
 
-    Returns the locations of the last-write (``latest``) and first-write
-    (``first``) tables.
+    Returns the names of the last-write (``latest``) and first-write (``first``) tables.
     """
     root = root.rstrip("/")
-    locations = {"latest": f"{root}/bars_latest", "first": f"{root}/bars_first"}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BAR_TABLE.fields)
-    for name, loc in locations.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.bars_{name} ({cols}) USING parquet "
-                  f"PARTITIONED BY ({DATE_COLUMN}) LOCATION '{loc}'")
-    return locations
+    names = {"latest": f"{namespace}.bars_latest", "first": f"{namespace}.bars_first"}
+    for kind, name in names.items():
+        _create(spark, name, f"{root}/bars_{kind}")
+    return names
 
 
-def register_dates(spark: SparkSession, namespace: str) -> None:
-    """Make all dates on disk visible to queries that read the tables by name."""
-    for name in ("latest", "first"):
-        spark.sql(f"MSCK REPAIR TABLE {namespace}.bars_{name}")
-        spark.catalog.refreshTable(f"{namespace}.bars_{name}")
+def _create(spark: SparkSession, name: str, location: str) -> None:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BAR_TABLE.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"PARTITIONED BY ({DATE_COLUMN}) LOCATION '{location}'")
 
 
 class BarTable:
-    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``."""
+    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``.
+
+    It is created if absent, under ``name`` or else a name made from its location.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, policy: str):
+    def __init__(self, spark: SparkSession, path: str, policy: str, name: str | None = None):
         if policy not in ("last", "first"):
             raise ValueError(f"unknown conflict policy: {policy}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.policy = policy
-        self._staging = f"{self.path}_staging"
+        self.name = name or f"default.{name_for(self.path, 'bars')}"
+        _create(spark, self.name, self.path)
 
     def read(self) -> DataFrame:
-        """All rows with their order columns and date partition (empty before the first write)."""
-        for staged in child_paths(self.spark, self._staging):
-            if path_exists(self.spark, f"{staged}/_SUCCESS") and not path_exists(self.spark, f"{staged}/_REPLACED"):
-                self._replace_dates(staged)
-                create_marker(self.spark, f"{staged}/_REPLACED")
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], BAR_TABLE)
-        return self.spark.read.schema(BAR_TABLE).parquet(self.path)
+        """All rows with their order columns and date partition."""
+        return self.spark.table(self.name)
 
     def bars(self) -> DataFrame:
         """The table as typed bars."""
         return self.read().select(*KEY, *VALUE_COLUMNS)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        # Adaptive execution splits large dates over several writers and joins small ones.
-        (rows.select(*TABLE_COLUMNS).hint("rebalance", F.col(DATE_COLUMN))
-         .sortWithinPartitions(DATE_COLUMN, "symbol", "ts")
-         .write.mode("append").partitionBy(DATE_COLUMN).parquet(path))
-
-    def _replace_dates(self, staged: str) -> None:
-        (self.spark.read.schema(BAR_TABLE).parquet(staged)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DATE_COLUMN).parquet(self.path))
-
     def seed(self, bars: DataFrame) -> None:
-        """Load bars of an earlier store as unordered rows (older than any delivery).
+        """Load the bars of an earlier store, which count as older than any delivery, once.
 
-        Seeding again, also after a seed that stopped half-way, changes nothing.
+        The table notes a whole seed among its properties; one that stopped is done again.
         """
-        self.merge(seeded(bars))
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == SEEDED)
+        if noted.isEmpty():
+            self.merge(seeded(bars))
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{SEEDED}' = 'true')")
+
+    def _incoming(self, updates: DataFrame) -> DataFrame:
+        rows = resolve(updates.select(*KEY, *VALUE_COLUMNS, *ORDER_COLUMNS), self.policy)
+        return rows.withColumn(DATE_COLUMN, F.to_date("ts")).persist()
 
     def _touched_dates(self, rows: DataFrame) -> list:
         # One value per trading date in the batch: a few thousand at most.
         return [r[0] for r in rows.select(DATE_COLUMN).distinct().collect()]
 
+    @staticmethod
+    def _laid_out(rows: DataFrame) -> DataFrame:
+        # Adaptive execution splits large dates over several writers and joins small ones.
+        return (rows.select(*TABLE_COLUMNS).hint("rebalance", F.col(DATE_COLUMN))
+                .sortWithinPartitions(DATE_COLUMN, "symbol", "ts"))
+
+    def _point(self, date, folder: str) -> None:
+        """Let the catalog take a date's rows from another folder."""
+        part = f"PARTITION ({DATE_COLUMN} = '{date}')"
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {self.name} {part} SET LOCATION '{folder}'")
+
+    def _replace(self, incoming: DataFrame, dates: list) -> None:
+        held = self.read().where(F.col(DATE_COLUMN).isin(dates))
+        merged = resolve(held.unionByName(incoming).drop(DATE_COLUMN), self.policy)
+        folder = f"{self.path}/merge-{uuid.uuid4().hex[:12]}"
+        self._laid_out(merged.withColumn(DATE_COLUMN, F.to_date("ts"))).write.partitionBy(DATE_COLUMN).parquet(folder)
+        for date in sorted(dates):
+            self._point(date, f"{folder}/{DATE_COLUMN}={date}")
+        self.spark.catalog.refreshTable(self.name)
+
     def merge(self, updates: DataFrame) -> None:
         """Merge ordered rows (bars plus order columns) into the table.
 
         Only the dates the updates touch are read and rewritten.
         """
-        upd = resolve(updates.select(*KEY, *VALUE_COLUMNS, *ORDER_COLUMNS), self.policy) \
-            .withColumn(DATE_COLUMN, F.to_date("ts")).persist()
+        incoming = self._incoming(updates)
         try:
-            dates = self._touched_dates(upd)
-            if not dates:
-                return
-            existing = self.read().where(F.col(DATE_COLUMN).isin(dates)).drop(DATE_COLUMN)
-            if not child_paths(self.spark, self.path):
-                # The table holds nothing yet that a stop could lose.
-                self._write(upd, self.path)
-                return
-            merged = resolve(existing.unionByName(upd.drop(DATE_COLUMN)), self.policy)
-            staged = f"{self._staging}/{uuid.uuid4().hex}"
-            self._write(merged.withColumn(DATE_COLUMN, F.to_date("ts")), staged)
-            self._replace_dates(staged)
-            # Without its success file the folder no longer counts as staged; then it can go.
-            for path, whole in ((f"{staged}/_SUCCESS", False), (staged, True)):
-                fs, hpath = file_system(self.spark, path)
-                fs.delete(hpath, whole)
+            dates = self._touched_dates(incoming)
+            if dates:
+                self._replace(incoming, dates)
         finally:
-            upd.unpersist()
+            incoming.unpersist()
 
     def insert_absent(self, updates: DataFrame) -> None:
-        """First-write load: append the keys the table lacks.
+        """First-write load: append the keys that the table lacks, and write no others.
 
-        Keys already present are left alone, except a key whose stored
-        value came from a delivery later in order than one in ``updates``
-        (a batch that arrived out of order); those dates are rewritten so
-        that the result does not depend on how deliveries were batched.
+        Only where a batch brings an earlier delivery of a key that another batch added are
+        its dates rewritten, so that the result does not depend on how deliveries were batched.
         """
         if self.policy != "first":
             raise ValueError("insert_absent is the first-write rule")
-        upd = resolve(updates.select(*KEY, *VALUE_COLUMNS, *ORDER_COLUMNS), "first") \
-            .withColumn(DATE_COLUMN, F.to_date("ts")).persist()
+        incoming = self._incoming(updates)
         try:
-            dates = self._touched_dates(upd)
+            dates = self._touched_dates(incoming)
             if not dates:
                 return
-            existing = self.read().where(F.col(DATE_COLUMN).isin(dates))
-            fresh = upd.join(existing.select(*KEY), KEY, "left_anti")
-            self._write(fresh, self.path)
-            held = existing.select(*KEY, order_key().alias("_held"))
-            earlier = (upd.join(held, KEY)
-                       .where(F.col("_held.delivered") == F.lit(1))
-                       .where(order_key() < F.col("_held")))
-            if earlier.take(1):
-                self.merge(earlier.drop("_held", DATE_COLUMN))
+            held = self.read().where(F.col(DATE_COLUMN).isin(dates)).select(*KEY, order_key().alias("_held"))
+            earlier = incoming.join(held, KEY).where("_held.delivered = 1").where(order_key() < F.col("_held"))
+            if earlier.isEmpty():
+                fresh = incoming.join(held, KEY, "left_anti")
+                self._laid_out(fresh).write.mode("append").insertInto(self.name)
+                self.spark.catalog.refreshTable(self.name)
+            else:
+                self._replace(incoming, dates)
         finally:
-            upd.unpersist()
+            incoming.unpersist()

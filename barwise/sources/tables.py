@@ -54,18 +54,20 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt:
     df.write.format(fmt).mode(mode).options(**opts).save()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, location: str) -> DataFrame:
+    """Deal a small table that landed as one or two files over the cluster's cores.
 
-    Document parsing is the costly per-row step, and a topic landed as a
-    few large files would otherwise be parsed by a few tasks.  A scan that
-    already has enough partitions (any large table) is returned unchanged,
-    so no shuffle is added at scale.
+    Parsing documents is the costly step, and Spark cannot cut a small file.  A table larger
+    than one input split is returned as it is: its splits follow ``spark.sql.files.*``, and no
+    document of it is shuffled before it is parsed.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    fs, hpath = file_system(spark, location)
+    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    if fs.getContentSummary(hpath).getLength() > split:
         return df
-    return df.repartition(target)
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -100,12 +102,6 @@ def child_paths(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that records a finished step."""
-    fs, hpath = file_system(spark, path)
-    fs.create(hpath).close()
-
-
 def read_snapshot_at(spark: SparkSession, path: str) -> DataFrame:
     """The response cache at a location, one row per symbol.
 

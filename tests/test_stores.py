@@ -136,11 +136,30 @@ def test_insert_absent_into_a_plain_table(spark, sf001, workdir):
     assert got.exceptAll(merge.first_bars(d)).count() == 0
 
 
-def test_interrupted_seed_is_done_again(spark, workdir):
+def _stopped(*_):
+    raise RuntimeError("stopped (made up for the test)")
+
+
+def _stop_at_second_date(monkeypatch):
+    """Let a merge point the first of its dates to the new rows and then stop."""
+    point, pointed = BarTable._point, []
+
+    def once(table, date, folder):
+        if pointed:
+            _stopped()
+        pointed.append(date)
+        point(table, date, folder)
+
+    monkeypatch.setattr(BarTable, "_point", once)
+
+
+def test_interrupted_seed_is_done_again(spark, workdir, monkeypatch):
     store = bars(spark, [("AAA", KEY_BAR, 7.0), ("BBB", "2024-01-03 09:35:00", 8.0)])
-    # A seed that stopped half-way: folders exist and hold some of the rows.
-    BarStores(spark, workdir).latest.seed(store.where("symbol = 'AAA'"))
-    os.makedirs(f"{workdir}/bars_first/_temporary")
+    with monkeypatch.context() as patched:
+        _stop_at_second_date(patched)
+        with pytest.raises(RuntimeError):
+            BarStores(spark, workdir).seed(store)
+    assert BarStores(spark, workdir).latest.bars().count() == 1
     for _ in range(2):
         stores = BarStores(spark, workdir)
         stores.seed(store, store)
@@ -150,22 +169,44 @@ def test_interrupted_seed_is_done_again(spark, workdir):
     assert spark.table(f"{stores.namespace}.bars_first").count() == 2
 
 
-def test_stop_while_dates_are_replaced_loses_nothing(spark, workdir, monkeypatch):
+def test_report_after_an_interrupted_seed(spark, workdir, monkeypatch):
+    from barwise.plans.analysis import refresh_report
+    store = bars(spark, [("AAA", f"2024-01-0{day} 09:30:00", 7.0 + day) for day in (2, 3, 4)])
+    none = messages(spark, [_doc("10")]).where("false")
+    with monkeypatch.context() as patched:
+        _stop_at_second_date(patched)
+        with pytest.raises(RuntimeError):
+            refresh_report(spark, none, store, f"{workdir}/bars", workdir)
+    assert refresh_report(spark, none, store, f"{workdir}/bars", workdir).first()["n_bars"] == 3
+
+
+def test_a_stopped_merge_leaves_old_or_new_dates(spark, workdir, monkeypatch):
     table = BarTable(spark, f"{workdir}/t", "last")
-    table.seed(bars(spark, [("AAA", KEY_BAR, 7.0), ("BBB", KEY_BAR, 8.0)]))
-    update = merge.delivery_order_columns(decode.decode_deliveries(messages(spark, [_doc("10")])))
+    days = ["2024-01-02 09:30:00", "2024-01-03 09:30:00"]
+    table.seed(bars(spark, [(symbol, day, 7.0) for symbol in ("AAA", "BBB") for day in days]))
+    update = merge.delivery_order_columns(decode.decode_deliveries(messages(
+        spark, [quote_doc("AAA", [(day, ["10", "12", "9", "10", "100"]) for day in days])])))
 
-    def stop(self, staged):
-        # The date's old files are gone and the new ones not in place yet.
-        date = f"{workdir}/t/trade_date=2024-01-02"
-        for f in os.listdir(date):
-            os.remove(f"{date}/{f}")
-        raise RuntimeError("stopped (made up for the test)")
+    def closes():
+        return sorted((str(r["ts"]), r["symbol"], r["close"]) for r in BarTable(spark, f"{workdir}/t", "last").bars().collect())
 
     with monkeypatch.context() as patched:
-        patched.setattr(BarTable, "_replace_dates", stop)
+        _stop_at_second_date(patched)
         with pytest.raises(RuntimeError):
             table.merge(update)
-    for _ in range(2):
-        again = BarTable(spark, f"{workdir}/t", "last")
-        assert collect_sorted(again.bars(), "symbol", "close") == [("AAA", 10.0), ("BBB", 8.0)]
+    assert closes() == [(days[0], "AAA", 10.0), (days[0], "BBB", 7.0), (days[1], "AAA", 7.0), (days[1], "BBB", 7.0)]
+    table.merge(update)
+    assert closes() == [(day, symbol, close) for day in days for symbol, close in (("AAA", 10.0), ("BBB", 7.0))]
+
+
+def test_a_merge_writes_touched_dates_once_and_reading_writes_nothing(spark, workdir):
+    def files():
+        return {os.path.join(top, f) for top, _, names in os.walk(workdir) for f in names if f.endswith(".parquet")}
+
+    table = BarTable(spark, f"{workdir}/t", "last")
+    table.seed(bars(spark, [("AAA", KEY_BAR, 7.0), ("AAA", "2024-01-03 09:30:00", 8.0)]))
+    before = files()
+    assert table.bars().count() == 2 and files() == before
+    table.merge(merge.delivery_order_columns(decode.decode_deliveries(messages(spark, [_doc("10")]))))
+    assert len(files() - before) == 1 and before < files()
+    assert len(table.read().inputFiles()) == 2
