@@ -3,10 +3,14 @@ moving average and trend slope."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.operators.series import bar_analytics
+from barwise.operators.series import MOVING_WINDOW, bar_analytics
 from barwise.operators.trend import holdout_split, trend_fit
 
 
@@ -30,6 +34,80 @@ def symbol_report(bars: DataFrame) -> DataFrame:
                     "slope"))
 
 
+class RunningReport:
+    """One symbol's report while the summaries of its trading dates change one at a time.
+
+    A change takes the date's old share out of the totals and adds its new one, so its cost
+    does not depend on how long the history is.
+    """
+
+    def __init__(self):
+        self.dates: list[date] = []
+        self.held: dict[date, dict] = {}
+        self.n_bars = self.n_returns = 0
+        self.returns = 0.0
+
+    def _add_shares(self, dates: Iterable[date], sign: int) -> None:
+        """Add or take out what the dates hold, with the return from the last close before each."""
+        for day in dates:
+            own, at = self.held[day], bisect_left(self.dates, day) - 1
+            while at >= 0 and self.held[self.dates[at]]["last_close"] is None:
+                at -= 1
+            carried = self.held[self.dates[at]]["last_close"] if at >= 0 else None
+            self.n_bars += sign * own["n_bars"]
+            self.n_returns += sign * own["n_returns"]
+            self.returns += sign * (own["returns"] or 0.0)
+            if carried:
+                # Bars before a date's first close repeat the carried one: returns of 0.
+                self.n_returns += sign * (own["n_before_close"] + (own["first_close"] is not None))
+                if own["first_close"] is not None:
+                    self.returns += sign * (own["first_close"] / carried - 1)
+
+    def change(self, summary: dict) -> None:
+        """Take a new summary of a date in place of the one before, if any."""
+        day = summary["date"]
+        at = bisect_left(self.dates, day)
+        known = day in self.held
+        # The next date with a close, and those before it, have a return that starts from this one.
+        end = at + known
+        while end < len(self.dates) and self.held[self.dates[end]]["last_close"] is None:
+            end += 1
+        touched = self.dates[at:end + 1]
+        self._add_shares(touched, -1)
+        if not known:
+            self.dates.insert(at, day)
+            touched.append(day)
+        self.held[day] = summary
+        self._add_shares(touched, 1)
+
+    def row(self) -> dict:
+        closes: list[float | None] = []
+        for day in reversed(self.dates):
+            closes += self.held[day]["latest"]
+            if len(closes) >= MOVING_WINDOW:
+                break
+        closes = closes[:MOVING_WINDOW]
+        whole = len(closes) == MOVING_WINDOW and None not in closes
+        return {"n_bars": self.n_bars, "last_ts": self.held[self.dates[-1]]["last_ts"],
+                "mean_return": self.returns / self.n_returns if self.n_returns else None,
+                "last_moving_avg": sum(closes) / MOVING_WINDOW if whole else None}
+
+
+def reports_by_day(summaries: Iterable[dict], days: Iterable[date]) -> Iterator[dict]:
+    """A symbol's report after each of the ascending ``days``, from its dates' summaries.
+
+    A summary has the day from which it holds (``since``), its date, and what the bars of the
+    date add to a report.
+    """
+    left = sorted(summaries, key=lambda s: (s["since"], s["date"]), reverse=True)
+    report = RunningReport()
+    for day in days:
+        while left and left[-1]["since"] <= day:
+            report.change(left.pop())
+        if report.dates:
+            yield {"day": day, **report.row()}
+
+
 def symbol_report_sql(bars: str) -> str:
     """DuckDB statement of the same report over a statement of the input bars,
     used by the tests as an independent statement of the result."""

@@ -7,6 +7,7 @@ rows the caller asked for, read back from the written tables.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +15,13 @@ from barwise.functions.values import utc_date
 from barwise.operators.decode import strict_entries, deliveries_of
 from barwise.operators.merge import delivery_order_columns
 from barwise.operators.monitoring import bar_faults
-from barwise.operators.report import symbol_report
+from barwise.operators.report import reports_by_day, symbol_report
 from barwise.operators.series import MOVING_WINDOW, bar_analytics, describe_bars, latest_rows, mean_return
 from barwise.session import materialize
 from barwise.operators.trend import holdout_split, prediction_series, trend_fit, trend_predict
 from barwise.schemas import ORDER_COLUMNS
 from barwise.sources.bar_table import BarTable
+from barwise.sources.dated_table import name_for
 
 
 def _overwrite(df: DataFrame, path: str) -> DataFrame:
@@ -113,14 +115,13 @@ def _date_summaries(versions: DataFrame) -> DataFrame:
     bars = (valid.withColumn("_c", known.over(in_date))
             .withColumn("_previous", known.over(in_date.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("_return", F.try_divide("_c", "_previous") - 1))
-    summaries = bars.groupBy("symbol", "date", "since").agg(
+    return bars.groupBy("symbol", "date", "since").agg(
         F.count("*").alias("n_bars"), F.max("ts").alias("last_ts"),
         F.sum("_return").alias("returns"), F.count("_return").alias("n_returns"),
         F.count_if(F.col("_c").isNull()).alias("n_before_close"),
         F.min_by("_c", F.when(F.col("_c").isNotNull(), F.col("ts"))).alias("first_close"),
         F.max_by("_c", "ts").alias("last_close"),
-        F.slice(F.sort_array(F.collect_list(F.struct("ts", "close")), asc=False), 1, MOVING_WINDOW).alias("latest"))
-    return summaries.withColumn("until", F.lead("since").over(Window.partitionBy("symbol", "date").orderBy("since")))
+        F.slice(F.sort_array(F.collect_list(F.struct("ts", "close")), asc=False), 1, MOVING_WINDOW)["close"].alias("latest"))
 
 
 def daily_reports(store_bars: DataFrame, deliveries: DataFrame, days: DataFrame) -> DataFrame:
@@ -128,58 +129,49 @@ def daily_reports(store_bars: DataFrame, deliveries: DataFrame, days: DataFrame)
 
     A bar's value after day d is its last delivery on or before d (or the
     store value).  Bars are summarised per trading date, anew only for days
-    that change a bar of the date; each report day then combines one summary
-    per date.  Columns: day, symbol, n_bars, last_ts, mean_return,
-    last_moving_avg.  ``days`` (column ``_day``) are the report days.
+    that change a bar of the date; running totals per symbol then take each
+    new summary in place of the old one, so the work grows with the changes.
+    Columns: day, symbol, n_bars, last_ts, mean_return, last_moving_avg.
+    ``days`` (column ``_day``) are the report days.
     """
-    # The first and last report day: two scalars.
-    first, last = days.agg(F.min("_day"), F.max("_day")).first()
-    if first is None:
-        return store_bars.sparkSession.createDataFrame(
-            [], "day date, symbol string, n_bars bigint, last_ts timestamp_ntz, "
-                "mean_return double, last_moving_avg double")
-    summaries = materialize(_date_summaries(_close_versions(store_bars, deliveries, F.lit(first))))
-    until = F.coalesce(F.date_sub("until", 1), F.lit(last))
-    by_day = summaries.withColumn("day", F.explode(F.sequence("since", until))).join(
-        days.withColumnRenamed("_day", "day"), "day", "left_semi")
-    dates = Window.partitionBy("day", "symbol").orderBy("date")
-    carried = F.last("last_close", ignorenulls=True).over(dates.rowsBetween(Window.unboundedPreceding, -1))
-    # Bars before a date's first close repeat the carried close: returns of 0.
-    joined = (by_day.withColumn("_carried", F.nullif(carried, F.lit(0.0)))
-              .withColumn("_first_return", F.col("first_close") / F.col("_carried") - 1)
-              .withColumn("_n_carried", F.when(F.col("_carried").isNull(), 0).otherwise(
-                  F.col("n_before_close") + F.col("first_close").isNotNull().cast("int")))
-              .withColumn("_latest", F.slice(F.flatten(F.reverse(F.collect_list("latest").over(
-                  dates.rowsBetween(1 - MOVING_WINDOW, 0)))), 1, MOVING_WINDOW)))
-    reports = joined.groupBy("day", "symbol").agg(
-        F.sum("n_bars").alias("n_bars"), F.max("last_ts").alias("last_ts"),
-        F.try_divide(F.sum(F.coalesce("returns", F.lit(0.0)) + F.coalesce("_first_return", F.lit(0.0))),
-                     F.sum(F.col("n_returns") + F.col("_n_carried"))).alias("mean_return"),
-        F.max_by("_latest", "date").alias("_latest"))
-    closes = F.filter("_latest", lambda bar: bar["close"].isNotNull())
-    total = F.aggregate(closes, F.lit(0.0), lambda so_far, bar: so_far + bar["close"])
-    return reports.select("day", "symbol", "n_bars", "last_ts", "mean_return", F.when(
-        F.size(closes) == MOVING_WINDOW, total / MOVING_WINDOW).alias("last_moving_avg"))
+    # One value per day of the topic.
+    report_days = sorted(r[0] for r in days.distinct().collect())
+    schema = "day date, symbol string, n_bars bigint, last_ts timestamp_ntz, mean_return double, last_moving_avg double"
+    if not report_days:
+        return store_bars.sparkSession.createDataFrame([], schema)
+    summaries = _date_summaries(_close_versions(store_bars, deliveries, F.lit(report_days[0])))
+
+    def replay(group: pa.Table) -> pa.Table:
+        symbol = group["symbol"][0].as_py()
+        rows = [{"symbol": symbol, **row} for row in reports_by_day(group.to_pylist(), report_days)]
+        return pa.Table.from_pylist(rows, pa.schema([
+            ("day", pa.date32()), ("symbol", pa.string()), ("n_bars", pa.int64()), ("last_ts", pa.timestamp("us")),
+            ("mean_return", pa.float64()), ("last_moving_avg", pa.float64())]))
+
+    # A symbol has one row per trading date and day on which it changed, however many bars it has.
+    return summaries.groupBy("symbol").applyInArrow(replay, schema)
 
 
 def report_refresh_cycles(spark: SparkSession, messages: DataFrame, store_bars: DataFrame,
                           out: str) -> DataFrame:
     """Replay the report refresh day by day over the topic.
 
-    Every day's report is written as its own partition of the report
-    history (a rerun overwrites each day's partition), and the current
-    report table is overwritten with each day's report in turn.
+    All days are computed and written in one job, each as its own partition of the report
+    history (a rerun overwrites them).  The current report is a table named after its
+    location; it is pointed to each day's report in turn, which copies nothing.
     """
     out = out.rstrip("/")
     days = messages.select(utc_date(F.col("timestamp")).alias("_day")).distinct()
     reports = daily_reports(store_bars, deliveries_of(strict_entries(messages)), days)
     (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out}/report_history"))
-    history = spark.read.parquet(f"{out}/report_history")
-    # One value per report day, in order; each day's report replaces the one before.
+    history = spark.read.schema(reports.schema).parquet(f"{out}/report_history")
+    name = name_for(out, "report")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in reports.schema.fields if f.name != "day")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{out}/report'")
     for (day,) in history.select("day").distinct().orderBy("day").collect():
-        history.where(F.col("day") == F.lit(day)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static").parquet(f"{out}/report")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{out}/report_history/day={day}'")
+    spark.catalog.refreshTable(name)
     return history.select("day", "symbol", "n_bars", "last_ts", "mean_return", "last_moving_avg")
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from barwise.operators.decode import deliveries_of, rejects_of, strict_entries
 from barwise.operators.merge import LOAD_QUOTES_TO_STORES_SQL, delivery_order_columns
 from barwise.schemas import REJECTS, VALUE_COLUMNS
-from barwise.sources.bar_table import BarTable, create_bar_tables, name_for
+from barwise.sources.bar_table import create_bar_tables
+from barwise.sources.dated_table import name_for
 from barwise.sources.tables import path_exists
 from barwise.sources.topic import topic_stream
 
@@ -31,9 +32,7 @@ class BarStores:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace or name_for(self.root, "quotes")
-        names = create_bar_tables(spark, self.root, self.namespace)
-        self.latest = BarTable(spark, f"{self.root}/bars_latest", "last", names["latest"])
-        self.first = BarTable(spark, f"{self.root}/bars_first", "first", names["first"])
+        self.latest, self.first = create_bar_tables(spark, self.root, self.namespace)
         self.rejects_path = f"{self.root}/rejects"
 
     def seed(self, store_bars: DataFrame | None = None, ledger_bars: DataFrame | None = None) -> None:

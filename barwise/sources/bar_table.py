@@ -1,77 +1,42 @@
 """Keyed bar tables: one row per (symbol, ts), partitioned by trade date, read by name.
 
-The catalog says which folder holds a date.  A merge reads the dates it touches, resolves
-them with the new rows by the table's conflict rule, writes each once to a new folder and
-then points the date to it.  Whoever reads a date gets its old rows or its new ones, a
-merge that stops half-way leaves both whole, and reading never writes.  Other dates are
-not opened.
-
-Each row keeps the delivery order of the values it holds, so a later batch that carries an
-older delivery cannot overwrite a newer one, and replaying a batch changes nothing.
-
-A table has one writer at a time and lives as long as its catalog: use a persistent one (a
-Hive metastore) where it must outlast the session.  Folders that no date points to any more
-stay until their owner removes them, as plans made earlier may still read them.
+A merge reads the dates it touches, resolves them with the new rows by the table's conflict
+rule and replaces them; other dates are not opened.  Each row keeps the delivery order of
+the values it holds, so a later batch that carries an older delivery cannot overwrite a
+newer one, and replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.merge import KEY, order_key, resolve, seeded
 from barwise.schemas import BAR_TABLE, ORDER_COLUMNS, VALUE_COLUMNS
+from barwise.sources.dated_table import DatedTable
 
-TABLE_COLUMNS = [f.name for f in BAR_TABLE.fields]
-DATE_COLUMN = "trade_date"
 SEEDED = "bars.seeded"
 
 
-def name_for(location: str, prefix: str) -> str:
-    """A name that is always the same for a location."""
-    return f"{prefix}_{zlib.crc32(location.rstrip('/').encode()):08x}"
-
-
-def create_bar_tables(spark: SparkSession, root: str, namespace: str = "quotes") -> dict[str, str]:
+def create_bar_tables(spark: SparkSession, root: str, namespace: str = "quotes") -> tuple[BarTable, BarTable]:
     """Create the namespace and both keyed bar tables if absent; idempotent.
 
-    Returns the names of the last-write (``latest``) and first-write (``first``) tables.
+    Returns the last-write table ``bars_latest`` and the first-write table ``bars_first``.
     """
     root = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
-    names = {"latest": f"{namespace}.bars_latest", "first": f"{namespace}.bars_first"}
-    for kind, name in names.items():
-        _create(spark, name, f"{root}/bars_{kind}")
-    return names
-
-
-def _create(spark: SparkSession, name: str, location: str) -> None:
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BAR_TABLE.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-              f"PARTITIONED BY ({DATE_COLUMN}) LOCATION '{location}'")
+    return (BarTable(spark, f"{root}/bars_latest", "last", f"{namespace}.bars_latest"),
+            BarTable(spark, f"{root}/bars_first", "first", f"{namespace}.bars_first"))
 
 
-class BarTable:
-    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``.
-
-    It is created if absent, under ``name`` or else a name made from its location.
-    """
+class BarTable(DatedTable):
+    """A keyed bar table at a location, with a conflict rule of ``last`` or ``first``."""
 
     def __init__(self, spark: SparkSession, path: str, policy: str, name: str | None = None):
         if policy not in ("last", "first"):
             raise ValueError(f"unknown conflict policy: {policy}")
-        self.spark = spark
-        self.path = path.rstrip("/")
+        super().__init__(spark, path, BAR_TABLE, name)
         self.policy = policy
-        self.name = name or f"default.{name_for(self.path, 'bars')}"
-        _create(spark, self.name, self.path)
-
-    def read(self) -> DataFrame:
-        """All rows with their order columns and date partition."""
-        return self.spark.table(self.name)
 
     def bars(self) -> DataFrame:
         """The table as typed bars."""
@@ -82,39 +47,17 @@ class BarTable:
 
         The table notes a whole seed among its properties; one that stopped is done again.
         """
-        noted = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == SEEDED)
-        if noted.isEmpty():
+        if self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == SEEDED).isEmpty():
             self.merge(seeded(bars))
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{SEEDED}' = 'true')")
 
     def _incoming(self, updates: DataFrame) -> DataFrame:
         rows = resolve(updates.select(*KEY, *VALUE_COLUMNS, *ORDER_COLUMNS), self.policy)
-        return rows.withColumn(DATE_COLUMN, F.to_date("ts")).persist()
-
-    def _touched_dates(self, rows: DataFrame) -> list:
-        # One value per trading date in the batch: a few thousand at most.
-        return [r[0] for r in rows.select(DATE_COLUMN).distinct().collect()]
-
-    @staticmethod
-    def _laid_out(rows: DataFrame) -> DataFrame:
-        # Adaptive execution splits large dates over several writers and joins small ones.
-        return (rows.select(*TABLE_COLUMNS).hint("rebalance", F.col(DATE_COLUMN))
-                .sortWithinPartitions(DATE_COLUMN, "symbol", "ts"))
-
-    def _point(self, date, folder: str) -> None:
-        """Let the catalog take a date's rows from another folder."""
-        part = f"PARTITION ({DATE_COLUMN} = '{date}')"
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
-        self.spark.sql(f"ALTER TABLE {self.name} {part} SET LOCATION '{folder}'")
-
-    def _replace(self, incoming: DataFrame, dates: list) -> None:
-        held = self.read().where(F.col(DATE_COLUMN).isin(dates))
-        merged = resolve(held.unionByName(incoming).drop(DATE_COLUMN), self.policy)
-        folder = f"{self.path}/merge-{uuid.uuid4().hex[:12]}"
-        self._laid_out(merged.withColumn(DATE_COLUMN, F.to_date("ts"))).write.partitionBy(DATE_COLUMN).parquet(folder)
-        for date in sorted(dates):
-            self._point(date, f"{folder}/{DATE_COLUMN}={date}")
-        self.spark.catalog.refreshTable(self.name)
+        return rows.withColumn(self.date_column, F.to_date("ts")).persist()
+
+    def _merge_dates(self, incoming: DataFrame, dates: list) -> None:
+        merged = resolve(self.read_dates(dates).unionByName(incoming), self.policy)
+        self.replace(merged.withColumn(self.date_column, F.to_date("ts")), dates, *KEY)
 
     def merge(self, updates: DataFrame) -> None:
         """Merge ordered rows (bars plus order columns) into the table.
@@ -123,9 +66,9 @@ class BarTable:
         """
         incoming = self._incoming(updates)
         try:
-            dates = self._touched_dates(incoming)
+            dates = self.dates_of(incoming)
             if dates:
-                self._replace(incoming, dates)
+                self._merge_dates(incoming, dates)
         finally:
             incoming.unpersist()
 
@@ -139,16 +82,14 @@ class BarTable:
             raise ValueError("insert_absent is the first-write rule")
         incoming = self._incoming(updates)
         try:
-            dates = self._touched_dates(incoming)
+            dates = self.dates_of(incoming)
             if not dates:
                 return
-            held = self.read().where(F.col(DATE_COLUMN).isin(dates)).select(*KEY, order_key().alias("_held"))
+            held = self.read_dates(dates).select(*KEY, order_key().alias("_held"))
             earlier = incoming.join(held, KEY).where("_held.delivered = 1").where(order_key() < F.col("_held"))
             if earlier.isEmpty():
-                fresh = incoming.join(held, KEY, "left_anti")
-                self._laid_out(fresh).write.mode("append").insertInto(self.name)
-                self.spark.catalog.refreshTable(self.name)
+                self.append(incoming.join(held, KEY, "left_anti"), *KEY)
             else:
-                self._replace(incoming, dates)
+                self._merge_dates(incoming, dates)
         finally:
             incoming.unpersist()

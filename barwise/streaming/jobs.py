@@ -14,8 +14,11 @@ trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwise.operators.decode import decode_bars, decode_bars_float32, reject_bad_bars, renest_bars, \
     decode_deliveries
@@ -24,6 +27,7 @@ from barwise.operators.merge import delivery_order_columns, late_messages, newes
 from barwise.functions.values import utc_date
 from barwise.session import materialize
 from barwise.sources.bar_table import BarTable
+from barwise.sources.dated_table import DatedTable
 from barwise.sources.tables import child_paths, path_exists, read_snapshot_at
 from barwise.sources.topic import append_to_cache, publish
 
@@ -57,35 +61,30 @@ def run_stream_bars(spark: SparkSession, messages: DataFrame, out: str, checkpoi
     return spark.read.parquet(out)
 
 
+def print_row(row: Row) -> None:
+    """Write a row's values to the log of the executor that holds it."""
+    print(*row, flush=True)
+
+
 def run_quotes_to_console(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
-                          rows_shown: int = 20) -> DataFrame:
-    """The stream job as a console job: lenient 32-bit flatten printed per micro-batch.
+                          show: Callable[[Row], None] = print_row) -> DataFrame:
+    """The stream job as a console job: lenient 32-bit flatten, every bar printed as it comes.
 
-    The same rows are also appended to a file sink so that they can be read
-    back; both sinks have their own checkpoint.
+    Tasks print their own rows, so none passes through the driver.  The same rows are also
+    appended to a file sink so that they can be read back; both sinks have their own checkpoint.
     """
     bars = decode_bars_float32(messages)
-    _run(bars.writeStream.format("console").outputMode("append")
-         .option("numRows", str(rows_shown)).option("truncate", "false")
-         .option("checkpointLocation", f"{checkpoint}/console"))
+    _run(bars.writeStream.foreach(show).option("checkpointLocation", f"{checkpoint}/console"))
     _run(_file_sink(bars, out, f"{checkpoint}/file"))
     return spark.read.parquet(out)
 
 
-def run_print_raw_messages(spark: SparkSession, messages: DataFrame, out: str,
-                           checkpoint: str) -> DataFrame:
-    """The debug consumer: every message decoded to text, printed per micro-batch.
-
-    Messages reach the driver one partition at a time.
-    """
+def run_print_raw_messages(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
+                           show: Callable[[Row], None] = print_row) -> DataFrame:
+    """The debug consumer: every message decoded to text and printed by the task that reads it."""
     text = messages.select("partition", "offset", "timestamp",
                            F.col("value").cast("string").alias("text"))
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.select("text").toLocalIterator():
-            print(row["text"])
-
-    _run(text.writeStream.foreachBatch(show).option("checkpointLocation", f"{checkpoint}/console"))
+    _run(text.select("text").writeStream.foreach(show).option("checkpointLocation", f"{checkpoint}/console"))
     _run(_file_sink(text, out, f"{checkpoint}/file"))
     return spark.read.parquet(out)
 
@@ -131,31 +130,30 @@ def run_stream_keyed(spark: SparkSession, messages: DataFrame, table_path: str,
 def run_stream_late_bars(spark: SparkSession, messages: DataFrame, state: str, out: str, checkpoint: str) -> DataFrame:
     """The late-message audit, kept up to date as messages stream in.
 
-    ``state`` keeps one small row per message, by UTC day and micro-batch, and each
-    day's newest bar time of every symbol.  A batch judges the days from its earliest
-    message on, with what earlier days delivered carried in; on a live topic that is
-    the current day.  A message that arrives out of order so adds or corrects the rows
-    of those after it.  Running a batch again replaces what it wrote.
+    ``state`` keeps one small row per message and each day's newest bar time of every
+    symbol, in one folder per UTC day however many batches brought its messages.  A batch
+    judges the days from its earliest message on, with what earlier days delivered carried
+    in; on a live topic that is the current day.  A message that arrives out of order so
+    adds or corrects the rows of those after it.  Running a batch again changes nothing.
     """
     columns = "partition int, offset bigint, symbol string, newest_ts timestamp_ntz, prior_newest_ts timestamp_ntz"
-
-    def replace(rows: DataFrame, path: str, *by: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    newest = "symbol string, timestamp timestamp, newest_ts timestamp_ntz, day date"
+    seen = DatedTable(spark, f"{state}/messages", StructType.fromDDL(f"partition int, offset bigint, {newest}"))
+    days = DatedTable(spark, f"{state}/days", StructType.fromDDL(newest))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(newest_of_messages(decode_deliveries(batch)).withColumns(
-            {"day": utc_date(F.col("timestamp")), "batch": F.lit(batch_id)}))
-        first_day = seen.agg(F.min("day")).first()[0]
-        if first_day is None:
+        new = materialize(newest_of_messages(decode_deliveries(batch)).withColumn("day", utc_date(F.col("timestamp"))))
+        touched = seen.dates_of(new)
+        if not touched:
             return
-        replace(seen, f"{state}/messages", "day", "batch")
-        replace(seen.groupBy("day", "batch", "symbol").agg(
-            F.max("timestamp").alias("timestamp"), F.max("newest_ts").alias("newest_ts")), f"{state}/days", "day", "batch")
-        carried = spark.read.parquet(f"{state}/days").where(F.col("day") < first_day)
-        judged = spark.read.parquet(f"{state}/messages").where(F.col("day") >= first_day)
+        seen.replace(seen.read_dates(touched).unionByName(new.select(seen.columns)).distinct(), touched, "offset")
+        days.replace(seen.read_dates(touched).groupBy("day", "symbol").agg(
+            F.max("timestamp").alias("timestamp"), F.max("newest_ts").alias("newest_ts")), touched, "symbol")
+        judged = seen.read().where(F.col("day") >= touched[0])
+        carried = days.read().where(F.col("day") < touched[0])
         late = late_messages(judged.unionByName(carried, allowMissingColumns=True)).where("offset IS NOT NULL")
-        days = judged.select("partition", "offset", "day")
-        replace(late.join(days, ["partition", "offset"]), out, "day")
+        (late.join(judged.select("partition", "offset", "day"), ["partition", "offset"])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
 
     _run(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     if not path_exists(spark, out):

@@ -136,19 +136,15 @@ def test_insert_absent_into_a_plain_table(spark, sf001, workdir):
     assert got.exceptAll(merge.first_bars(d)).count() == 0
 
 
-def _stopped(*_):
-    raise RuntimeError("stopped (made up for the test)")
-
-
 def _stop_at_second_date(monkeypatch):
     """Let a merge point the first of its dates to the new rows and then stop."""
     point, pointed = BarTable._point, []
 
-    def once(table, date, folder):
+    def once(table, date, *rest):
         if pointed:
-            _stopped()
+            raise RuntimeError("stopped (made up for the test)")
         pointed.append(date)
-        point(table, date, folder)
+        point(table, date, *rest)
 
     monkeypatch.setattr(BarTable, "_point", once)
 
@@ -210,3 +206,11 @@ def test_a_merge_writes_touched_dates_once_and_reading_writes_nothing(spark, wor
     table.merge(merge.delivery_order_columns(decode.decode_deliveries(messages(spark, [_doc("10")]))))
     assert len(files() - before) == 1 and before < files()
     assert len(table.read().inputFiles()) == 2
+
+
+def test_replaced_dates_do_not_pile_up(spark, workdir):
+    table = BarTable(spark, f"{workdir}/t", "last")
+    for k in range(5):
+        table.merge(merge.delivery_order_columns(decode.decode_deliveries(messages(spark, [_doc(str(10 + k))], start_offset=k))))
+        assert table.bars().first()["close"] == 10 + k
+    assert sum(f.endswith(".parquet") for _, _, names in os.walk(workdir) for f in names) == 2

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwise.operators import decode, ingest, merge
+from barwise.sources.dated_table import name_for
 from barwise.sources.tables import read_messages, read_responses, read_snapshot, read_watchlist
 from barwise.sources.topic import copy_table, response_stream, topic_stream
 from barwise.streaming import jobs
@@ -72,6 +73,26 @@ def test_late_messages_that_land_out_of_order(spark, sf001, workdir):
     out = jobs.run_stream_late_bars(spark, topic_stream(spark, topic, max_files=1), f"{workdir}/state",
                                     f"{workdir}/late", f"{workdir}/ckpt")
     assert _same(out, merge.late_bars(decode.decode_deliveries(messages)))
+    # Three batches brought messages of most days, each of which has one folder.
+    state = spark.table(f"default.{name_for(f'{workdir}/state/messages', 'dated')}")
+    assert len({os.path.dirname(f) for f in state.inputFiles()}) == state.select("day").distinct().count() > 1
+
+
+def test_every_row_is_printed_by_its_task(spark, sf001, workdir):
+    topic = f"{workdir}/topic"
+    _land(_split(read_messages(spark, sf001), "offset", f"{workdir}/parts", 2), topic)
+
+    def show(row):
+        with open(f"{workdir}/printed-{os.getpid()}", "a") as log:
+            log.write(repr(row[0]) + "\n")
+
+    def printed():
+        return sorted(x for f in os.listdir(workdir) if f.startswith("printed-") for x in open(f"{workdir}/{f}"))
+
+    out = jobs.run_print_raw_messages(spark, topic_stream(spark, topic, max_files=1), f"{workdir}/out",
+                                      f"{workdir}/ckpt", show)
+    assert printed() == sorted(repr(r["text"]) + "\n" for r in out.collect())
+    assert out.count() == read_messages(spark, sf001).count()
 
 
 def test_micro_batch_retry(spark, sf001, workdir):
