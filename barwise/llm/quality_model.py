@@ -36,8 +36,8 @@ def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
            ((pairs[inner] >> np.uint64(46)).astype(np.int64), counts[np.maximum(rows - 1, 0)])]
     space = SPACES[data]
     four = np.zeros(len(data) + 3, np.uint32)
-    for k in range(4):
-        four[:len(data) - k if k else None][:len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
+    for k in range(min(4, len(data))):
+        four[:len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
     for n in (3, 4):
         # Spaces may mark the ends of a gram but not lie inside it.
         good = ~np.concatenate([space, [True] * 3])[1:len(data) + 1]
