@@ -10,10 +10,11 @@ which the article is known.
 from __future__ import annotations
 
 import functools
+import html
 import random
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -36,6 +37,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An open element of these kinds ends when the next one of its group starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}}
+# Inside these, a new element ends none that was opened outside.
+KEEPS_OPEN = frozenset("ul ol dl table div section article".split())
 MARK = "\ue000"
 TRAINING_PAGES = 1000
 
@@ -55,6 +58,38 @@ def attribute_tokens(value: str) -> tuple[str, ...]:
     return tuple(w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value))
 
 
+class OpenElements:
+    """The open elements with a value each, innermost last; how deep they are nested costs no time."""
+
+    def __init__(self, marked: Callable[[int, str], bool]):
+        self.items: list[tuple[int, str]] = []
+        self.number: Counter[str] = Counter()
+        # Places of the elements that ``marked`` picks.
+        self.marked, self.marks = marked, []
+
+    def push(self, value: int, tag: str) -> None:
+        if self.marked(value, tag):
+            self.marks.append(len(self.items))
+        self.items.append((value, tag))
+        self.number[tag] += 1
+
+    def cut(self, at: int) -> list[tuple[int, str]]:
+        """End the elements from a place on, and return them."""
+        gone = self.items[at:]
+        del self.items[at:]
+        self.number.subtract(tag for _, tag in gone)
+        while self.marks and self.marks[-1] >= at:
+            self.marks.pop()
+        return gone
+
+    def last(self, tag: str) -> int:
+        """The place of the innermost element with a tag, or -1."""
+        at = len(self.items) - 1 if self.number[tag] else -1
+        while at >= 0 and self.items[at][1] != tag:
+            at -= 1
+        return at
+
+
 class PageNodes(HTMLParser):
     """Collects the nodes of a page in page order; a text run is a node tagged ``#``.
 
@@ -72,41 +107,41 @@ class PageNodes(HTMLParser):
             self.read(page)
 
     def read(self, page: str) -> None:
-        self.nodes, self.open, self.links = [Node("body", -1, [])], [(0, "body")], 0
+        self.nodes, self.links = [Node("body", -1, [])], 0
+        self.open = OpenElements(lambda _, tag: tag == "p" or tag in ENDED_BY or tag in KEEPS_OPEN)
+        self.open.push(0, "body")
         self.run, self.run_tokens, self.run_linked = [], [], 0
         # The open elements from the outermost hidden one on, hidden ones with their number on the page.
-        self.hidden, self.n_hidden, self.left_open = [], 0, []
+        self.hidden, self.n_hidden, self.left_open = OpenElements(lambda number, _: number > 0), 0, []
         self.inline = defaultdict(int)
         self.feed(page)
-        self.left_open += [number for _, number in self.hidden if number]
+        self.left_open += [number for number, _ in self.hidden.items if number]
         # Markup that the page leaves open at its end is no text, but text after it is.
-        if not self.hidden and self.rawdata and not self.rawdata.startswith("<"):
-            self.handle_data(self.rawdata)
+        if not self.hidden.items and self.rawdata and not self.rawdata.startswith("<"):
+            self.handle_data(html.unescape(self.rawdata))
         self.end_run()
 
     def end_run(self) -> None:
         text = " ".join("".join(self.run).split())
         if text:
-            self.nodes.append(Node("#", self.open[-1][0], self.run_tokens, text, self.run_linked))
+            self.nodes.append(Node("#", self.open.items[-1][0], self.run_tokens, text, self.run_linked))
         self.run, self.run_tokens, self.run_linked = [], [], 0
 
     def leave(self, at: int) -> None:
         """End the hidden elements from a place on that had no end tag."""
-        self.left_open += [number for _, number in self.hidden[at:] if number]
-        del self.hidden[at:]
+        self.left_open += [number for number, _ in self.hidden.cut(at) if number]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in BLOCKS:
-            while (at := next((k for k in range(len(self.hidden) - 1, -1, -1) if self.hidden[k][1]), -1)) >= 0 \
-                    and self.hidden[at][1] in self.unclosed:
-                del self.hidden[at:]
+            while self.hidden.marks and self.hidden.items[self.hidden.marks[-1]][0] in self.unclosed:
+                self.hidden.cut(self.hidden.marks[-1])
         if tag in HIDDEN:
             self.n_hidden += 1
-            self.hidden.append((tag, self.n_hidden))
+            self.hidden.push(self.n_hidden, tag)
             return
-        if self.hidden:
+        if self.hidden.items:
             if tag not in VOID:
-                self.hidden.append((tag, 0))
+                self.hidden.push(0, tag)
             return
         tokens = [t for name, value in attributes if value and name in ("class", "id", "role", "itemprop")
                   for t in attribute_tokens(value)]
@@ -115,16 +150,16 @@ class PageNodes(HTMLParser):
             if tag == "body":
                 self.nodes[0].tokens += tokens
                 return
-            for at in range(len(self.open) - 1, 0, -1):
-                own = self.open[at][1]
+            for at in reversed(self.open.marks):
+                own = self.open.items[at][1]
                 if own == "p" or tag in ENDED_BY.get(own, ()):
-                    del self.open[at:]
+                    self.open.cut(at)
                     break
-                if own in ("ul", "ol", "dl", "table", "div", "section", "article"):
+                if own in KEEPS_OPEN:
                     break
-            self.nodes.append(Node(tag, self.open[-1][0], tokens))
+            self.nodes.append(Node(tag, self.open.items[-1][0], tokens))
             if tag not in VOID:
-                self.open.append((len(self.nodes) - 1, tag))
+                self.open.push(len(self.nodes) - 1, tag)
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -134,13 +169,12 @@ class PageNodes(HTMLParser):
             self.inline[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            for at in range(len(self.hidden) - 1, -1, -1):
-                if self.hidden[at][0] == tag:
-                    self.leave(at + 1)
-                    self.hidden.pop()
-                    return
-            if not self.inline[tag] and all(tag != own for _, own in self.open):
+        if self.hidden.items:
+            if (at := self.hidden.last(tag)) >= 0:
+                self.leave(at + 1)
+                self.hidden.cut(at)
+                return
+            if not self.inline[tag] and not self.open.number[tag]:
                 return
             self.leave(0)
         if self.inline[tag]:
@@ -149,14 +183,12 @@ class PageNodes(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:
             self.end_run()
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][1] == tag:
-                    del self.open[at:]
-                    break
+            if (at := self.open.last(tag)) > 0:
+                self.open.cut(at)
             self.links = 0
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden.items:
             self.run.append(data)
             if self.links:
                 self.run_linked += len(data)
