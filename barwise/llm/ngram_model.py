@@ -10,7 +10,6 @@ order of their hashes, runs are looked up by a hash of their numbers.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barwise.llm.shared_files import new_folder, read_array, write_arrays
+from barwise.llm.shared_files import HeldFiles, new_folder, read_array, write_arrays
 from barwise.llm.text_blocks import LOWER, SPACES, blocks, mix, prefix_hash, span_hash, table, word_spans
 
 HELD_KEYS = 2_000_000
@@ -69,19 +68,27 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     """Distinct keys in ascending order, the sums of their counts, and a place of each."""
     key, count = np.concatenate(keys, axis=1), np.concatenate(counts, axis=1)
     order, first = grouped(key)
-    total = np.add.reduceat(count[:, order], first, axis=1, dtype=np.uint32) if len(first) else count
-    return key[:, order[first]], total, order[first]
+    total = np.add.reduceat(count[:, order], first, axis=1, dtype=np.uint64) if len(first) else count
+    return key[:, order[first]], _narrow(total), order[first]
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in 32 bits if all of them fit, else in 64."""
+    return counts.astype("<u4" if not counts.size or counts.max() < 1 << 32 else "<u8", copy=False)
 
 
 def _squeezed(values: np.ndarray) -> bytes:
-    """Rows of 32-bit values, compressed: in sorted runs, bytes of equal rank are much alike."""
-    data = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(len(values), -1, 4).transpose(0, 2, 1).tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    """Rows of whole numbers, compressed: in sorted runs, bytes of equal rank are much alike."""
+    values = np.ascontiguousarray(_narrow(values))
+    width = values.itemsize
+    data = values.view(np.uint8).reshape(len(values), -1, width).transpose(0, 2, 1).tobytes()
+    return bytes([width]) + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unsqueezed(data: bytes, rows: int) -> np.ndarray:
-    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(rows, 4, -1).transpose(0, 2, 1)).view("<u4")[..., 0]
+    width, size = data[0], int.from_bytes(data[1:9], "little")
+    plain = np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(plain.reshape(rows, width, -1).transpose(0, 2, 1)).view(f"<u{width}")[..., 0]
 
 
 def _packed(key: np.ndarray, count: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
@@ -134,7 +141,8 @@ def discounts(n: list[int]) -> np.ndarray:
     if min(n) <= 0:
         return np.array([0.0, 0.5, 0.75, 0.9])
     y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0.0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], 0.0, [0, 0.95, 1.9, 2.85])
+    # Something always stays for what was not seen, also in texts whose counts suggest otherwise.
+    return np.clip([0.0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
 
 
 @dataclass(frozen=True)
@@ -153,9 +161,13 @@ class Model:
     pairs: int = 1
 
 
-@functools.lru_cache(maxsize=16384)
-def _file(uri: str, kind: str) -> np.ndarray:
-    return read_array(uri, kind)
+_files = HeldFiles(96 << 20)
+
+
+def _counts(uri: str, number: int) -> np.ndarray:
+    """A file of so many counts, of 32 bits each if all of them fit."""
+    data = _files.get(uri, "u1")
+    return data.view("<u4" if len(data) == 4 * number else "<u8")
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -163,7 +175,7 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> _HALF) * np.uint64(parts) >> _HALF).astype(np.int64)
 
 
-def word_values(model: Model, hashes: np.ndarray, names: dict[str, str]) -> tuple[np.ndarray, ...]:
+def word_values(model: Model, hashes: np.ndarray, names: Iterable[str]) -> tuple[np.ndarray, ...]:
     """The number of each hashed word, from 1, or 0 if unknown, and values from the named files."""
     distinct, back = np.unique(hashes, return_inverse=True)
     parts = len(model.bases)
@@ -171,14 +183,14 @@ def word_values(model: Model, hashes: np.ndarray, names: dict[str, str]) -> tupl
     ends = np.searchsorted(_part(distinct, parts), np.arange(parts + 1))
     for p in np.flatnonzero(np.diff(ends)):
         own = distinct[ends[p]:ends[p + 1]]
-        known = _file(f"{model.folder}/words-{p}", "<u8") if model.bases[p] >= 0 else own[:0]
+        known = _files.get(f"{model.folder}/words-{p}", "<u8") if model.bases[p] >= 0 else own[:0]
         if not len(known):
             continue
         at = np.minimum(np.searchsorted(known, own), len(known) - 1)
         found = np.flatnonzero(known[at] == own)
         number[ends[p] + found] = model.bases[p] + at[found] + 1
-        for name, kind in names.items():
-            values[name][ends[p] + found] = _file(f"{model.folder}/{name}-{p}", kind)[at[found]]
+        for name in names:
+            values[name][ends[p] + found] = _counts(f"{model.folder}/{name}-{p}", len(known))[at[found]]
     return number[back], *(values[n][back] for n in names)
 
 
@@ -221,7 +233,7 @@ def train(docs: DataFrame, order: int = 3) -> Model:
         key, count = _unpacked(group, 2)
         key, count, part = key[0].astype(np.uint64) << _HALF | key[1], count[0], group["part"][0].as_py()
         write_arrays(f"{folder}/words-{part}", [key])
-        write_arrays(f"{folder}/counts-{part}", [count.astype("<u4")])
+        write_arrays(f"{folder}/counts-{part}", [_narrow(count)])
         real = key != _START
         return pa.table({"part": [part], "n": [len(key)], "words": [int(real.sum())], "tokens": [int(count[real].sum())]})
 
@@ -234,6 +246,8 @@ def train(docs: DataFrame, order: int = 3) -> Model:
     for r in sorted(rows):
         bases[r["part"]] = base
         base += r["n"]
+    if base >= 1 << 32:
+        raise ValueError(f"{base} distinct words: runs hold word numbers of 32 bits")
     tokens = sum(r["tokens"] for r in rows)
     run_parts = min(max(tokens // PART_TOKENS, parts), 4 * parts)
     model = Model(folder, order, tuple(bases), tokens, sum(r["words"] for r in rows), max(tokens // (10 * run_parts), 1000),
@@ -243,7 +257,7 @@ def train(docs: DataFrame, order: int = 3) -> Model:
 
     def longest(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, offsets = token_sequence(data, offsets)
-        number, count = word_values(model, hashes, {"counts": "<u4"})
+        number, count = word_values(model, hashes, ["counts"])
         run = runs(number, hashes, offsets, order)
         real = hashes != _START
         return run[:, real], longest_parts(model, run, count, offsets)[real]
@@ -268,9 +282,9 @@ def train(docs: DataFrame, order: int = 3) -> Model:
             at = at[~once]
             write_arrays(f"{folder}/runs{length}-{part}", [key[at]])
             for name, value in zip(names, values):
-                write_arrays(f"{folder}/{name}{length}-{part}", [value[at].astype("<u4")])
+                write_arrays(f"{folder}/{name}{length}-{part}", [_narrow(value[at])])
             n = len(count)
-            stats = np.zeros((len(_STATISTICS), 2 * n), np.uint32)
+            stats = np.zeros((len(_STATISTICS), 2 * n), count.dtype)
             stats[np.minimum(count, 3), np.arange(n)] = 1
             # Nothing precedes a run of starts: it is no continuation.
             stats[0, :n], stats[0, n:], stats[4, :n] = 0, count > 0, count
@@ -285,10 +299,10 @@ def train(docs: DataFrame, order: int = 3) -> Model:
     def store_statistics(group: pa.Table) -> pa.Table:
         word, stats = _unpacked(group, 1, len(_STATISTICS))
         part = group["part"][0].as_py()
-        full = np.zeros((len(_STATISTICS), len(read_array(f"{folder}/words-{part}", "<u8"))), np.uint32)
+        full = np.zeros((len(_STATISTICS), len(read_array(f"{folder}/words-{part}", "<u8"))), np.uint64)
         full[:, word[0].astype(np.int64) - 1 - bases[part]] = stats
         for name, value in zip(_STATISTICS, full):
-            write_arrays(f"{folder}/{name}-{part}", [value.astype("<u4")])
+            write_arrays(f"{folder}/{name}-{part}", [_narrow(value)])
         return pa.table({"times": pa.array([times(group, 1, full[0]).tolist()], pa.list_(pa.int64()))})
 
     groups = _counted(docs, longest)
@@ -314,7 +328,7 @@ def run_values(model: Model, run: np.ndarray, part: np.ndarray) -> tuple[np.ndar
         own = order[ends[p]:ends[p + 1]]
         for kind in ("once", "runs"):
             try:
-                known = _file(f"{model.folder}/{kind}{length}-{p}", "<u8")
+                known = _files.get(f"{model.folder}/{kind}{length}-{p}", "<u8")
             except FileNotFoundError:  # no run fell into this part
                 break
             if not len(known):
@@ -325,13 +339,13 @@ def run_values(model: Model, run: np.ndarray, part: np.ndarray) -> tuple[np.ndar
                 values[:, own[found]] = np.array([1, 1, 0, 0, 1])[:len(names), None]
             else:
                 for k, name in enumerate(names):
-                    values[k, own[found]] = _file(f"{model.folder}/{name}{length}-{p}", "<u4")[place[found]]
+                    values[k, own[found]] = _counts(f"{model.folder}/{name}{length}-{p}", len(known))[place[found]]
     return values[0], values[1:]
 
 
 def token_probabilities(model: Model, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every token but the first of its row: its place, probability after those before it, and training count."""
-    number, count, seen, *follow = word_values(model, hashes, dict.fromkeys(("counts", *_STATISTICS), "<u4"))
+    number, count, seen, *follow = word_values(model, hashes, ("counts", *_STATISTICS))
     later = np.ones(len(hashes), bool)
     later[offsets[:-1]] = False
     at, cuts = np.flatnonzero(later), np.array(model.discounts)
@@ -367,8 +381,9 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3) -> DataFrame:
             at, chance, count = token_probabilities(model, hashes, rows)
             base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
             own = rows - np.arange(len(rows))
-            total = [np.diff(np.concatenate([[0], np.cumsum(x)])[own]) for x in (count > 0, base, np.log10(chance))]
-            yield table(doc_id=batch.column("doc_id"), n_tokens=np.diff(own), n_known=total[0].astype(np.int64),
+            # Every row has at least its end, so the sums of rows are those between their starts.
+            total = [np.add.reduceat(x, own[:-1]) for x in ((count > 0).astype(np.int64), base, np.log10(chance))]
+            yield table(doc_id=batch.column("doc_id"), n_tokens=np.diff(own), n_known=total[0],
                         train_tokens=np.full(batch.num_rows, model.tokens), base_score=total[1], score=total[2])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -82,7 +82,7 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Likelihood of every document under a model that never saw the held-out fifth."""
     held_out = fold(5) == 1
     scores = score_texts(read_table(spark, tables, "documents"), ~held_out)
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import OrderedDict
 
 import numpy as np
 from pyarrow import fs
@@ -48,3 +49,32 @@ def read_array(uri: str, kind: str) -> np.ndarray:
         return np.memmap(path, kind, "r")
     with files.open_input_file(path) as source:
         return np.frombuffer(source.read(), kind)
+
+
+class HeldFiles:
+    """Flat files that a worker reads again and again.
+
+    Mapped files cost no memory of their own.  Of those that had to be read, the ones used
+    last are held, up to ``limit`` bytes.
+    """
+
+    def __init__(self, limit: int = 64 << 20):
+        self.limit, self.size = limit, 0
+        self.arrays: OrderedDict[tuple[str, str], np.ndarray] = OrderedDict()
+
+    def get(self, uri: str, kind: str) -> np.ndarray:
+        key = uri, kind
+        if key in self.arrays:
+            self.arrays.move_to_end(key)
+            return self.arrays[key]
+        array = read_array(uri, kind)
+        # A mapped file counts as a page, so that their number is bounded too.
+        self.arrays[key] = array
+        self.size += self._cost(array)
+        while self.size > self.limit and len(self.arrays) > 1:
+            self.size -= self._cost(self.arrays.popitem(last=False)[1])
+        return array
+
+    @staticmethod
+    def _cost(array: np.ndarray) -> int:
+        return 4096 if isinstance(array, np.memmap) else max(array.nbytes, 4096)
