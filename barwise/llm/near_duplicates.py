@@ -5,8 +5,8 @@ that agree in a band of MinHash samples are candidates.  Within a band's bucket,
 sketches are compared block by block: a sketch folds a set's bottom samples into a
 bitmap of parities, so the bits in which two sketches differ tell how many samples do.
 Only pairs that look similar enough leave the comparison, and their full sets decide.
-Groups of any size are cut into blocks, so no task holds a whole bucket.  Each group is
-first linked as stars; afterwards only members that are still apart are compared.
+Buckets of any size are cut into blocks, so no task holds a whole one.  Each bucket is
+first linked by stars; afterwards only members that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.components import components
@@ -27,6 +27,7 @@ ROWS = 5
 MISSED = 1e-5
 SAMPLES, BITS = 1024, 2048
 BLOCK = 1000
+PAIRS = 100_000
 
 
 def bands_for(similarity: float) -> int:
@@ -74,11 +75,13 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarr
 
 def odd_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Parity bitmaps of the lowest samples of every set; sets are in ascending order."""
-    taken = np.minimum(np.diff(offsets), SAMPLES)
-    bit = (mix(shingles[ragged(offsets[:-1], taken)]) >> np.uint64(53)).astype(np.int64)
-    row = np.repeat(np.arange(len(taken)), taken)
-    parity = np.bincount(row * BITS + bit, minlength=len(taken) * BITS) & 1
-    return np.packbits(parity.astype(np.uint8).reshape(-1, BITS), axis=1)
+    taken, out = np.minimum(np.diff(offsets), SAMPLES), []
+    for at in range(0, len(taken), BLOCK):
+        own = taken[at:at + BLOCK]
+        bit = (mix(shingles[ragged(offsets[at:at + len(own)], own)]) >> np.uint64(53)).astype(np.int64)
+        parity = np.bincount(np.repeat(np.arange(len(own)), own) * BITS + bit, minlength=len(own) * BITS) & 1
+        out.append(np.packbits(parity.astype(np.uint8).reshape(-1, BITS), axis=1))
+    return np.concatenate(out) if out else np.zeros((0, BITS // 8), np.uint8)
 
 
 def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
@@ -111,11 +114,12 @@ def _described(docs: DataFrame, width: int, bands: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>, sketch binary")
 
 
-def _compared(members: DataFrame, similarity: float, stars: bool) -> DataFrame:
-    """Pairs within a bucket's blocks whose sketches look similar: columns a < b.
+def _compared(rows: DataFrame, similarity: float, stars: bool) -> DataFrame:
+    """Pairs within groups whose sketches look similar: columns a < b.
 
-    With ``stars``, one member of each group is compared with the others, else all
-    members that do not have the same ``root`` yet.
+    Groups are the rows of equal ``key``, ``p`` and ``q``.  With ``stars``, the first of each
+    is compared with the others, else all that do not have the same ``root``; where p and q
+    differ, only rows of different ``side`` meet.
     """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -130,12 +134,10 @@ def _compared(members: DataFrame, similarity: float, stars: bool) -> DataFrame:
                 left[np.setdiff1d(np.arange(len(node)), first)] = 0
             total, at = np.cumsum(left), 0
             while at < len(node):
-                end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + 200_000, "right")))
+                end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PAIRS, "right")))
                 own = np.arange(at, end)
                 a, b = np.repeat(own, left[own]), ragged(own + 1, left[own])
-                # Two blocks meet only across; a block meets itself where p equals q.
-                meet = stars | (side[a] != side[b]) | (group[1][a] == group[2][a])
-                meet &= root[a] != root[b]
+                meet = ((side[a] != side[b]) | (group[1][a] == group[2][a])) & (root[a] != root[b])
                 a, b = a[meet], b[meet]
                 good = may_be_similar(sketch[a], sketch[b], size[a], size[b], similarity) if len(a) else np.zeros(0, bool)
                 x, y = node[a[good]], node[b[good]]
@@ -159,17 +161,57 @@ def _compared(members: DataFrame, similarity: float, stars: bool) -> DataFrame:
         if rest is not None and rest.num_rows:
             yield from pairs(rest)
 
-    # A bucket of more than a block is cut; each pair of its blocks meets in one group.
-    number = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    spread = (members.withColumn("own", number)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"),
-                      F.col("own").alias("side"), "node", "root", "n_shingles", "sketch"))
     # The order within a group differs between bands, and so does the centre of its star.
-    ordered = spread.repartition("key", "p", "q").sortWithinPartitions("key", "p", "q", F.xxhash64("key", "node"))
+    ordered = (rows.select("key", "p", "q", "side", "node", "root", "n_shingles", "sketch")
+               .repartition("key", "p", "q").sortWithinPartitions("key", "p", "q", F.xxhash64("key", "node")))
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _block(number: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(number) / BLOCK))
+
+
+def _star_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs that join most of every bucket, from a number of comparisons in proportion to it.
+
+    A bucket's blocks are stars of their own; then their centres are compared in the same way.
+    """
+    found, n = None, "n"
+    while True:
+        blocks_ = members.withColumn("p", _block(n)).withColumns(
+            {"q": F.col("p"), "side": F.lit(0).cast("long"), "root": F.col("node")})
+        pairs = stored(_compared(blocks_, similarity, stars=True), "stars")
+        found = pairs if found is None else found.unionByName(pairs)
+        centres = stored(blocks_.where(F.col(n) > BLOCK).groupBy("key", "p").agg(
+            F.min_by(F.struct("node", "n_shingles", "sketch"), F.xxhash64("key", "node")).alias("c")).select("key", "c.*"), "centres")
+        if centres.isEmpty():
+            return found.distinct()
+        members = centres.join(centres.groupBy("key").agg(F.count("*").alias("n")), "key")
+
+
+def _remaining_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs among members of a bucket that have different roots.
+
+    Most buckets have one root by now and are left out.  In the others, the members of the
+    most frequent root lie in blocks, each once or nearly so, and only the rest goes to all of them.
+    """
+    roots = members.groupBy("key", "root").agg(F.count("*").alias("n_root"))
+    apart = roots.groupBy("key").agg(F.count("*").alias("n_roots"), F.sum("n_root").alias("n"), F.max(
+        F.struct("n_root", "root")).alias("most")).where("n_roots > 1").select(
+        "key", F.col("most.root").alias("main"), F.col("most.n_root").alias("n_main"), (F.col("n") - F.col("most.n_root")).alias("n_rest"))
+    rows = members.drop("n").join(apart, "key")
+    main, rest = rows.where("root = main"), rows.where("root != main")
+    # Blocks of the main root have numbers from 0, those of the rest negative ones.
+    own = -1 - _block("n_rest")
+    blocks_of_main = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n_main") / BLOCK) - 1))
+    blocks_of_rest = F.explode(F.sequence(-F.ceil(F.col("n_rest") / BLOCK), F.lit(-1).cast("long")))
+    across = (main.withColumn("p", _block("n_main")).withColumn("q", blocks_of_rest).withColumn("side", F.col("p"))
+              .unionByName(rest.withColumn("q", own).withColumn("p", blocks_of_main).withColumn("side", F.col("q"))))
+    within = rest.withColumn("side", own).withColumn("other", blocks_of_rest).withColumns(
+        {"p": F.least("side", "other"), "q": F.greatest("side", "other")}).drop("other")
+    return stored(_compared(across.unionByName(within), similarity, stars=False), "pairs")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,15 +254,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                      .agg(F.min("doc_id").alias("node")), "classes")
     nodes = rows.join(classes.select("node"), rows["doc_id"] == classes["node"], "left_semi").dropDuplicates(["doc_id"])
     entries = stored(nodes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")), "bands")
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
-        "key", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks"))
-    members = entries.join(shared, "key").join(
-        nodes.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(entries.join(shared, "key").join(
+        nodes.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node"), "members")
     # Stars first: they join large groups with few links, after which few members are apart.
-    alone = members.withColumn("root", F.col("node"))
-    links = stored(_confirmed(stored(_compared(alone, percent / 100, stars=True), "stars"), docs, width, percent), "links")
+    links = stored(_confirmed(_star_pairs(members, percent / 100), docs, width, percent), "links")
     joined = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = _confirmed(stored(_compared(joined, percent / 100, stars=False), "pairs"), docs, width, percent)
+    more = _confirmed(_remaining_pairs(joined, percent / 100), docs, width, percent)
     roots = components(links.unionByName(more))
     of_class = classes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     return (rows.join(of_class, same, "left")
