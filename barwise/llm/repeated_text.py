@@ -3,10 +3,9 @@
 A rolling hash picks triggers in the text such that every 100-byte string holds one and
 equal strings hold the same.  All strings that share a trigger form a phrase.  The
 dictionary of distinct phrases is small for repetitive text: a later occurrence of a
-phrase is repeated as a whole.  Only phrases that share a trigger but differ have their
-suffixes ordered, by a fingerprint of the first 100 bytes, which shows the strings that
-different phrases have in common.  The phrases' first places in the corpus then tell
-which occurrence stays.
+phrase is repeated as a whole.  Only phrases that share a trigger but differ can have
+strings in common; these are looked up by a fingerprint of their 100 bytes.  The first
+places in the corpus then tell which occurrence stays.
 
 Every step reads the texts where they are.  What the steps find out, keys that occur
 more than once with their first places, lies in shared sorted files that workers map
@@ -15,7 +14,6 @@ into memory.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,16 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.shared_files import new_folder, read_array, write_arrays
+from barwise.llm.shared_files import HeldFiles, new_folder, write_arrays
 from barwise.llm.text_blocks import blocks, mix, powers, prefix_hash, ragged, span_hash, table
 
 LENGTH = 100
 TRIGGER = 32
-HELD_KEYS = 1_000_000
+HELD_KEYS = 400_000
 _PLACE_BITS = np.uint64(24)
 _SLICE = 1 << 23
 _FIELDS = {"keys": "<u8", "counts": "<i8", "docs": "<i8", "places": "<i8"}
-# Keys are merged in several times as many parts as a shuffle has, to keep each small.
+# Keys are merged part by part, in the memory of one task: a part stands for so much text,
+# and there are several times as many parts as a shuffle has partitions.
+PART_BYTES = 32 << 20
 _PARTS_PER_PARTITION = 4
 
 
@@ -89,9 +89,7 @@ def _firsts(fields: list[np.ndarray]) -> list[np.ndarray]:
     return [keys[first], total, *(x[order[first]] for x in where)]
 
 
-@functools.lru_cache(maxsize=4096)
-def _file(uri: str, kind: str) -> np.ndarray:
-    return read_array(uri, kind)
+_files = HeldFiles()
 
 
 @dataclass(frozen=True)
@@ -109,11 +107,11 @@ class RepeatedKeys:
         for p in self.parts:
             own = order[ends[p]:ends[p + 1]]
             if len(own):
-                known = _file(f"{self.folder}/{p}.keys", "<u8")
+                known = _files.get(f"{self.folder}/{p}.keys", "<u8")
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
                 hit = known[at] == keys[own]
                 for k, name in enumerate(names):
-                    out[k, own[hit]] = _file(f"{self.folder}/{p}.{name}", _FIELDS[name])[at[hit]]
+                    out[k, own[hit]] = _files.get(f"{self.folder}/{p}.{name}", _FIELDS[name])[at[hit]]
         return out
 
 
@@ -121,14 +119,21 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def repeated_keys(docs: DataFrame, keys_of: Callable, name: str, places: bool = True) -> RepeatedKeys:
+def number_of_parts(docs: DataFrame) -> int:
+    """How many parts keep each one's share of the texts small, whatever their size."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PARTS_PER_PARTITION
+    return max(least, size // PART_BYTES)
+
+
+def repeated_keys(docs: DataFrame, keys_of: Callable, name: str, parts: int, places: bool = True) -> RepeatedKeys:
     """Find the keys that occur more than once in all texts, with their first ``places``.
 
     ``keys_of`` gives the keys of a block and, for places, their documents and places there.  Tasks send one
     entry per distinct key, so a passage in a third of all texts stays small.
     """
     spark = docs.sparkSession
-    folder, parts = new_folder(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions")) * _PARTS_PER_PARTITION
+    folder = new_folder(spark, name)
     names = list(_FIELDS)[:4 if places else 2]
     schema = "part long, " + ", ".join(f"{f} binary" for f in names)
 
@@ -191,11 +196,12 @@ def _strings(phrases: Phrases, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _repeated_bytes(docs: DataFrame) -> Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]:
     """Run the counting steps; returns what marks the repeated bytes of a block."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = number_of_parts(docs)
 
     def triggers_of(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray):
         return [parse(data, offsets).trigger]
 
-    triggers = repeated_keys(docs, triggers_of, "triggers", places=False)
+    triggers = repeated_keys(docs, triggers_of, "triggers", parts, places=False)
 
     def phrases_of(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray):
         found = parse(data, offsets)
@@ -203,14 +209,14 @@ def _repeated_bytes(docs: DataFrame) -> Callable[[pa.RecordBatch, np.ndarray, np
         row = found.row[some]
         return found.phrase[some], ids[row], found.first[some] - offsets[row]
 
-    dictionary = repeated_keys(docs, phrases_of, "phrases")
+    dictionary = repeated_keys(docs, phrases_of, "phrases", parts)
 
     def strings_of(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray):
         found = parse(data, offsets)
         keys, start, row = _strings(found, _judged(found, ids, offsets, triggers, dictionary)[1])
         return keys, ids[row], start - offsets[row]
 
-    strings = repeated_keys(docs, strings_of, "strings")
+    strings = repeated_keys(docs, strings_of, "strings", parts)
 
     def gone(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         ids, found = _doc_ids(batch), parse(data, offsets)
