@@ -27,6 +27,8 @@ from barwise.llm.text_blocks import blocks, mix, powers, prefix_hash, ragged, sp
 
 LENGTH = 100
 TRIGGER = 32
+# A text block needs some hundred times its size for a moment, where many phrases are alike.
+BLOCK = 1 << 19
 HELD_KEYS = 400_000
 _PLACE_BITS = np.uint64(24)
 _SLICE = 1 << 23
@@ -96,17 +98,16 @@ _files = HeldFiles()
 class RepeatedKeys:
     """Shared files of the keys that occur more than once."""
     folder: str
-    parts: tuple[int, ...]
+    parts: frozenset[int]
     number: int
 
     def find(self, keys: np.ndarray, *names: str) -> np.ndarray:
         """The named fields of each key, or 0 where it occurs only once."""
         order = np.argsort(keys, kind="stable")
-        ranked, out = keys[order], np.zeros((len(names), len(keys)), np.int64)
-        ends = np.searchsorted(_part(ranked, self.number), np.arange(self.number + 1))
-        for p in self.parts:
-            own = order[ends[p]:ends[p + 1]]
-            if len(own):
+        out, part = np.zeros((len(names), len(keys)), np.int64), _part(keys[order], self.number)
+        for p, start, end in _runs(part):
+            if p in self.parts:
+                own = order[start:end]
                 known = _files.get(f"{self.folder}/{p}.keys", "<u8")
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
                 hit = known[at] == keys[own]
@@ -119,6 +120,12 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _runs(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each part in an ascending array with the places of its first value and after its last."""
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    return zip(part[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(part)])
+
+
 def number_of_parts(docs: DataFrame) -> int:
     """How many parts keep each one's share of the texts small, whatever their size."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -142,13 +149,11 @@ def repeated_keys(docs: DataFrame, keys_of: Callable, name: str, parts: int, pla
 
         def packed() -> pa.RecordBatch:
             fields = _firsts([np.concatenate(x) for x in zip(*held)])
-            part = _part(fields[0], parts)
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            some = np.flatnonzero(np.diff(cuts))
-            return table(part=some, **{f: pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary())
-                                       for f, x in zip(names, fields)})
+            runs = list(_runs(_part(fields[0], parts)))
+            return table(part=[p for p, _, _ in runs], **{f: pa.array([x[a:b].tobytes() for _, a, b in runs], pa.binary())
+                                                          for f, x in zip(names, fields)})
 
-        for batch, data, offsets in blocks(batches):
+        for batch, data, offsets in blocks(batches, limit=BLOCK):
             keys, *where = keys_of(_doc_ids(batch), data, offsets)
             held.append(_firsts([keys, np.ones(len(keys), np.int64), *where]))
             size += len(held[-1][0])
@@ -168,7 +173,7 @@ def repeated_keys(docs: DataFrame, keys_of: Callable, name: str, parts: int, pla
 
     rows = (docs.select("doc_id", "text").mapInArrow(collect, schema)
             .groupBy("part").applyInArrow(store, "part long, n long").where("n > 0").collect())
-    return RepeatedKeys(folder, tuple(sorted(r["part"] for r in rows)), parts)
+    return RepeatedKeys(folder, frozenset(r["part"] for r in rows), parts)
 
 
 def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
@@ -243,7 +248,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeated = _repeated_bytes(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in blocks(batches):
+        for batch, data, offsets in blocks(batches, limit=BLOCK):
             gone = repeated(batch, data, offsets)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
@@ -266,7 +271,7 @@ def with_shorter_texts(docs: DataFrame) -> DataFrame:
     repeated = _repeated_bytes(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in blocks(batches):
+        for batch, data, offsets in blocks(batches, limit=BLOCK):
             letter = np.cumsum((data & 0xC0) != 0x80)
             keep = np.bincount(letter, ~repeated(batch, data, offsets), minlength=1)[letter] > 0
             old = batch.column("text").is_valid().to_pylist()
