@@ -27,7 +27,8 @@ ROWS = 5
 MISSED = 1e-5
 SAMPLES, BITS = 1024, 2048
 BLOCK = 1000
-PAIRS = 100_000
+# Sketches made, and pairs compared, at a time.
+SKETCHES, PAIRS = 250, 20_000
 
 
 def bands_for(similarity: float) -> int:
@@ -76,8 +77,8 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarr
 def odd_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Parity bitmaps of the lowest samples of every set; sets are in ascending order."""
     taken, out = np.minimum(np.diff(offsets), SAMPLES), []
-    for at in range(0, len(taken), BLOCK):
-        own = taken[at:at + BLOCK]
+    for at in range(0, len(taken), SKETCHES):
+        own = taken[at:at + SKETCHES]
         bit = (mix(shingles[ragged(offsets[at:at + len(own)], own)]) >> np.uint64(53)).astype(np.int64)
         parity = np.bincount(np.repeat(np.arange(len(own)), own) * BITS + bit, minlength=len(own) * BITS) & 1
         out.append(np.packbits(parity.astype(np.uint8).reshape(-1, BITS), axis=1))
@@ -128,7 +129,7 @@ def _compared(rows: DataFrame, similarity: float, stars: bool) -> DataFrame:
             sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BITS // 8)
             first = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]))
             last = np.repeat(np.append(first[1:], len(node)), np.diff(np.append(first, len(node))))
-            # Every row against the later rows of its group, some hundred thousand pairs at a time.
+            # Every row against the later rows of its group, so many pairs at a time.
             left = last - np.arange(len(node)) - 1
             if stars:
                 left[np.setdiff1d(np.arange(len(node)), first)] = 0
