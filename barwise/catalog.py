@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from barwise.operators import daily as day
 from barwise.operators import decode as dec
+from barwise.operators import history as his
 from barwise.operators import ingest as ing
 from barwise.operators import merge as mrg
 from barwise.operators import monitoring as mon
+from barwise.operators import portfolio as prt
 from barwise.operators import series as ser
 from barwise.operators import trend as trd
 from barwise.operators.report import symbol_report as _symbol_report
@@ -58,6 +60,12 @@ def _latest_bars(spark, tables):
     return mrg.upsert_latest(_store(spark, tables), _deliveries(spark, tables))
 
 
+def _written(rows, folder):
+    """The rows written as a table of their own and read back."""
+    rows.write.parquet(f"{folder}/bars")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/bars")
+
+
 def _messages_path(tables):
     return tab.table_path(tables, "quote_messages")
 
@@ -378,6 +386,37 @@ def quote_freshness(spark: SparkSession, tables: str) -> DataFrame:
                                ing.screen_responses(_responses(spark, tables)), keys)
 
 
+def return_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Which stocks move together: the correlation of every pair's daily returns."""
+    return prt.return_correlation(materialize(day.daily_returns(_latest_bars(spark, tables))))
+
+
+def backtest_moving_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether trading on the five-bar moving average would have paid, per symbol."""
+    return prt.backtest_moving_average(materialize(_latest_bars(spark, tables)))
+
+
+def bar_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of a bar with the time in which it was known, written to a table."""
+    return _written(his.bar_versions(_deliveries(spark, tables)), shared_dir(spark, "bar_versions"))
+
+
+def rebuild_history(spark: SparkSession, tables: str) -> DataFrame:
+    """One bar history per ticker from the topic, the cache, all responses and both stores."""
+    bodies = [t.select(F.encode("body", "UTF-8").alias("value"))
+              for t in (_responses(spark, tables), tab.read_snapshot(spark, tables))]
+    documents = _messages(spark, tables).select("value").unionByName(bodies[0]).unionByName(bodies[1])
+    stored = _store(spark, tables).unionByName(tab.read_ledger_bars(spark, tables))
+    return _written(his.rebuild_history(documents, stored), shared_dir(spark, "rebuilt_history"))
+
+
+def stream_price_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts for stocks that move 5 % or more in a day, kept up to date from the topic stream."""
+    work = shared_dir(spark, "stream_price_alerts")
+    return stream.run_stream_price_alerts(spark, topic_stream(spark, _messages_path(tables)), f"{work}/state",
+                                          f"{work}/_checkpoint")
+
+
 def stream_late_bars(spark: SparkSession, tables: str) -> DataFrame:
     """The late-message audit as a stream over the topic."""
     work = shared_dir(spark, "stream_late_bars")

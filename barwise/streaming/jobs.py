@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwise.operators.decode import decode_bars, decode_bars_float32, reject_bad_bars, renest_bars, \
     decode_deliveries
 from barwise.operators.ingest import first_accepted, screened, snapshot_hits, snapshot_misses
-from barwise.operators.merge import delivery_order_columns, late_messages, newest_of_messages
+from barwise.operators.merge import CURRENT_BARS_SQL, delivery_order_columns, late_messages, newest_of_messages
 from barwise.functions.values import utc_date
 from barwise.session import materialize
 from barwise.sources.bar_table import BarTable
@@ -161,6 +161,55 @@ def run_stream_late_bars(spark: SparkSession, messages: DataFrame, state: str, o
     return spark.read.schema(columns).parquet(out).select("partition", "offset", "symbol", "newest_ts", "prior_newest_ts")
 
 
+def run_stream_price_alerts(spark: SparkSession, messages: DataFrame, state: str, checkpoint: str,
+                            least: float = 0.05) -> DataFrame:
+    """Alerts for stocks that move by ``least`` or more from their previous day's close.
+
+    ``state`` keeps the current bars and, for every symbol and trading day, the last close and
+    the first bar that moved so far.  A batch brings the days from the earliest one it touches
+    up to date; on a live topic that is the current day.  So late or revised bars add, correct
+    or withdraw alerts, and running a batch again changes nothing.  Columns: symbol, day, ts,
+    prev_close, close, change.
+    """
+    bars = BarTable(spark, f"{state}/bars", "last")
+    days = DatedTable(spark, f"{state}/days", StructType.fromDDL(
+        "symbol string, last_close double, prev_close double, ts timestamp_ntz, close double, day date"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(delivery_order_columns(decode_deliveries(batch)))
+        first = new.agg(F.min(F.to_date("ts"))).first()[0]
+        if first is None:
+            return
+        bars.merge(new)
+        current = bars.read().where(F.col("trade_date") >= first).select(
+            "symbol", "ts", F.when(F.col("close") > 0, F.col("close")).alias("close"), F.col("trade_date").alias("day"))
+        closes = current.groupBy("symbol", "day").agg(
+            F.max_by("close", F.when(F.col("close").isNotNull(), F.col("ts"))).alias("last_close"))
+        carried = days.read().where((F.col("day") < first) & F.col("last_close").isNotNull()).groupBy("symbol").agg(
+            F.max("day").alias("day"), F.max_by("last_close", "day").alias("last_close"))
+        earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        known = closes.unionByName(carried).withColumn(
+            "prev_close", F.last("last_close", ignorenulls=True).over(earlier)).where(F.col("day") >= first)
+        moved = F.abs(F.col("close") / F.col("prev_close") - 1) >= least
+        when = F.when(moved, F.col("ts"))
+        rows = materialize(current.join(known, ["symbol", "day"]).groupBy("symbol", "day", "last_close", "prev_close").agg(
+            F.min(when).alias("ts"), F.min_by("close", when).alias("close")))
+        days.replace(rows, days.dates_of(rows), "symbol")
+
+    _run(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    return days.read().where(F.col("ts").isNotNull()).select(
+        "symbol", "day", "ts", "prev_close", "close", (F.col("close") / F.col("prev_close") - 1).alias("change"))
+
+
+# DuckDB statement of the alerts of a whole topic, used by the tests.
+PRICE_ALERTS_SQL = f"""
+WITH b AS (SELECT symbol, CAST(ts AS DATE) AS day, ts, close FROM ({CURRENT_BARS_SQL}) WHERE close > 0),
+d AS (SELECT symbol, day, lag(arg_max(close, ts)) OVER (PARTITION BY symbol ORDER BY day) AS prev_close
+      FROM b GROUP BY symbol, day)
+SELECT symbol, day, ts, prev_close, close, close / prev_close - 1 AS change FROM b JOIN d USING (symbol, day)
+WHERE abs(close / prev_close - 1) >= 0.05 QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY ts) = 1"""
+
+
 def run_micro_batch_renest(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
                            fail_once_at: int | None = None, show_rows: int = 5) -> DataFrame:
     """Per micro-batch callback turning each delivered bar into a one-bar document.
@@ -224,5 +273,6 @@ def run_stream_ingest(spark: SparkSession, responses: DataFrame, watchlist: Data
 
 __all__ = [
     "run_stream_bars", "run_quotes_to_console", "run_print_raw_messages", "run_stream_rejects",
-    "run_stream_screen", "run_stream_keyed", "run_stream_late_bars", "run_micro_batch_renest", "run_stream_ingest",
+    "run_stream_screen", "run_stream_keyed", "run_stream_late_bars", "run_stream_price_alerts",
+    "run_micro_batch_renest", "run_stream_ingest",
 ]

@@ -78,6 +78,16 @@ def test_late_messages_that_land_out_of_order(spark, sf001, workdir):
     assert len({os.path.dirname(f) for f in state.inputFiles()}) == state.select("day").distinct().count() > 1
 
 
+def test_price_alerts_in_any_order_of_batches(spark, sf001, workdir):
+    messages = read_messages(spark, sf001)
+    results = []
+    for name, parts in (("whole", 1), ("split", 3)):
+        _land(_split(messages, F.xxhash64("offset"), f"{workdir}/{name}", parts), f"{workdir}/{name}-topic")
+        results.append(jobs.run_stream_price_alerts(
+            spark, topic_stream(spark, f"{workdir}/{name}-topic", max_files=1), f"{workdir}/{name}-state", f"{workdir}/{name}-ckpt"))
+    assert _same(*results) and results[0].count() > 0
+
+
 def test_every_row_is_printed_by_its_task(spark, sf001, workdir):
     topic = f"{workdir}/topic"
     _land(_split(read_messages(spark, sf001), "offset", f"{workdir}/parts", 2), topic)
