@@ -68,7 +68,8 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     """Distinct keys in ascending order, the sums of their counts, and a place of each."""
     key, count = np.concatenate(keys, axis=1), np.concatenate(counts, axis=1)
     order, first = grouped(key)
-    total = np.add.reduceat(count[:, order], first, axis=1, dtype=np.uint64) if len(first) else count
+    kind = np.uint32 if count.sum(dtype=np.float64) < 1 << 32 else np.uint64
+    total = np.add.reduceat(count[:, order], first, axis=1, dtype=kind) if len(first) else count
     return key[:, order[first]], _narrow(total), order[first]
 
 
