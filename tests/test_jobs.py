@@ -3,8 +3,10 @@ import datetime
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 
 from barwise import catalog
+from barwise.streaming.jobs import print_row
 from helpers import bars, collect_sorted, messages, quote_doc, responses
 
 T1, T2 = "2025-03-04 09:30:00", "2025-03-04 09:35:00"
@@ -54,7 +56,10 @@ def test_rejects(spark, tables):
 
 def test_console_streams(spark, tables, capsys):
     assert collect_sorted(catalog.print_raw_messages(spark, tables), "offset", "text") == list(enumerate(DOCS))
-    assert set(DOCS) <= set(capsys.readouterr().out.splitlines())
+    # Tasks print the messages; none passes through this process.
+    assert not set(DOCS) & set(capsys.readouterr().out.splitlines())
+    print_row(Row(DOCS[0], 2))
+    assert capsys.readouterr().out == f"{DOCS[0]} 2\n"
     rows = collect_sorted(catalog.stream_quotes_to_console(spark, tables), "offset", "timestamp", "close")
     assert rows == [(0, T2, 12.0), (1, "junk", 1.0)]
 
