@@ -42,7 +42,9 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return quality_rules.quality_verdicts(read_table(spark, tables, "documents"))
+    found = quality_rules.quality_verdicts(read_table(spark, tables, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *[c for c in found.columns if c not in first])
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
