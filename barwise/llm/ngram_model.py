@@ -165,10 +165,56 @@ class Model:
 _files = HeldFiles(96 << 20)
 
 
+def write_counts(uri: str, counts: np.ndarray) -> None:
+    """Write counts in as few bytes each as the largest needs."""
+    largest = int(counts.max()) if len(counts) else 0
+    write_arrays(uri, [counts.astype(next(f"<u{n}" for n in (1, 2, 4, 8) if largest < 1 << 8 * n))])
+
+
 def _counts(uri: str, number: int) -> np.ndarray:
-    """A file of so many counts, of 32 bits each if all of them fit."""
+    """A file of so many counts; its size tells the bytes of each."""
     data = _files.get(uri, "u1")
-    return data.view("<u4" if len(data) == 4 * number else "<u8")
+    return data.view(f"<u{len(data) // number}")
+
+
+def _bucket_places(key: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket of each hash, its lowest bits, and below it the next 32 bits."""
+    low = np.uint64(bits)
+    return (key & np.uint64((1 << bits) - 1)) << _HALF | key >> low & np.uint64(0xFFFFFFFF)
+
+
+def hash_table(key: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The order in which hashes are stored, and what is stored of them.
+
+    Four to eight hashes share a bucket on average.  As the bucket tells their lowest
+    bits, 32 more are enough to know each, however many there are.
+    """
+    bits = max(len(key).bit_length() - 3, 0)
+    place = _bucket_places(key, bits)
+    order = np.argsort(place)
+    place = place[order]
+    starts = np.searchsorted(place, np.arange((1 << bits) + 1, dtype=np.uint64) << _HALF)
+    return order, [x.astype("<u4") for x in (np.array([bits]), starts, place & np.uint64(0xFFFFFFFF))] if len(key) else []
+
+
+def find_hashes(stored: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Which hashes a stored table holds, the place of each of those, and the table's length."""
+    if not len(stored):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    bits = int(stored[0])
+    starts, known = stored[1:2 + (1 << bits)], stored[2 + (1 << bits):]
+    place = _bucket_places(key, bits)
+    bucket, wanted = (place >> _HALF).astype(np.int64), place.astype(np.uint32)
+    low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    # Halve every bucket at once until one hash of it is left.
+    width = end - low
+    for _ in range(int(width.max(initial=0)).bit_length()):
+        half = width >> 1
+        right = known[np.minimum(low + half, len(known) - 1)] <= wanted
+        low = np.where(right, low + half, low)
+        width = np.where(right, width - half, half)
+    found = np.flatnonzero((low < end) & (known[np.minimum(low, len(known) - 1)] == wanted))
+    return found, low[found], len(known)
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -234,7 +280,7 @@ def train(docs: DataFrame, order: int = 3) -> Model:
         key, count = _unpacked(group, 2)
         key, count, part = key[0].astype(np.uint64) << _HALF | key[1], count[0], group["part"][0].as_py()
         write_arrays(f"{folder}/words-{part}", [key])
-        write_arrays(f"{folder}/counts-{part}", [_narrow(count)])
+        write_counts(f"{folder}/counts-{part}", count)
         real = key != _START
         return pa.table({"part": [part], "n": [len(key)], "words": [int(real.sum())], "tokens": [int(count[real].sum())]})
 
@@ -276,14 +322,13 @@ def train(docs: DataFrame, order: int = 3) -> Model:
             names = ("counts",) if length == order else ("counts", *_FOLLOW)
             run, values = _unpacked(group, length, len(names))
             part, count, key = group["part"][0].as_py(), values[0], run_hash(run)
-            at = np.argsort(key)
             # Most runs occur once and are followed once: they need no values.
-            once = ((count == 1) & (values[-1] == 1))[at]
-            write_arrays(f"{folder}/once{length}-{part}", [key[at[once]]])
-            at = at[~once]
-            write_arrays(f"{folder}/runs{length}-{part}", [key[at]])
+            once = (count == 1) & (values[-1] == 1)
+            write_arrays(f"{folder}/once{length}-{part}", hash_table(key[once])[1])
+            order_of, stored = hash_table(key[~once])
+            write_arrays(f"{folder}/runs{length}-{part}", stored)
             for name, value in zip(names, values):
-                write_arrays(f"{folder}/{name}{length}-{part}", [_narrow(value[at])])
+                write_counts(f"{folder}/{name}{length}-{part}", value[~once][order_of])
             n = len(count)
             stats = np.zeros((len(_STATISTICS), 2 * n), count.dtype)
             stats[np.minimum(count, 3), np.arange(n)] = 1
@@ -303,7 +348,7 @@ def train(docs: DataFrame, order: int = 3) -> Model:
         full = np.zeros((len(_STATISTICS), len(read_array(f"{folder}/words-{part}", "<u8"))), np.uint64)
         full[:, word[0].astype(np.int64) - 1 - bases[part]] = stats
         for name, value in zip(_STATISTICS, full):
-            write_arrays(f"{folder}/{name}-{part}", [_narrow(value)])
+            write_counts(f"{folder}/{name}-{part}", value)
         return pa.table({"times": pa.array([times(group, 1, full[0]).tolist()], pa.list_(pa.int64()))})
 
     groups = _counted(docs, longest)
@@ -329,18 +374,16 @@ def run_values(model: Model, run: np.ndarray, part: np.ndarray) -> tuple[np.ndar
         own = order[ends[p]:ends[p + 1]]
         for kind in ("once", "runs"):
             try:
-                known = _files.get(f"{model.folder}/{kind}{length}-{p}", "<u8")
+                stored = _files.get(f"{model.folder}/{kind}{length}-{p}", "<u4")
             except FileNotFoundError:  # no run fell into this part
                 break
-            if not len(known):
-                continue
-            place = np.minimum(np.searchsorted(known, key[own]), len(known) - 1)
-            found = known[place] == key[own]
+            found, place, known = find_hashes(stored, key[own])
             if kind == "once":
                 values[:, own[found]] = np.array([1, 1, 0, 0, 1])[:len(names), None]
-            else:
+                own = np.delete(own, found)
+            elif len(found):
                 for k, name in enumerate(names):
-                    values[k, own[found]] = _counts(f"{model.folder}/{name}{length}-{p}", len(known))[place[found]]
+                    values[k, own[found]] = _counts(f"{model.folder}/{name}{length}-{p}", known)[place]
     return values[0], values[1:]
 
 

@@ -200,6 +200,18 @@ def test_probabilities_equal_plain_counts(spark, order):
         assert row["score"] == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 5000])
+def test_stored_hashes_are_found(size):
+    random = np.random.default_rng(size)
+    keys = random.integers(0, 2**64, size, dtype=np.uint64)
+    asked = random.permutation(np.concatenate([keys[::2], random.integers(0, 2**64, 500, dtype=np.uint64)]))
+    order, arrays = ngram_model.hash_table(keys)
+    found, place, length = ngram_model.find_hashes(np.concatenate([np.zeros(0, "<u4"), *arrays]), asked)
+    assert length == size
+    assert found.tolist() == np.flatnonzero(np.isin(asked, keys)).tolist()
+    assert keys[order][place].tolist() == asked[found].tolist()
+
+
 def test_word_order_beyond_pairs_counts(spark):
     # Made-up texts: both new ones hold only known pairs, one of them in a known order.
     texts = ["a b c", "d b e"] * 20 + ["a b c", "a b e"]
