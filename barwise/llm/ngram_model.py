@@ -23,7 +23,7 @@ from barwise.llm.text_blocks import LOWER, SPACES, blocks, mix, prefix_hash, spa
 
 HELD_KEYS = 2_000_000
 # Tokens of a part's runs, while there are at most four parts per shuffle partition.
-PART_TOKENS = 500_000
+PART_TOKENS = 1_000_000
 _START, _END = np.uint64(1), np.uint64(2)
 _HALF = np.uint64(32)
 # What a run knows: how many words precede it, how many follow it once, twice and more often, and the sum of those.
@@ -173,7 +173,7 @@ def write_counts(uri: str, counts: np.ndarray) -> None:
 
 def _counts(uri: str, number: int) -> np.ndarray:
     """A file of so many counts; its size tells the bytes of each."""
-    data = _files.get(uri, "u1")
+    data = _files.get(uri, "u1").view(np.ndarray)
     return data.view(f"<u{len(data) // number}")
 
 
@@ -201,6 +201,8 @@ def find_hashes(stored: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.nda
     """Which hashes a stored table holds, the place of each of those, and the table's length."""
     if not len(stored):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    # A plain view: slices of mapped arrays are slow to make.
+    stored = stored.view(np.ndarray)
     bits = int(stored[0])
     starts, known = stored[1:2 + (1 << bits)], stored[2 + (1 << bits):]
     place = _bucket_places(key, bits)
