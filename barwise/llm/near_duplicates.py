@@ -27,8 +27,8 @@ ROWS = 5
 MISSED = 1e-5
 SAMPLES, BITS = 1024, 2048
 BLOCK = 1000
-# Sketches made, and pairs compared, at a time.
-SKETCHES, PAIRS = 250, 20_000
+# Sketches made, pairs compared, and bytes of text hashed at a time.
+SKETCHES, PAIRS, TEXT_BYTES = 250, 20_000, 512 << 10
 
 
 def bands_for(similarity: float) -> int:
@@ -99,7 +99,7 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.
 def _described(docs: DataFrame, width: int, bands: int) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, band keys and odd sketch."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in blocks(batches):
+        for batch, data, offsets in blocks(batches, limit=TEXT_BYTES):
             shingles, ends = shingle_sets(data, offsets, width)
             sizes = np.diff(ends)
             digests = [np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(k)))])[ends])
@@ -214,28 +214,23 @@ def _remaining_pairs(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
+    """The pairs whose full shingle sets reach the similarity.
+
+    Spark compares the two sets of a pair row by row, so no batch of whole sets is held.
+    """
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in blocks(batches):
+        for batch, data, offsets in blocks(batches, limit=TEXT_BYTES):
             shingles, ends = shingle_sets(data, offsets, width)
-            yield table(node=batch.column("doc_id"), shingles=pa.array(
-                [shingles[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
-
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for a, b in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            yield table(node=batch.column("doc_id"), shingles=pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64))))
 
     nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = stored(texts.mapInArrow(sets, "node long, shingles binary"), "shingle-sets")
+    full = stored(texts.mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
     both = (pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
+    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -22,6 +22,8 @@ from barwise.llm.text_blocks import blocks, table
 from barwise.llm.token_ids import checksum, encoder
 
 WINDOW = 4096
+# Bytes of text encoded at a time.
+TEXT_BYTES = 512 << 10
 
 
 def closest_fill(counts: dict[int, int], space: int) -> dict[int, int]:
@@ -77,7 +79,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDO
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, part = np.zeros(window + 1, np.int64), TaskContext.get().partitionId()
-        for batch, data, offsets in blocks(batches):
+        for batch, data, offsets in blocks(batches, limit=TEXT_BYTES):
             ids, ends = encoder(tokenizer).encode(data, offsets, end_id)
             tokens = np.diff(ends)
             pieces = -(-tokens // window)

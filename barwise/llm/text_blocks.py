@@ -50,6 +50,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield (batch.slice(row, end - row), data[offsets[row]:offsets[end]],
                    offsets[row:end + 1] - offsets[row])
             row = end
+        # Workers outlive their tasks and would keep the memory of earlier batches.
+        pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -109,6 +109,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert root[9] == root[10] == 8
 
 
+def test_full_sets_stay_out_of_python_batches(spark, capsys):
+    same = "a b c d e f g h i j k l m n o p q r s t"
+    docs = spark.createDataFrame([(1, same), (2, same + " u"), (3, same + " u v w x"), (4, None)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    found = near_duplicates._confirmed(pairs, docs, width=3, percent=85)
+    # Of 18, 19 and 22 shingles, 18, 18 and 19 are common.
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (2, 3)]
+    found.explain()
+    assert "InArrow" not in capsys.readouterr().out
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(30)] + [(50, 60)], "a long, b long")
     assert {(r["node"], r["root"]) for r in components(links).collect()} == {(k, 0) for k in range(1, 31)} | {(60, 50)}
