stream_quotes_to_console: print each row with one write

Symptom: printing 2.35 million bars took more Python time than decoding them took in the JVM.
Evidence: Python workers do not buffer what they print, so print(*row) made a system call for every value and every blank; a callback that did nothing took under a tenth of the time.
Fix: print_row puts the line together and writes it at once; the text is the same, and print_raw_messages uses it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 860 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 139 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9944 -> 4051 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.27 GB, longest task 312 -> 103 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1768 -> 945 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 133 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,7 @@ trigger instead.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -62,8 +63,13 @@ def run_stream_bars(spark: SparkSession, messages: DataFrame, out: str, checkpoi
 
 
 def print_row(row: Row) -> None:
-    """Write a row's values to the log of the executor that holds it."""
-    print(*row, flush=True)
+    """Write a row's values as one line to the log of the executor that holds it.
+
+    Python workers do not buffer what they print, so the line is put together first: one
+    write for each row, not one for each value and blank.
+    """
+    sys.stdout.write(" ".join(map(str, row)) + "\n")
+    sys.stdout.flush()
 
 
 def run_quotes_to_console(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,

@@ -64,6 +64,18 @@ def test_console_streams(spark, tables, capsys):
     assert rows == [(0, T2, 12.0), (1, "junk", 1.0)]
 
 
+def test_a_printed_row_is_one_write(monkeypatch):
+    class Log(list):
+        write = list.append
+
+        def flush(self):
+            pass
+
+    monkeypatch.setattr("sys.stdout", log := Log())
+    print_row(Row(0, None, "QVXR", float("nan"), 12.5, ""))
+    assert log == ["0 None QVXR nan 12.5 \n"]
+
+
 def test_both_stores_after_a_load(spark, tables):
     rows = collect_sorted(catalog.dual_store_write(spark, tables), "symbol", "ts", "latest_close", "first_close")
     assert rows == [("AAA", TIME1, 5.0, None), ("QVXR", TIME1, 10.0, 10.0), ("QVXR", TIME2, 12.0, 12.0)]
