stream_quotes_to_console: parse each message once

Symptom: the job parsed the whole topic twice, once for the console and once for the file that is read back.
Evidence: its two streams each held the JSON parse and the explode of all messages; a count of parsed messages in a test gave two for each.
Fix: the rows are written first, and the console stream prints them from the written files. The checkpoint of the console is new, so a job that goes on from an older one prints the rows of its output folder once more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 860 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 139 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9944 -> 4051 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.27 GB, longest task 312 -> 103 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1768 -> 945 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 133 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,7 +30,7 @@ from barwise.session import materialize
 from barwise.sources.bar_table import BarTable
 from barwise.sources.dated_table import DatedTable
 from barwise.sources.tables import child_paths, path_exists, read_snapshot_at
-from barwise.sources.topic import append_to_cache, publish
+from barwise.sources.topic import append_to_cache, file_stream, publish
 
 
 def _run(writer, retries: int = 0) -> None:
@@ -76,12 +76,14 @@ def run_quotes_to_console(spark: SparkSession, messages: DataFrame, out: str, ch
                           show: Callable[[Row], None] = print_row) -> DataFrame:
     """The stream job as a console job: lenient 32-bit flatten, every bar printed as it comes.
 
-    Tasks print their own rows, so none passes through the driver.  The same rows are also
-    appended to a file sink so that they can be read back; both sinks have their own checkpoint.
+    The rows are appended to a file sink, so that they can be read back, and printed from there:
+    each message is parsed once.  Tasks print their own rows, so none passes through the driver.
+    Both sinks have their own checkpoint.
     """
     bars = decode_bars_float32(messages)
-    _run(bars.writeStream.foreach(show).option("checkpointLocation", f"{checkpoint}/console"))
     _run(_file_sink(bars, out, f"{checkpoint}/file"))
+    written = file_stream(spark, out, bars.schema)
+    _run(written.writeStream.foreach(show).option("checkpointLocation", f"{checkpoint}/printed"))
     return spark.read.parquet(out)
 
 

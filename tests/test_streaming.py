@@ -11,6 +11,7 @@ from barwise.sources.dated_table import name_for
 from barwise.sources.tables import read_messages, read_responses, read_snapshot, read_watchlist
 from barwise.sources.topic import copy_table, response_stream, topic_stream
 from barwise.streaming import jobs
+from helpers import messages, quote_doc
 
 
 def _split(df, order_col, folder, parts):
@@ -105,6 +106,32 @@ def test_every_row_is_printed_by_its_task(spark, sf001, workdir):
     assert out.count() == read_messages(spark, sf001).count()
 
 
+def test_console_rows_are_parsed_once(spark, workdir):
+    def note(kind, text):
+        with open(f"{workdir}/{kind}-{os.getpid()}", "a") as log:
+            log.write(text + "\n")
+
+    def noted(kind):
+        return sorted(x for f in os.listdir(workdir) if f.startswith(f"{kind}-") for x in open(f"{workdir}/{f}"))
+
+    def parsed(value):
+        note("parsed", "a message")
+        return value
+
+    def show(row):
+        note("printed", repr(tuple(row)))
+
+    doc = quote_doc("AAA", [("2025-03-04 09:30:00", ["1.1", "NaN", "x", "12345678", "5"]), ("junk", ["1"] * 5)])
+    for part in range(2):  # stops after the first messages and goes on from its checkpoint
+        messages(spark, [doc, "", doc], start_offset=3 * part).write.mode("append").parquet(f"{workdir}/topic")
+        stream = topic_stream(spark, f"{workdir}/topic", max_files=1)
+        out = jobs.run_quotes_to_console(spark, stream.withColumn("value", F.udf(parsed, "binary")("value")),
+                                         f"{workdir}/out", f"{workdir}/ckpt", show)
+    assert len(noted("parsed")) == 6
+    assert len(noted("printed")) == 8
+    assert noted("printed") == sorted(repr(tuple(r)) + "\n" for r in out.collect())
+
+
 def test_micro_batch_retry(spark, sf001, workdir):
     parts = _split(read_messages(spark, sf001), "offset", f"{workdir}/parts", 2)
     topic = f"{workdir}/topic"
