stream_quotes_to_console: read a message's symbol once, not for each bar

Symptom: flattening took much longer than parsing the same messages.
Evidence: in the plan, the symbol was looked up in the parsed document above the explode, so 2.35 million times for 26,000 messages, and each document was carried through the explode.
Fix: the lenient flatten reads the symbol and the series of a message first and explodes only these. decode_bars, decode_bars_float32 and stream_bars gain as well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 860 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 139 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9944 -> 4051 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.27 GB, longest task 312 -> 103 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1768 -> 945 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 133 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -56,10 +56,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def _lenient_entries(messages: DataFrame) -> DataFrame:
     doc = parse_document(_text(F.col("value")))
     parsed = messages.select("partition", "offset", doc.alias("doc"))
+    # The symbol is read before the explode, once for each message and not for each entry.
     sym = F.try_variant_get(F.col("doc")[META_KEY][SYMBOL_KEY], "$", "string")
-    exploded = parsed.select(
-        "partition", "offset", sym.alias("symbol"),
-        F.posexplode_outer(series_entries(F.col("doc"))).alias("pos", "entry"))
+    staged = parsed.select("partition", "offset", sym.alias("symbol"), series_entries(F.col("doc")).alias("entries"))
+    exploded = staged.select("partition", "offset", "symbol", F.posexplode_outer("entries").alias("pos", "entry"))
     return exploded.where(F.col("pos").isNotNull())
 
 

@@ -135,6 +135,12 @@ def test_one_parse_per_message(case_messages):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_symbol_is_read_once_per_message(case_messages):
+    for decoded in (decode.decode_bars(case_messages), decode.decode_bars_float32(case_messages)):
+        after_explode, _, before = decoded._jdf.queryExecution().optimizedPlan().toString().partition("Generate ")
+        assert "variant_get" not in after_explode and "2. Symbol" in before
+
+
 def test_type_mismatch_is_not_malformed(spark):
     # Made-up documents: well-formed objects with a value of the wrong type.
     from pyspark.sql import functions as F
