@@ -55,12 +55,15 @@ class BarStores:
     def load_batch(self, messages: DataFrame, batch_id: int, stores=("latest", "first"),
                    fail_between=None) -> None:
         """Decode one batch of messages strictly and write it to the stores."""
-        strict = strict_entries(messages).persist()
+        # Only rejects need the text of a bar time; the valid rows are kept without it.
+        strict = strict_entries(messages).withColumn(
+            "ts_text", F.when(F.col("reason").isNotNull(), F.col("ts_text"))).persist()
         try:
             self.write_rejects(rejects_of(strict), batch_id)
             deliveries = delivery_order_columns(deliveries_of(strict))
             if "latest" in stores:
-                self.latest.merge(deliveries)
+                touched = deliveries.select(F.to_date("ts").alias(self.latest.date_column))
+                self.latest.merge(deliveries, self.latest.dates_of(touched))
             if fail_between is not None:
                 fail_between(batch_id)
             if "first" in stores:

@@ -51,24 +51,34 @@ class BarTable(DatedTable):
             self.merge(seeded(bars))
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{SEEDED}' = 'true')")
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*KEY, *VALUE_COLUMNS, *ORDER_COLUMNS, F.to_date("ts").alias(self.date_column))
+
     def _incoming(self, updates: DataFrame) -> DataFrame:
-        rows = resolve(updates.select(*KEY, *VALUE_COLUMNS, *ORDER_COLUMNS), self.policy)
-        return rows.withColumn(self.date_column, F.to_date("ts")).persist()
+        return self._dated(resolve(updates, self.policy)).persist()
 
-    def _merge_dates(self, incoming: DataFrame, dates: list) -> None:
-        merged = resolve(self.read_dates(dates).unionByName(incoming), self.policy)
-        self.replace(merged.withColumn(self.date_column, F.to_date("ts")), dates, *KEY)
+    def _merge_dates(self, rows: DataFrame, dates: list) -> None:
+        merged = resolve(self.read_dates(dates).unionByName(rows), self.policy)
+        self.replace(self._dated(merged), dates, *KEY)
 
-    def merge(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame, dates: list | None = None) -> None:
         """Merge ordered rows (bars plus order columns) into the table.
 
-        Only the dates the updates touch are read and rewritten.
+        Only the dates the updates touch are read and rewritten.  A caller that holds the updates
+        computed can name their ``dates``; they are then resolved once, together with the table's rows.
         """
+        if dates is not None:
+            if dates:
+                self._merge_dates(self._dated(updates), dates)
+            return
         incoming = self._incoming(updates)
         try:
             dates = self.dates_of(incoming)
-            if dates:
+            if self._held(dates):
                 self._merge_dates(incoming, dates)
+            elif dates:
+                # The table has nothing that the new rows could meet.
+                self.replace(incoming, dates, *KEY)
         finally:
             incoming.unpersist()
 

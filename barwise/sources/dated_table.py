@@ -56,6 +56,11 @@ class DatedTable:
         """The dates in a batch of rows: one value per day, a few thousand at most."""
         return sorted(r[0] for r in rows.select(self.date_column).distinct().collect())
 
+    def _held(self, dates: list) -> set:
+        """Those of the dates that the table has rows of, as its catalog knows them."""
+        known = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        return {date for date in dates if f"{self.date_column}={date}" in known}
+
     def _laid_out(self, rows: DataFrame, *order: str) -> DataFrame:
         # Adaptive execution splits large dates over several writers and joins small ones.
         return (rows.select(*self.columns).hint("rebalance", F.col(self.date_column))
@@ -74,11 +79,11 @@ class DatedTable:
         """
         folder = f"{self.path}/rows-{uuid.uuid4().hex[:12]}"
         self._laid_out(rows, *order).write.partitionBy(self.date_column).parquet(folder)
-        known = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        known = self._held(dates)
         spent, self._replaced = self._replaced, []
         for date in dates:
             new = f"{folder}/{self.date_column}={date}"
-            self._point(date, new, f"{self.date_column}={date}" in known)
+            self._point(date, new, date in known)
             if date in self._written:
                 self._replaced.append(self._written[date])
             self._written[date] = new

@@ -112,6 +112,29 @@ def test_stream_load_with_restart_and_failure(spark, sf001, workdir):
     assert exp_rejects.exceptAll(rejects).count() == 0
 
 
+def test_rows_are_resolved_once(spark, workdir, monkeypatch):
+    """A seed meets no rows in a new table, and a batch is resolved together with the table's rows."""
+    from barwise.sources import bar_table
+    policies = []
+
+    def counted(rows, policy):
+        policies.append(policy)
+        return merge.resolve(rows, policy)
+
+    monkeypatch.setattr(bar_table, "resolve", counted)
+    stores = BarStores(spark, workdir)
+    stores.seed(bars(spark, [("AAA", KEY_BAR, 7.0), ("BBB", KEY_BAR, 8.0)]))
+    assert policies == ["last"]
+    bad = quote_doc("AAA", [("junk", ["1"] * 5), ("2024-01-02 09:35:00", ["x"] * 5)])
+    stores.load_batch(messages(spark, [_doc("10"), bad, _doc("12")]), 0, stores=("latest",))
+    assert policies == ["last", "last"]
+    assert collect_sorted(stores.latest.bars(), "symbol", "close") == [("AAA", 12.0), ("BBB", 8.0)]
+    assert collect_sorted(stores.read_rejects(), "ts_text", "reason") == [
+        ("2024-01-02 09:35:00", "bad_number"), ("junk", "bad_timestamp")]
+    stores.load_batch(messages(spark, [bad]), 1)
+    assert stores.latest.bars().count() == 2 and stores.first.bars().isEmpty()
+
+
 def test_messages_schema_matches_table(spark, sf001):
     assert read_messages(spark, sf001).schema.simpleString() == MESSAGES.simpleString()
 
