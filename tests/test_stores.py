@@ -26,6 +26,13 @@ def test_conflict_rules_one_batch(spark):
     assert merge.insert_if_absent(empty, d).collect()[0]["close"] == 10.0
 
 
+def test_the_order_of_a_row_is_shuffled_once(spark):
+    d = decode.decode_deliveries(messages(spark, [_doc("10")]))
+    for bars_of in (merge.current_bars, merge.first_bars):
+        plan = bars_of(d)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.partition("Aggregate")[2].splitlines()[0].count("ord_offset, ") == 1
+
+
 def test_conflict_rules_two_batches_any_order(spark, workdir):
     first = decode.decode_deliveries(messages(spark, [_doc("10")], start_offset=0))
     second = decode.decode_deliveries(messages(spark, [_doc("12")], start_offset=1))
